@@ -24,23 +24,14 @@ from marquee.functions.arrays import (
     sorted_ids,
 )
 from marquee.operators.joins import lookup_join
+from marquee.schema import DOCUMENT_FIELDS
 from marquee.sources.catalog import Catalog
 
 # The credit roles that feed document fields; roles compare exactly (case and spaces count).
 DOCUMENT_ROLES = ("director", "actor", "writer")
 
-DOCUMENT_FIELDS = (
-    "id", "imdb_rating", "genre", "title", "description",
-    "director", "actors_names", "writers_names", "actors", "writers",
-)
 DOCUMENT_COLUMNS = DOCUMENT_FIELDS + ("last_update_at",)
 
-DOCUMENT_DDL = (
-    "id string, imdb_rating double, genre array<string>, title string, description string, "
-    "director array<string>, actors_names array<string>, writers_names array<string>, "
-    "actors array<struct<id:string,name:string>>, writers array<struct<id:string,name:string>>"
-)
-
 
 def project_root(film_work: DataFrame) -> DataFrame:
     """Film attributes that enter the document, with ``rating`` renamed ``imdb_rating``."""
