@@ -104,11 +104,16 @@ def analyze_after_english_stop(token: str) -> str | None:
 
 
 @F.pandas_udf(T.StringType())
-def analyze_tail_udf(values: pd.Series) -> pd.Series:
-    """The Python part of the analyzer; null marks a token removed as a Russian stop word."""
+def _analyze_tail(values: pd.Series) -> pd.Series:
     return _per_distinct(values, analyze_after_english_stop)
 
 
+# The Python part of the analyzer; null marks a token removed as a Russian stop word.
+# Marked non-deterministic only so that the optimizer never copies the call into the
+# filter that drops those nulls, which would run the stemmers twice per token.
+analyze_tail_udf = _analyze_tail.asNondeterministic()
+
+
 # Ship the analyzer's Python code with the UDFs themselves, so executors need no installed
 # copy of this package.
 for _name in ("marquee.functions.porter", "marquee.functions.russian",

@@ -388,9 +388,10 @@ def build_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "index")
     target = DocumentTarget(spark, f"{run}/documents").ensure()
     index = IndexStore(spark, f"{run}/index")
-    docs = _docs(spark, source_dir).checkpoint(eager=True)
-    target.write_batch(docs, 1)
-    index.write(P.search_index(docs).withColumn("batch_id", F.lit(1).cast("long")))
+    write_id = target.write_batch(_docs(spark, source_dir), 1)
+    # The stored batch is read back as the index input, so documents are built only once.
+    stored = target.batch(1, write_id)
+    index.write(P.search_index(stored).withColumn("batch_id", F.lit(1).cast("long")))
     return index.current(target.latest()).drop("batch_id")
 
 

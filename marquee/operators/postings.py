@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.analysis import analyze, tokenize
+from marquee.functions.text import analyze_tail_udf
+from marquee.operators.analysis import lowercase, stop_english, tokenize
 from marquee.schema import NESTED_FIELDS
 
 ARRAY_TEXT = ("director", "actors_names", "writers_names")
@@ -42,12 +43,22 @@ def document_text_values(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
 
 def postings_from_values(values: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Analyse ``(id, field, element, value)`` rows into posting rows (grouped with ``keep``)."""
-    terms = analyze(tokenize(values, keys=("id", "field", "element", *keep)))
-    return terms.groupBy("field", "id", "element", "term", *keep).agg(
-        F.count(F.lit(1)).alias("freq"),
-        F.array_sort(F.collect_list("pos")).alias("positions"),
-    ).select("field", "id", "element", "term", "freq", "positions", *keep)
+    """Analyse ``(id, field, element, value)`` rows into posting rows (grouped with ``keep``).
+
+    Tokens are first grouped by their lower-cased form within each value. That grouping
+    reuses the documents' partitioning by ``id`` (no shuffle) and means each distinct
+    token of a value is stemmed once. Stemming can merge several forms into one term
+    ("cuts", "cut"), so a second grouping by term, after the one shuffle, merges their
+    positions.
+    """
+    keys = ("field", "id", "element", *keep)
+    tokens_df = stop_english(lowercase(tokenize(values, keys=("id", "field", "element", *keep))))
+    forms = tokens_df.groupBy(*keys, "token").agg(F.collect_list("pos").alias("_pos"))
+    terms = (forms.withColumn("term", analyze_tail_udf("token"))
+             .where(F.col("term").isNotNull()))
+    merged = terms.groupBy(*keys, "term").agg(F.sort_array(F.flatten(F.collect_list("_pos"))).alias("positions"))
+    return merged.select("field", "id", "element", "term", F.size("positions").cast("long").alias("freq"),
+                         "positions", *keep)
 
 
 def text_postings(docs: DataFrame) -> DataFrame:

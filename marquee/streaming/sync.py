@@ -70,8 +70,8 @@ def rebuild_batch(changes: DataFrame, catalog: Catalog, target: DocumentTarget,
     if index is None:
         target.write_batch(docs, batch_id)
         return
-    stored = docs.checkpoint(eager=True)
-    target.write_batch(stored, batch_id)
+    # The stored batch is read back as the index input, so documents are built only once.
+    stored = target.batch(batch_id, target.write_batch(docs, batch_id))
     postings = (text_postings(stored).withColumn("kind", F.lit("text")) if index_kind == "text"
                 else search_index(stored))
     index.write(postings.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
