@@ -52,6 +52,7 @@ def hot_keys(links: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
 def lookup_join(links: DataFrame, dim: DataFrame, link_key: str, dim_key: str, *,
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                hot_rows: int = DEFAULT_HOT_ROWS,
                 spread_by: Column | None = None) -> DataFrame:
     """Left outer join of ``links`` to ``dim`` on ``links[link_key] == dim[dim_key]``.
 
@@ -62,7 +63,8 @@ def lookup_join(links: DataFrame, dim: DataFrame, link_key: str, dim_key: str, *
     if fits_broadcast(dim, max_broadcast_rows):
         return links.join(F.broadcast(dim), links[link_key] == dim[dim_key], "left")
 
-    hot = F.broadcast(hot_keys(links, link_key))
+    # The hot key list is bounded by MAX_HOT_KEYS, so broadcasting it is safe.
+    hot = F.broadcast(hot_keys(links, link_key, hot_rows))
     spread = spread_by if spread_by is not None else F.xxhash64(*[F.col(c) for c in links.columns])
     salted_links = (links.join(hot, links[link_key] == hot["_hot_key"], "left")
                     .withColumn("_salt", F.when(F.col("_hot_key").isNotNull(),
