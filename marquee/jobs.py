@@ -76,8 +76,14 @@ def _sync_state(spark: SparkSession, source_dir: str, label: str):
 # -- documents -----------------------------------------------------------------------------
 
 def film_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full rebuild: one nested search document per film with its sync time."""
-    return D.film_documents(_catalog(spark, source_dir))
+    """Full rebuild: one nested search document per film with its sync time.
+
+    The documents replace the whole content of a document target; the result is read back
+    from what was stored.
+    """
+    target = DocumentTarget(spark, f"{new_run_dir(spark, 'rebuild')}/documents")
+    write_id = target.replace_all(D.film_documents(_catalog(spark, source_dir)))
+    return target.batch(1, write_id).select(*D.DOCUMENT_COLUMNS)
 
 
 def scan_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,7 +220,7 @@ def export_changes_ndjson(spark: SparkSession, source_dir: str, pipeline: str =
 
 def export_bulk_actions(spark: SparkSession, source_dir: str, index: str = "movies") -> DataFrame:
     """All documents as bulk NDJSON files; returns the action and source of each film."""
-    actions = B.bulk_actions(D.film_documents(_catalog(spark, source_dir)), index)
+    actions = B.bulk_actions(_docs(spark, source_dir), index)
     path = f"{new_run_dir(spark, 'bulk-actions')}/ndjson"
     B.write_ndjson(actions, path)
     return actions
@@ -360,6 +366,7 @@ def analyze_ru_en(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- index tables --------------------------------------------------------------------------
 
 def _docs(spark, source_dir):
+    """Documents built in memory for the index jobs (no target write)."""
     return D.film_documents(_catalog(spark, source_dir))
 
 

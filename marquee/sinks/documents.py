@@ -85,6 +85,20 @@ class DocumentTarget:
          .partitionBy("batch_id").parquet(self.path))
         return write_id
 
+    def replace_all(self, docs: DataFrame, batch_id: int = 1, origin: str = "catalogue") -> str:
+        """Replace the whole target with ``docs`` as its only batch (a full rebuild)."""
+        write_id = uuid.uuid4().hex
+        cols = [F.lit(origin).alias(f.name) if f.name == "origin"
+                else F.lit(write_id).alias(f.name) if f.name == "write_id"
+                else F.lit(int(batch_id)).cast("long").alias(f.name) if f.name == "batch_id"
+                else F.col(f.name).cast(f.dataType).alias(f.name) if f.name in docs.columns
+                else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in TARGET_SCHEMA.fields]
+        (docs.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("batch_id").parquet(self.path))
+        self.ensure()
+        return write_id
+
     # -- reading --------------------------------------------------------------------------
     def read(self) -> DataFrame:
         try:

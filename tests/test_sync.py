@@ -158,3 +158,14 @@ def test_batch_payload_is_the_page(spark, sf01):
     assert [d["id"] for d in docs] == [r["id"] for r in page]
     assert set(docs[0]) == set(("id imdb_rating genre title description director actors_names "
                                 "writers_names actors writers").split())
+
+
+def test_full_rebuild_replaces_previous_content(spark):
+    _, target = _state(spark)
+    cat = edge_catalog(spark)
+    docs = film_documents(cat)
+    target.write_batch(docs, 7)
+    target.replace_all(docs.where(F.col("id") != "f5"))
+    rows = target.read().collect()
+    assert sorted(r["id"] for r in rows) == ["f1", "f2", "f3", "f4"]
+    assert {r["batch_id"] for r in rows} == {1}
