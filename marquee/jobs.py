@@ -82,8 +82,8 @@ def film_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     from what was stored.
     """
     target = DocumentTarget(spark, f"{new_run_dir(spark, 'rebuild')}/documents")
-    write_id = target.replace_all(D.film_documents(_catalog(spark, source_dir)))
-    return target.batch(1, write_id).select(*D.DOCUMENT_COLUMNS)
+    batch_id, write_id = target.replace_all(D.film_documents(_catalog(spark, source_dir)))
+    return target.batch(batch_id, write_id).select(*D.DOCUMENT_COLUMNS)
 
 
 def scan_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -398,7 +398,7 @@ def build_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
     write_id = target.write_batch(_docs(spark, source_dir), 1)
     # The stored batch is read back as the index input, so documents are built only once.
     stored = target.batch(1, write_id)
-    index.write(P.search_index(stored).withColumn("batch_id", F.lit(1).cast("long")))
+    index.write(P.search_index(stored), 1)
     return index.current(target.latest()).drop("batch_id")
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.json import document_json
 from marquee.operators.documents import film_documents, greatest_update
-from marquee.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from marquee.operators.ranking import global_rank
 from marquee.sources.catalog import Catalog
 
@@ -40,9 +39,12 @@ def after_cursor(ts: Column, film_id: Column, cursor_ts, cursor_id: str | None)
 
 
 def _semi(left: DataFrame, left_key: str, keys: DataFrame, key: str) -> DataFrame:
-    """``left`` rows whose key is in ``keys``; the key set is broadcast only when its size is checked."""
-    if fits_broadcast(keys, DEFAULT_BROADCAST_ROWS):
-        keys = F.broadcast(keys)
+    """``left`` rows whose key is in ``keys``.
+
+    No hint is given: the changed-key set is only known at run time, and adaptive execution
+    turns the join into a broadcast when the measured key set is below its threshold, and
+    otherwise splits skewed partitions of the link side.
+    """
     return left.join(keys, left[left_key] == keys[key], "left_semi")
 
 

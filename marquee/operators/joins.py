@@ -13,6 +13,8 @@ receives all rows of one key. Results are exact either way; only the distributio
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,19 @@ MAX_HOT_KEYS = 1_000
 HOT_KEY_SAMPLE_FRACTION = 0.01
 
 
+_checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows.
+
+    The answer is remembered for the lifetime of the DataFrame object, so a dimension used
+    by several branches of one job is counted once.
+    """
+    seen = _checked.setdefault(df, {})
+    if max_rows not in seen:
+        seen[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return seen[max_rows]
 
 
 def hot_keys(links: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,

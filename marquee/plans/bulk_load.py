@@ -18,8 +18,8 @@ def load_bulk_files(lines: DataFrame, valid_path: str, quarantine_path: str) ->
     Headers and blank lines go to neither output; every other line lands in exactly one.
     """
     classified = V.classify_bulk_lines(lines).checkpoint(eager=True)
-    V.valid_documents(classified).write.mode("overwrite").parquet(valid_path)
-    V.rejected_lines(classified).write.mode("overwrite").parquet(quarantine_path)
+    V.valid_documents(classified).write.mode("errorifexists").parquet(valid_path)
+    V.rejected_lines(classified).write.mode("errorifexists").parquet(quarantine_path)
     spark = lines.sparkSession
     return spark.read.parquet(valid_path), spark.read.parquet(quarantine_path)
 
@@ -67,8 +67,7 @@ def current_bulk_postings(valid: DataFrame, latest: DataFrame, postings_path: st
     versions = ("source_file", "line_no")
     values = document_text_values(valid, keep=versions)
     postings = postings_from_values(values, versions)
-    (postings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(postings_path))
+    postings.write.mode("errorifexists").partitionBy("source_file").parquet(postings_path)
     stored = valid.sparkSession.read.parquet(postings_path)
     current = latest.select(F.col("id").alias("_id"), F.col("source_file").alias("_sf"), F.col("line_no").alias("_ln"))
     cond = (stored["id"] == current["_id"]) & (stored["source_file"] == current["_sf"]) & (stored["line_no"] == current["_ln"])

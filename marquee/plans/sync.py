@@ -2,8 +2,8 @@
 
 The commit row is appended only after the batch is completely written and its high water
 mark has been read back from what was stored, so a stop at any point leaves the cursor
-where it was and a rerun rewrites the same batch number (dynamic partition overwrite
-replaces the partial attempt). An empty run writes nothing and commits nothing.
+where it was and a rerun rewrites the same batch number (the new write supersedes the
+partial attempt for every reader). An empty run writes nothing and commits nothing.
 
 All pending changes are handled in one job by default. ``paged_sync`` reproduces the
 original page-by-page loop (pages of 100, oldest first) without a driver loop: pages are
@@ -12,6 +12,7 @@ assigned by a distributed global rank and all page batches are written in one jo
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -131,7 +132,12 @@ def export_changes_ndjson(catalog: Catalog, log: CommitLog, out_dir: str, pipeli
                           document_json().alias("source"))
     if mark["cursor_ts"] is None:
         return rows
+    # Each attempt writes its own folder; a completion marker names the finished one.
+    attempt = uuid.uuid4().hex
+    base = out_dir.rstrip("/")
     (rows.select(F.concat_ws("\n", "action", "source").alias("value"))
-     .write.mode("overwrite").text(f"{out_dir.rstrip('/')}/batch_id={batch_id}"))
+     .write.mode("errorifexists").text(f"{base}/batch_id={batch_id}/write_id={attempt}"))
+    (spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, write_id string")
+     .withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{base}/_writes"))
     log.append(_commit_rows(spark, pipeline, batch_id, mark["cursor_ts"], mark["cursor_id"]))
     return rows

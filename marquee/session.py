@@ -6,14 +6,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC instants, adaptive execution with skew splitting,
-# and dynamic partition overwrite so that rewriting one batch replaces only that batch.
+# Settings every job relies on: UTC instants and adaptive execution, which re-plans joins
+# from measured sizes and splits skewed partitions.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -31,8 +30,7 @@ def build_session(app_name: str = "marquee", master: str | None = None, conf: di
 
 def apply_job_conf(spark: SparkSession) -> None:
     """Pin the runtime settings a job depends on in an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
-        spark.conf.set(key, DEFAULT_CONF[key])
+    spark.conf.set("spark.sql.session.timeZone", DEFAULT_CONF["spark.sql.session.timeZone"])
 
 
 def shared_work_dir(spark: SparkSession) -> str:

@@ -27,7 +27,7 @@ def write_ndjson(actions: DataFrame, path: str) -> None:
 
     Both lines travel in one row, so no file split can separate them.
     """
-    actions.select(F.concat_ws("\n", "action", "source").alias("value")).write.mode("overwrite").text(path)
+    actions.select(F.concat_ws("\n", "action", "source").alias("value")).write.mode("errorifexists").text(path)
 
 
 def _requests(batches: Iterator[pd.DataFrame], max_actions: int, send: Callable[[str], bool],

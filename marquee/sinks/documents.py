@@ -2,20 +2,20 @@
 
 Layout::
 
-    <target>/_schema/            the declared schema, written once by ``ensure``
-    <target>/batch_id=N/         the documents written as batch N
-
-Writing batch N uses dynamic partition overwrite, so a rewrite replaces only that batch and
-a retried write never adds a second copy. Every write carries a ``write_id`` unique to the
-attempt, which lets a job count exactly what *it* stored before committing. Readers take the
-latest version of each id (the row from its largest batch), optionally only from committed
-batches; postings written beside the documents follow the same rule.
+    <target>/_schema/                      the declared schema, written once by ``ensure``
+    <target>/batch_id=N/write_id=W/        the documents of one write of batch N
+    <target>/_writes/                      completion markers: the current write of each batch
+    <target>/_rebuilds/                    batches written by full rebuilds
+
+Writing batch N again supersedes the earlier write for every reader (a retried write never
+adds a second copy) without deleting anything; a write whose marker is missing was
+interrupted and is never read. A full rebuild becomes a new batch and hides every older
+batch. Readers take the latest version of each id, the row from its largest batch.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +23,13 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from marquee.schema import BUILT_DOCUMENT_SCHEMA, DOCUMENT_FIELDS
+from marquee.sinks.versioned import VersionedTable
 
 TARGET_SCHEMA = T.StructType(
     BUILT_DOCUMENT_SCHEMA.fields
-    + [T.StructField("origin", T.StringType()), T.StructField("write_id", T.StringType()),
-       T.StructField("batch_id", T.LongType())]
+    + [T.StructField("origin", T.StringType()), T.StructField("batch_id", T.LongType())]
 )
-STORED_COLUMNS = [f.name for f in TARGET_SCHEMA.fields]
+STORED_COLUMNS = [f.name for f in TARGET_SCHEMA.fields] + ["write_id"]
 
 
 class TargetSchemaMismatch(RuntimeError):
@@ -41,6 +41,7 @@ class DocumentTarget:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.table = VersionedTable(spark, self.path, TARGET_SCHEMA, "batch_id")
 
     # -- creation -------------------------------------------------------------------------
     def ensure(self) -> "DocumentTarget":
@@ -52,7 +53,7 @@ class DocumentTarget:
         except AnalysisException:
             stored = None
         if stored is None:
-            self.spark.createDataFrame([(wanted,)], "value string").coalesce(1).write.mode("overwrite").text(schema_dir)
+            self.spark.createDataFrame([(wanted,)], "value string").coalesce(1).write.mode("ignore").text(schema_dir)
             return self
         if json.loads(stored["value"]) != json.loads(wanted):
             raise TargetSchemaMismatch(f"{self.path} holds documents with another schema")
@@ -60,64 +61,53 @@ class DocumentTarget:
 
     # -- writing --------------------------------------------------------------------------
     def write_batch(self, docs: DataFrame, batch_id: int, origin: str = "catalogue") -> str:
-        """Store ``docs`` as batch ``batch_id``, replacing any earlier write of that batch.
+        """Store ``docs`` as batch ``batch_id``, superseding any earlier write of that batch.
 
-        Returns the attempt's ``write_id``. When this returns, every task has committed its
-        files, so the whole batch is stored.
+        Returns the write's ``write_id``. When this returns, every task has committed its
+        files and the batch's completion marker is stored.
         """
-        return self.write_batches(docs.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), origin)
+        rows = docs.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn("origin", F.lit(origin))
+        return self.table.write(rows, keys=[int(batch_id)])
 
     def write_batches(self, docs: DataFrame, origin: str = "catalogue") -> str:
         """Store rows that carry their own ``batch_id`` (several batches in one job)."""
-        write_id = uuid.uuid4().hex
-        cols = []
-        for field in TARGET_SCHEMA.fields:
-            if field.name == "origin":
-                cols.append(F.lit(origin).alias("origin"))
-            elif field.name == "write_id":
-                cols.append(F.lit(write_id).alias("write_id"))
-            elif field.name in docs.columns:
-                cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-            else:
-                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        (docs.select(*cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
-        return write_id
-
-    def replace_all(self, docs: DataFrame, batch_id: int = 1, origin: str = "catalogue") -> str:
-        """Replace the whole target with ``docs`` as its only batch (a full rebuild)."""
-        write_id = uuid.uuid4().hex
-        cols = [F.lit(origin).alias(f.name) if f.name == "origin"
-                else F.lit(write_id).alias(f.name) if f.name == "write_id"
-                else F.lit(int(batch_id)).cast("long").alias(f.name) if f.name == "batch_id"
-                else F.col(f.name).cast(f.dataType).alias(f.name) if f.name in docs.columns
-                else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in TARGET_SCHEMA.fields]
-        (docs.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("batch_id").parquet(self.path))
-        self.ensure()
-        return write_id
+        return self.table.write(docs.withColumn("origin", F.lit(origin)))
+
+    def replace_all(self, docs: DataFrame, origin: str = "catalogue") -> tuple[int, str]:
+        """A full rebuild: ``docs`` become a new batch that hides every earlier batch.
+
+        Returns ``(batch_id, write_id)``.
+        """
+        top = self.table.markers().groupBy().agg(F.max("key").alias("k")).first()["k"]
+        batch_id = int(top or 0) + 1
+        write_id = self.write_batch(docs, batch_id, origin)
+        (self.spark.createDataFrame([(batch_id,)], "batch_id long").withColumn("written_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/_rebuilds"))
+        return batch_id, write_id
 
     # -- reading --------------------------------------------------------------------------
-    def read(self) -> DataFrame:
+    def _floor(self) -> int:
         try:
-            return self.spark.read.schema(TARGET_SCHEMA).parquet(self.path)
+            row = self.spark.read.parquet(f"{self.path}/_rebuilds").groupBy().agg(F.max("batch_id").alias("b")).first()
         except AnalysisException:
-            return self.spark.createDataFrame([], TARGET_SCHEMA)
+            return 0
+        return int(row["b"] or 0)
+
+    def read(self) -> DataFrame:
+        """Current rows of every visible batch."""
+        rows = self.table.read()
+        floor = self._floor()
+        return rows.where(F.col("batch_id") >= F.lit(floor)) if floor else rows
 
     def batch(self, batch_id: int, write_id: str | None = None) -> DataFrame:
         """Rows of one batch (partition pruning reads only its folder)."""
-        rows = self.read().where(F.col("batch_id") == F.lit(int(batch_id)))
-        if write_id is not None:
-            rows = rows.where(F.col("write_id") == F.lit(write_id))
-        return rows
+        return self.table.read_key(batch_id, write_id)
 
     def latest(self, batch_ids: DataFrame | None = None) -> DataFrame:
         """One row per id: its version from the largest batch (among ``batch_ids`` if given)."""
         rows = self.read()
         if batch_ids is not None:
-            rows = rows.join(F.broadcast(batch_ids.select("batch_id").distinct()), "batch_id", "left_semi")
+            rows = rows.join(batch_ids.select("batch_id").distinct(), "batch_id", "left_semi")
         payload = [c for c in STORED_COLUMNS if c not in ("id", "batch_id")]
         best = rows.groupBy("id").agg(
             F.max_by(F.struct(*payload, "batch_id"), F.col("batch_id")).alias("v"))

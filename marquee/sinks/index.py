@@ -1,7 +1,7 @@
 """Index tables written beside the document target.
 
 Postings rows carry the ``batch_id`` of the document version they were built from and are
-stored partitioned by batch (dynamic overwrite, so a rewritten batch replaces its postings).
+stored as a versioned table keyed by batch, so a rewritten batch supersedes its postings.
 The current index is the postings semi-joined with the target's latest ``(id, batch_id)``:
 when a film's document is rewritten in a later batch, its older postings drop out of the
 view, including terms that only the replaced version had.
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from marquee.sinks.versioned import VersionedTable
 
 INDEX_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -30,23 +31,20 @@ class IndexStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.table = VersionedTable(spark, self.path, INDEX_SCHEMA, "batch_id")
 
-    def write(self, postings: DataFrame) -> None:
-        """Store postings rows that carry ``batch_id`` (and ``kind``)."""
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in postings.columns
-                else F.lit(None).cast(f.dataType).alias(f.name) for f in INDEX_SCHEMA.fields]
-        (postings.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+    def write(self, postings: DataFrame, batch_id: int) -> str:
+        """Store the postings of batch ``batch_id`` (rows need ``kind`` and the posting columns)."""
+        return self.table.write(postings.withColumn("batch_id", F.lit(int(batch_id)).cast("long")),
+                                keys=[int(batch_id)])
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(INDEX_SCHEMA).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], INDEX_SCHEMA)
+        return self.table.read()
 
     def current(self, latest_docs: DataFrame) -> DataFrame:
         """Postings of each film's current document version only."""
         versions = latest_docs.select(F.col("id").alias("_id"), F.col("batch_id").alias("_batch"))
         rows = self.read()
-        return rows.join(versions, (rows["id"] == versions["_id"]) & (rows["batch_id"] == versions["_batch"]),
-                         "left_semi")
+        return (rows.join(versions, (rows["id"] == versions["_id"]) & (rows["batch_id"] == versions["_batch"]),
+                          "left_semi")
+                .drop("write_id"))

@@ -77,7 +77,7 @@ def snapshot_tables(spark: SparkSession, read: TableReader, out_dir: str) -> Dat
     counts = []
     for name, schema in CATALOG_SCHEMAS.items():
         path = table_path(out_dir, name)
-        read(name, schema).write.mode("overwrite").parquet(path)
+        read(name, schema).write.mode("errorifexists").parquet(path)
         counts.append(spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]

@@ -7,7 +7,7 @@ Each micro-batch is handled in ``foreachBatch``:
 2. the affected films are found by semi-joins against the current catalogue (a film change
    names its film, a genre or person change reaches every film linked to it);
 3. those films' documents are rebuilt from *all* their links and written as batch
-   ``epoch + 1`` of the target, with dynamic partition overwrite.
+   ``epoch + 1`` of the target; a replayed epoch's write supersedes the earlier one.
 
 The stream checkpoint records which files each epoch consumed, and a replayed epoch rewrites
 the same batch number, so a restart neither loses nor repeats a change. The cursor is a
@@ -74,7 +74,7 @@ def rebuild_batch(changes: DataFrame, catalog: Catalog, target: DocumentTarget,
     stored = target.batch(batch_id, target.write_batch(docs, batch_id))
     postings = (text_postings(stored).withColumn("kind", F.lit("text")) if index_kind == "text"
                 else search_index(stored))
-    index.write(postings.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+    index.write(postings, batch_id)
 
 
 def sync_stream(spark: SparkSession, changes_path: str, load_catalog: Callable[[], Catalog],

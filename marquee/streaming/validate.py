@@ -1,9 +1,9 @@
 """Structured Streaming validation of bulk NDJSON files as they land.
 
 Each micro-batch of landed lines is classified once (checkpointed to the shared folder) and
-split into the valid documents table and the quarantine table, both partitioned by epoch
-and written with dynamic partition overwrite, so a replayed epoch replaces its own output.
-The stream checkpoint makes a restart neither skip nor repeat a file.
+split into the valid documents table and the quarantine table, both versioned tables keyed
+by epoch, so a replayed epoch's output supersedes the earlier attempt. The stream
+checkpoint makes a restart neither skip nor repeat a file.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators import validation as V
+from marquee.schema import DOCUMENT_SCHEMA
+from marquee.sinks.versioned import VersionedTable
 
 BULK_LINE_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -32,10 +34,9 @@ def stream_validate_bulk(spark: SparkSession, lines_path: str, valid_path: str,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         classified = V.classify_bulk_lines(batch).checkpoint(eager=True)
         epoch = F.lit(int(epoch_id)).cast("long")
-        for rows, path in ((V.valid_documents(classified), valid_path),
-                           (V.rejected_lines(classified), quarantine_path)):
-            (rows.withColumn("epoch", epoch).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
+        for rows, table in ((V.valid_documents(classified), _valid_table(spark, valid_path)),
+                            (V.rejected_lines(classified), _quarantine_table(spark, quarantine_path))):
+            table.write(rows.withColumn("epoch", epoch), keys=[int(epoch_id)])
 
     writer = (reader.parquet(lines_path).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -43,12 +44,25 @@ def stream_validate_bulk(spark: SparkSession, lines_path: str, valid_path: str,
     return writer.start()
 
 
+VALID_SCHEMA = T.StructType(BULK_LINE_SCHEMA.fields[:2] + DOCUMENT_SCHEMA.fields
+                            + [T.StructField("epoch", T.LongType())])
+QUARANTINE_SCHEMA = T.StructType(BULK_LINE_SCHEMA.fields + [T.StructField("reason", T.StringType()),
+                                                            T.StructField("epoch", T.LongType())])
+
+
+def _valid_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, VALID_SCHEMA, "epoch")
+
+
+def _quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, QUARANTINE_SCHEMA, "epoch")
+
+
 def read_valid(spark: SparkSession, valid_path: str) -> DataFrame:
-    """The valid documents written so far, without the epoch column."""
-    from pyspark.sql.utils import AnalysisException
-
-    from marquee.schema import DOCUMENT_SCHEMA
-    try:
-        return spark.read.parquet(valid_path).drop("epoch")
-    except AnalysisException:
-        return spark.createDataFrame([], T.StructType(BULK_LINE_SCHEMA.fields[:2] + DOCUMENT_SCHEMA.fields))
+    """The valid documents of every epoch's current write."""
+    return _valid_table(spark, valid_path).read().drop("epoch", "write_id")
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The rejected lines with their reasons."""
+    return _quarantine_table(spark, quarantine_path).read().drop("epoch", "write_id")

@@ -165,7 +165,16 @@ def test_full_rebuild_replaces_previous_content(spark):
     cat = edge_catalog(spark)
     docs = film_documents(cat)
     target.write_batch(docs, 7)
-    target.replace_all(docs.where(F.col("id") != "f5"))
+    batch_id, _ = target.replace_all(docs.where(F.col("id") != "f5"))
     rows = target.read().collect()
     assert sorted(r["id"] for r in rows) == ["f1", "f2", "f3", "f4"]
-    assert {r["batch_id"] for r in rows} == {1}
+    assert batch_id == 8 and {r["batch_id"] for r in rows} == {8}
+    assert sorted(r["id"] for r in target.latest().collect()) == ["f1", "f2", "f3", "f4"]
+
+
+def test_rewritten_batch_supersedes_without_duplicates(spark):
+    _, target = _state(spark)
+    docs = film_documents(edge_catalog(spark))
+    target.write_batch(docs, 3)
+    target.write_batch(docs.where(F.col("id") == "f1"), 3)
+    assert [r["id"] for r in target.batch(3).collect()] == ["f1"]
