@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from marquee.operators.joins import fits_broadcast
+
 MARKER_SCHEMA = "key long, write_id string, written_at timestamp"
+# Up to this many current markers are broadcast to the scan of the data.
+MAX_BROADCAST_MARKERS = 1_000_000
 
 
 class VersionedTable:
@@ -74,10 +78,19 @@ class VersionedTable:
             marks = self.spark.createDataFrame([], MARKER_SCHEMA)
         return marks.groupBy("key").agg(F.max_by("write_id", "written_at").alias("write_id"))
 
+    def _current(self) -> DataFrame:
+        """Current markers, broadcast when their count is within the checked bound.
+
+        There is one marker per key (per batch or epoch), so the set grows with the number
+        of runs, not with the data; broadcasting it lets the scan prune superseded writes.
+        """
+        current = self.markers().select(F.col("key").alias("_k"), F.col("write_id").alias("_w"))
+        return F.broadcast(current) if fits_broadcast(current, MAX_BROADCAST_MARKERS) else current
+
     def read(self) -> DataFrame:
         """Rows of the current write of every key (``write_id`` kept)."""
         rows = self._all_rows()
-        current = self.markers().select(F.col("key").alias("_k"), F.col("write_id").alias("_w"))
+        current = self._current()
         return rows.join(current, (rows[self.key] == current["_k"]) & (rows["write_id"] == current["_w"]),
                          "left_semi")
 
@@ -87,4 +100,4 @@ class VersionedTable:
         if write_id is not None:
             return rows.where(F.col("write_id") == F.lit(write_id))
         current = self.markers().where(F.col("key") == F.lit(int(key))).select(F.col("write_id").alias("_w"))
-        return rows.join(current, rows["write_id"] == current["_w"], "left_semi")
+        return rows.join(F.broadcast(current), rows["write_id"] == current["_w"], "left_semi")
