@@ -53,8 +53,12 @@ class VersionedTable:
         no rows still replaces them); otherwise they are read back from the written rows.
         """
         write_id = uuid.uuid4().hex
-        (self._conform(df, write_id).write.mode("append")
-         .partitionBy(self.key, "write_id").parquet(self.path))
+        rows = self._conform(df, write_id)
+        if keys is None:
+            # Several keys in one write: gather each key's rows into one task so that every
+            # key folder receives one file instead of one per task.
+            rows = rows.repartition(self.key)
+        rows.write.mode("append").partitionBy(self.key, "write_id").parquet(self.path)
         if keys is not None:
             markers = self.spark.createDataFrame([(int(k), write_id) for k in keys], "key long, write_id string")
         else:

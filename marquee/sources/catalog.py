@@ -103,9 +103,11 @@ class Catalog:
         """The catalogue seen by a partial rebuild: only the given films and all of their links.
 
         ``film_ids`` has one column ``id``. Links are semi-joined, never filtered by time,
-        so an unchanged actor of a changed film stays in its rebuilt document.
+        so an unchanged actor of a changed film stays in its rebuilt document. The id set is
+        checkpointed to the shared folder once, so the three semi-joins read it instead of
+        each recomputing how it was derived.
         """
-        ids = film_ids.select(F.col("id").alias("_fid")).distinct()
+        ids = film_ids.select(F.col("id").alias("_fid")).distinct().checkpoint(eager=True)
         return replace(
             self,
             film_work=self.film_work.join(ids, F.col("id") == F.col("_fid"), "left_semi"),
