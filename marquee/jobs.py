@@ -396,8 +396,9 @@ def build_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
     target = DocumentTarget(spark, f"{run}/documents").ensure()
     index = IndexStore(spark, f"{run}/index")
     write_id = target.write_batch(_docs(spark, source_dir), 1)
-    # The stored batch is read back as the index input, so documents are built only once.
-    stored = target.batch(1, write_id)
+    # The stored batch is read back as the index input, so documents are built only once;
+    # partitioning it by film lets the per-document token grouping run without a shuffle.
+    stored = target.batch(1, write_id).repartition("id")
     index.write(P.search_index(stored), 1)
     return index.current(target.latest()).drop("batch_id")
 

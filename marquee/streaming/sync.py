@@ -70,8 +70,9 @@ def rebuild_batch(changes: DataFrame, catalog: Catalog, target: DocumentTarget,
     if index is None:
         target.write_batch(docs, batch_id)
         return
-    # The stored batch is read back as the index input, so documents are built only once.
-    stored = target.batch(batch_id, target.write_batch(docs, batch_id))
+    # The stored batch is read back as the index input, so documents are built only once;
+    # partitioning it by film lets the per-document token grouping run without a shuffle.
+    stored = target.batch(batch_id, target.write_batch(docs, batch_id)).repartition("id")
     postings = (text_postings(stored).withColumn("kind", F.lit("text")) if index_kind == "text"
                 else search_index(stored))
     index.write(postings, batch_id)
