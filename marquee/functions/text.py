@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import sys
+import types
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -60,14 +61,25 @@ def strip_possessive(token: Column) -> Column:
     return F.regexp_replace(token, POSSESSIVE_JAVA, "")
 
 
-# Per-worker memo of stems: a Python worker serves many batches, and vocabularies repeat.
+# Per-worker memo of stems: a reused Python worker serves many tasks, and vocabularies
+# repeat. The memo lives in a module registered at run time, because this module's own
+# globals are rebuilt for every task when its code travels with the task.
 _MEMO_LIMIT = 1 << 18
-_memo: dict = {}
+_MEMO_MODULE = "marquee_stem_memo"
+
+
+def _worker_memo(name: str) -> dict:
+    holder = sys.modules.get(_MEMO_MODULE)
+    if holder is None:
+        holder = types.ModuleType(_MEMO_MODULE)
+        holder.tables = {}
+        sys.modules[_MEMO_MODULE] = holder
+    return holder.tables.setdefault(name, {})
 
 
 def _per_distinct(values: pd.Series, fn) -> pd.Series:
     """Apply ``fn`` once per distinct non-null value of the batch (memoised across batches)."""
-    memo = _memo.setdefault(fn.__name__, {})
+    memo = _worker_memo(fn.__name__)
     if len(memo) > _MEMO_LIMIT:
         memo.clear()
     mapping = {}
