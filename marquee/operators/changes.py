@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.json import document_json
 from marquee.operators.documents import film_documents, greatest_update
+from marquee.operators.joins import semi_join
 from marquee.operators.ranking import global_rank
 from marquee.sources.catalog import Catalog
 
@@ -38,16 +39,6 @@ def after_cursor(ts: Column, film_id: Column, cursor_ts, cursor_id: str | None)
     return ts.isNotNull() & ((ts > at) | tie)
 
 
-def _semi(left: DataFrame, left_key: str, keys: DataFrame, key: str) -> DataFrame:
-    """``left`` rows whose key is in ``keys``.
-
-    No hint is given: the changed-key set is only known at run time, and adaptive execution
-    turns the join into a broadcast when the measured key set is below its threshold, and
-    otherwise splits skewed partitions of the link side.
-    """
-    return left.join(keys, left[left_key] == keys[key], "left_semi")
-
-
 def affected_roots(catalog: Catalog, cursor_ts, inclusive: bool = True) -> DataFrame:
     """Ids of films that changed, or whose genre or credited person changed, at/after ``cursor_ts``.
 
@@ -60,8 +51,8 @@ def affected_roots(catalog: Catalog, cursor_ts, inclusive: bool = True) -> DataF
     films = catalog.film_work.where(newer(F.col("updated_at"))).select("id")
     genres = catalog.genre.where(newer(F.col("updated_at"))).select(F.col("id").alias("_gid"))
     people = catalog.person.where(newer(F.col("updated_at"))).select(F.col("id").alias("_pid"))
-    via_genre = _semi(catalog.genre_film_work, "genre_id", genres, "_gid").select(F.col("film_work_id").alias("id"))
-    via_person = _semi(catalog.person_film_work, "person_id", people, "_pid").select(F.col("film_work_id").alias("id"))
+    via_genre = semi_join(catalog.genre_film_work, "genre_id", genres, "_gid").select(F.col("film_work_id").alias("id"))
+    via_person = semi_join(catalog.person_film_work, "person_id", people, "_pid").select(F.col("film_work_id").alias("id"))
     touched = films.unionByName(via_genre).unionByName(via_person)
     # Semi-joining the root table drops links of absent films and removes repeats.
     return catalog.film_work.select("id").join(touched.withColumnRenamed("id", "_tid"),

@@ -94,3 +94,16 @@ def lookup_join(links: DataFrame, dim: DataFrame, link_key: str, dim_key: str, *
         "left",
     )
     return joined.drop("_salt", "_dim_salt")
+
+
+def semi_join(left: DataFrame, left_key: str, keys: DataFrame, key: str,
+              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``left`` rows whose ``left_key`` is in ``keys[key]``.
+
+    A set of changed keys is usually small, but only a count tells: within the bound it is
+    broadcast, so the large side is scanned once and never shuffled; beyond it both sides
+    are shuffled and adaptive execution splits skewed keys.
+    """
+    if fits_broadcast(keys, max_broadcast_rows):
+        keys = F.broadcast(keys)
+    return left.join(keys, left[left_key] == keys[key], "left_semi")

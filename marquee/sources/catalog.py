@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.operators.joins import semi_join
+
 FILM_WORK = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -110,9 +112,9 @@ class Catalog:
         ids = film_ids.select(F.col("id").alias("_fid")).distinct().checkpoint(eager=True)
         return replace(
             self,
-            film_work=self.film_work.join(ids, F.col("id") == F.col("_fid"), "left_semi"),
-            genre_film_work=self.genre_film_work.join(ids, F.col("film_work_id") == F.col("_fid"), "left_semi"),
-            person_film_work=self.person_film_work.join(ids, F.col("film_work_id") == F.col("_fid"), "left_semi"),
+            film_work=semi_join(self.film_work, "id", ids, "_fid"),
+            genre_film_work=semi_join(self.genre_film_work, "film_work_id", ids, "_fid"),
+            person_film_work=semi_join(self.person_film_work, "film_work_id", ids, "_fid"),
         )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.documents import film_documents
+from marquee.operators.joins import semi_join
 from marquee.operators.postings import search_index, text_postings
 from marquee.sinks.documents import DocumentTarget
 from marquee.sinks.index import IndexStore
@@ -55,9 +56,9 @@ def affected_films(changes: DataFrame, catalog: Catalog) -> DataFrame:
     films = of("film_work")
     genres = of("genre").join(catalog.genre.select(F.col("id").alias("_g")), F.col("_ref") == F.col("_g"), "left_semi")
     people = of("person").join(catalog.person.select(F.col("id").alias("_p")), F.col("_ref") == F.col("_p"), "left_semi")
-    via_genre = catalog.genre_film_work.join(genres, F.col("genre_id") == F.col("_ref"), "left_semi").select(
+    via_genre = semi_join(catalog.genre_film_work, "genre_id", genres, "_ref").select(
         F.col("film_work_id").alias("_ref"))
-    via_person = catalog.person_film_work.join(people, F.col("person_id") == F.col("_ref"), "left_semi").select(
+    via_person = semi_join(catalog.person_film_work, "person_id", people, "_ref").select(
         F.col("film_work_id").alias("_ref"))
     touched = films.unionByName(via_genre).unionByName(via_person)
     return catalog.film_work.select("id").join(touched, F.col("id") == F.col("_ref"), "left_semi")
