@@ -220,7 +220,8 @@ def export_changes_ndjson(spark: SparkSession, source_dir: str, pipeline: str =
 
 def export_bulk_actions(spark: SparkSession, source_dir: str, index: str = "movies") -> DataFrame:
     """All documents as bulk NDJSON files; returns the action and source of each film."""
-    actions = B.bulk_actions(_docs(spark, source_dir), index)
+    # Checkpointed once, so the files and the returned rows come from one document build.
+    actions = B.bulk_actions(_docs(spark, source_dir), index).checkpoint(eager=True)
     path = f"{new_run_dir(spark, 'bulk-actions')}/ndjson"
     B.write_ndjson(actions, path)
     return actions
