@@ -16,8 +16,6 @@ from marquee.schema import NESTED_FIELDS
 
 ARRAY_TEXT = ("director", "actors_names", "writers_names")
 POSTING_COLUMNS = ("field", "id", "element", "term", "freq", "positions")
-POSTING_DDL = "field string, id string, element int, term string, freq long, positions array<int>"
-INDEX_DDL = "kind string, " + POSTING_DDL
 
 _VALUE = "struct<field:string,element:int,value:string>"
 

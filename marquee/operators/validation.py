@@ -25,7 +25,6 @@ ACTION_MARK = '{"index"'
 # and exponent, optional surrounding white space.
 DECIMAL_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 SCALAR_TEXT_FIELDS = ("id", "title", "description")
-REASONS = ("malformed", "unknown_field", "type", "missing_id")
 
 _DOC = "_doc"
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from marquee.schema import BUILT_DOCUMENT_SCHEMA, DOCUMENT_FIELDS
+from marquee.schema import BUILT_DOCUMENT_SCHEMA
 from marquee.sinks.versioned import VersionedTable
 
 TARGET_SCHEMA = T.StructType(
@@ -113,7 +113,3 @@ class DocumentTarget:
             F.max_by(F.struct(*payload, "batch_id"), F.col("batch_id")).alias("v"))
         return best.select("id", *[F.col(f"v.{c}").alias(c) for c in payload + ["batch_id"]])
 
-
-def document_rows(df: DataFrame, extra: tuple[str, ...] = ("last_update_at", "batch_id")) -> DataFrame:
-    """The ten document fields plus ``extra`` columns, in document order."""
-    return df.select(*DOCUMENT_FIELDS, *extra)
