@@ -17,6 +17,7 @@ import weakref
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Dimensions up to this many rows are broadcast to every task (about 40 MB for the
 # narrow person and genre projections used here).
@@ -75,8 +76,14 @@ def lookup_join(links: DataFrame, dim: DataFrame, link_key: str, dim_key: str, *
     if fits_broadcast(dim, max_broadcast_rows):
         return links.join(F.broadcast(dim), links[link_key] == dim[dim_key], "left")
 
-    # The hot key list is bounded by MAX_HOT_KEYS, so broadcasting it is safe.
-    hot = F.broadcast(hot_keys(links, link_key, hot_rows))
+    # The hot key list is bounded by MAX_HOT_KEYS. It is fixed once on the driver so that
+    # both sides are salted from the same list, however often either side is recomputed.
+    key_type = links.schema[link_key].dataType
+    chosen = [r["_hot_key"] for r in hot_keys(links, link_key, hot_rows).collect()]
+    if not chosen:
+        return links.join(dim, links[link_key] == dim[dim_key], "left")
+    hot = F.broadcast(links.sparkSession.createDataFrame(
+        [(k,) for k in chosen], T.StructType([T.StructField("_hot_key", key_type)])))
     spread = spread_by if spread_by is not None else F.xxhash64(*[F.col(c) for c in links.columns])
     salted_links = (links.join(hot, links[link_key] == hot["_hot_key"], "left")
                     .withColumn("_salt", F.when(F.col("_hot_key").isNotNull(),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.documents import DOCUMENT_ROLES
-from marquee.operators.joins import lookup_join
+from marquee.operators.joins import lookup_join, semi_join
 from marquee.sources.catalog import Catalog
 
 # Change entities whose change fans out through a link table.
@@ -91,36 +91,45 @@ def dedupe_change_feed(change_feed: DataFrame) -> DataFrame:
     )
 
 
-def _fanout_links(catalog: Catalog) -> DataFrame:
-    """``(entity, ref_id, film_work_id)`` for genre and person links of existing films."""
-    films = catalog.film_work.select(F.col("id").alias("_fid"))
-    genre = catalog.genre_film_work.select(F.lit("genre").alias("entity"), F.col("genre_id").alias("ref_id"),
-                                           "film_work_id")
-    person = catalog.person_film_work.select(F.lit("person").alias("entity"), F.col("person_id").alias("ref_id"),
-                                             "film_work_id")
-    links = genre.unionByName(person)
-    return links.join(films, links["film_work_id"] == films["_fid"], "left_semi")
-
-
 def _changed_refs(change_feed: DataFrame) -> DataFrame:
     return change_feed.where(F.col("entity").isin(*FANOUT_ENTITIES)).select("entity", "id").distinct()
 
 
+def _fanout_links(catalog: Catalog, refs: DataFrame) -> DataFrame:
+    """``(entity, ref_id, film_work_id)`` for links of the changed genres and people to existing films.
+
+    Links are first restricted to the changed references (a size-checked broadcast semi
+    join), so the work follows the number of changes rather than the whole link tables.
+    """
+    films = catalog.film_work.select(F.col("id").alias("_fid"))
+    parts = []
+    for entity, links, ref_col in (("genre", catalog.genre_film_work, "genre_id"),
+                                   ("person", catalog.person_film_work, "person_id")):
+        changed = refs.where(F.col("entity") == F.lit(entity)).select(F.col("id").alias("_ref"))
+        parts.append(semi_join(links, ref_col, changed, "_ref").select(
+            F.lit(entity).alias("entity"), F.col(ref_col).alias("ref_id"), "film_work_id"))
+    linked = parts[0].unionByName(parts[1])
+    return linked.join(films, linked["film_work_id"] == films["_fid"], "left_semi")
+
+
 def change_fanout(change_feed: DataFrame, catalog: Catalog) -> DataFrame:
     """Per changed genre or person, the exact number of distinct existing films it links to.
 
     ``countDistinct`` first groups by (entity, ref, film), so a hot genre is spread over many
     tasks before the final count.
     """
-    counts = _fanout_links(catalog).groupBy("entity", "ref_id").agg(F.countDistinct("film_work_id").alias("films"))
-    return _attach_counts(_changed_refs(change_feed), counts, "films", "long")
+    refs = _changed_refs(change_feed)
+    counts = _fanout_links(catalog, refs).groupBy("entity", "ref_id").agg(
+        F.countDistinct("film_work_id").alias("films"))
+    return _attach_counts(refs, counts, "films", "long")
 
 
 def approx_change_fanout(change_feed: DataFrame, catalog: Catalog, rsd: float = 0.01) -> DataFrame:
     """Like ``change_fanout`` with a HyperLogLog++ estimate; sketches merge map-side, so no hot key."""
-    counts = _fanout_links(catalog).groupBy("entity", "ref_id").agg(
+    refs = _changed_refs(change_feed)
+    counts = _fanout_links(catalog, refs).groupBy("entity", "ref_id").agg(
         F.approx_count_distinct("film_work_id", rsd).cast("double").alias("approx_films"))
-    return _attach_counts(_changed_refs(change_feed), counts, "approx_films", "double")
+    return _attach_counts(refs, counts, "approx_films", "double")
 
 
 def _attach_counts(refs: DataFrame, counts: DataFrame, name: str, kind: str) -> DataFrame:
@@ -128,21 +137,22 @@ def _attach_counts(refs: DataFrame, counts: DataFrame, name: str, kind: str) ->
     return joined.select(refs["entity"], refs["id"], F.coalesce(counts[name], F.lit(0)).cast(kind).alias(name))
 
 
-def late_changes(change_feed: DataFrame, commits: DataFrame, pipeline: str = "movies") -> DataFrame:
+def late_changes(change_feed: DataFrame, commits: DataFrame, pipeline: str = "movies",
+                 max_inline: int = MAX_INLINE_COMMITS) -> DataFrame:
     """Changes a timestamp cursor had already passed when they arrived.
 
     A change is late when a confirmed commit of ``pipeline`` was made before the change
     arrived and its cursor is at or after the change's time; ``passed_by`` is the smallest
     such batch. A pipeline's commit log is small (one row per run): when it has at most
-    ``MAX_INLINE_COMMITS`` rows it is inlined as a literal array and tested per change,
-    with no join. Larger logs fall back to a broadcast-free conditional join.
+    ``max_inline`` rows it is inlined as a literal array and tested per change, with no
+    join. Larger logs fall back to a conditional join followed by a minimum per change.
     """
     confirmed = (commits.where((F.col("pipeline") == F.lit(pipeline)) & F.col("cursor_ts").isNotNull())
                  .select("batch_id", "cursor_ts", "committed_at"))
     changes = change_feed.where(F.col("updated_at").isNotNull()).dropDuplicates(["lsn"]).select(
         "lsn", "entity", "id", "updated_at", "received_at")
-    bounded = confirmed.limit(MAX_INLINE_COMMITS + 1).collect()
-    if len(bounded) <= MAX_INLINE_COMMITS:
+    bounded = confirmed.limit(max_inline + 1).collect()
+    if len(bounded) <= max_inline:
         if not bounded:
             return changes.where(F.lit(False)).withColumn("passed_by", F.lit(None).cast("long"))
         log = F.array(*[

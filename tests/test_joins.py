@@ -38,3 +38,12 @@ def test_global_rank_over_many_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("v"))
     ranked = global_rank(df, [F.col("v").asc()]).collect()
     assert sorted((r["v"], r["rank"]) for r in ranked) == [(i, i + 1) for i in range(5000)]
+
+
+def test_late_changes_paths_agree(spark, sf01):
+    from marquee.operators.quality import late_changes
+
+    changes, commits = jobs._changes(spark, sf01), jobs._commits(spark, sf01)
+    inline = spark_rows(late_changes(changes, commits))
+    joined = spark_rows(late_changes(changes, commits, max_inline=0))
+    assert inline and set(inline) == set(joined) and len(inline) == len(joined)
