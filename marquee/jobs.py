@@ -302,6 +302,11 @@ def films_without_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.films_without_links(_catalog(spark, source_dir))
 
 
+def genre_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genres whose names differ only by case or surrounding white space."""
+    return Q.genre_name_variants(_catalog(spark, source_dir))
+
+
 def namesake_people(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.namesake_people(_table(spark, source_dir, "person", PERSON))
 

@@ -169,3 +169,26 @@ def late_changes(change_feed: DataFrame, commits: DataFrame, pipeline: str = "mo
     return (changes.join(confirmed, cond, "inner")
             .groupBy("lsn", "entity", "id", "updated_at", "received_at")
             .agg(F.min("batch_id").alias("passed_by")))
+
+
+def genre_name_variants(catalog: Catalog) -> DataFrame:
+    """Genre names that differ only by case or surrounding white space.
+
+    One row per normalised name (lower-cased, trimmed) held by two or more distinct stored
+    names: the stored names and genre ids (sorted), and ``films``, the distinct existing
+    films linked to any of them. The keyword field indexes each stored name separately, so
+    these films are split between what a reader sees as one genre.
+    """
+    named = (catalog.genre.where(F.col("name").isNotNull())
+             .select("id", "name", F.lower(F.trim(F.col("name"))).alias("normalised")))
+    groups = (named.groupBy("normalised")
+              .agg(F.array_sort(F.collect_set("name")).alias("names"),
+                   F.array_sort(F.collect_set("id")).alias("genre_ids"))
+              .where(F.size("names") >= 2))
+    films = catalog.film_work.select(F.col("id").alias("_fid"))
+    links = catalog.genre_film_work.join(films, F.col("film_work_id") == F.col("_fid"), "left_semi")
+    linked = lookup_join(links, named.select(F.col("id").alias("_gid"), "normalised"), "genre_id", "_gid")
+    counts = (linked.where(F.col("normalised").isNotNull())
+              .groupBy("normalised").agg(F.countDistinct("film_work_id").alias("films")))
+    return (groups.join(counts, "normalised", "left")
+            .select("normalised", "names", "genre_ids", F.coalesce("films", F.lit(0)).cast("long").alias("films")))
