@@ -53,7 +53,12 @@ def _commit_rows(spark, pipeline: str, batch_id: int, cursor_ts, cursor_id) -> D
 
 def sync_once(catalog: Catalog, log: CommitLog, target: DocumentTarget, pipeline: str = "movies",
               before_commit: Callable[[int], None] | None = None) -> DataFrame:
-    """One incremental run; returns the rows stored as this run's batch (empty if none changed)."""
+    """One incremental run; returns the rows stored as this run's batch (empty if none changed).
+
+    ``catalog`` is one snapshot for the whole run: its DataFrames list their Parquet files
+    when they are created, so every step of the run reads the same files. For a live
+    database, take a snapshot first (``marquee.sources.snapshot``).
+    """
     spark = log.spark
     require_rows(catalog.film_work)
     target.ensure()
