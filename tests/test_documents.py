@@ -73,3 +73,21 @@ def test_greatest_update_equals_document_time(spark, sf001):
     a = D.greatest_update(cat)
     b = D.film_documents(cat).select("id", "last_update_at")
     assert_same(spark_rows(a), spark_rows(b))
+
+
+def test_declared_columns_are_enforced(spark):
+    import pytest
+
+    from marquee.sources.catalog import FILM_WORK, SchemaMismatch, check_columns
+
+    wrong_type = spark.createDataFrame([("f", "t", "d", "8.5", None)],
+                                       "id string, title string, description string, rating string, updated_at timestamp")
+    with pytest.raises(SchemaMismatch, match="rating"):
+        check_columns(wrong_type, FILM_WORK, "film_work")
+    missing = spark.createDataFrame([("f", "t")], "id string, title string")
+    with pytest.raises(SchemaMismatch, match="description is missing"):
+        check_columns(missing, FILM_WORK, "film_work")
+    extra = spark.createDataFrame([("f", "t", "d", 1.0, None, "movie")],
+                                  "id string, title string, description string, rating double, "
+                                  "updated_at timestamp, type string")
+    assert check_columns(extra, FILM_WORK, "film_work").columns == [f.name for f in FILM_WORK.fields]
