@@ -178,3 +178,17 @@ def test_rewritten_batch_supersedes_without_duplicates(spark):
     target.write_batch(docs, 3)
     target.write_batch(docs.where(F.col("id") == "f1"), 3)
     assert [r["id"] for r in target.batch(3).collect()] == ["f1"]
+
+
+def test_empty_root_stops_before_writing(spark):
+    from dataclasses import replace
+
+    from marquee.sources.catalog import source_not_empty
+
+    cat = edge_catalog(spark)
+    empty = replace(cat, film_work=cat.film_work.where(F.lit(False)))
+    assert source_not_empty(empty.film_work).first()["has_rows"] is False
+    log, target = _state(spark)
+    with pytest.raises(RuntimeError, match="no rows"):
+        S.sync_once(empty, log, target)
+    assert log.read().count() == 0 and target.read().count() == 0
