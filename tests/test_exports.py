@@ -93,3 +93,27 @@ def test_reconcile_matches_brute_force(spark, sf01):
             if diff:
                 expected.append((key, "stale", tuple(diff)))
     assert_same(got, expected)
+
+
+def test_snapshot_round_trip(spark, sf001):
+    from marquee.sources.catalog import read_catalog
+    from marquee.sources.snapshot import parquet_reader, snapshot_tables, uuid_predicates
+
+    out = f"{new_run_dir(spark, 'test-snapshot')}/catalog"
+    counts = {r["table_name"]: r["row_count"] for r in snapshot_tables(spark, parquet_reader(spark, sf001), out).collect()}
+    original = jobs._catalog(spark, sf001)
+    assert counts == {name: df.count() for name, df in original.tables().items()}
+    assert_same(spark_rows(film_documents(read_catalog(spark, out))), spark_rows(film_documents(original)))
+    clauses = uuid_predicates("id", 4)
+    assert len(clauses) == 4 and "IS NULL" in clauses[0]
+
+
+def test_load_search_server_covers_pending_documents(spark, sf001):
+    from marquee.plans.sync import changed_documents
+    from marquee.sources.commits import cursor_for
+
+    report = jobs.load_search_server(spark, sf001).collect()
+    ts, cid, _ = cursor_for(jobs._commits(spark, sf001), "movies")
+    expected = changed_documents(jobs._catalog(spark, sf001), ts, cid).count()
+    assert sum(r["actions"] for r in report) == expected
+    assert all(r["status"] == "accepted" and r["actions"] <= 500 for r in report)
