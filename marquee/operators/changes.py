@@ -28,7 +28,7 @@ from marquee.sources.catalog import Catalog
 # Default cursor of the change queries: an instant on which many films tie.
 DEFAULT_CURSOR_TS = dt.datetime(2024, 8, 17, 3, 0, 0, 417203, tzinfo=dt.timezone.utc)
 DEFAULT_CURSOR_ID = "8"
-# The page size of the original sync loop.
+# Page size of the page-by-page sync.
 PAGE_SIZE = 100
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.schema import ARRAY_TEXT_FIELDS, DOCUMENT_FIELDS, NESTED_FIELDS, PERSON_FIELDS
 
-# Bulk action headers are recognised by this exact text, as the original loader tests them.
+# Bulk action headers are recognised by this exact text.
 ACTION_MARK = '{"index"'
 # A rating string must be a plain decimal number: optional sign, digits, optional fraction
 # and exponent, optional surrounding white space.

@@ -6,7 +6,7 @@ where it was and a rerun rewrites the same batch number (the new write supersede
 partial attempt for every reader). An empty run writes nothing and commits nothing.
 
 All pending changes are handled in one job by default. ``paged_sync`` reproduces the
-original page-by-page loop (pages of 100, oldest first) without a driver loop: pages are
+page-by-page sync loop (pages of 100, oldest first) without a driver loop: pages are
 assigned by a distributed global rank and all page batches are written in one job.
 """
 

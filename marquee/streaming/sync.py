@@ -87,7 +87,7 @@ def sync_stream(spark: SparkSession, changes_path: str, load_catalog: Callable[[
 
     ``load_catalog`` is called in every micro-batch so each rebuild sees the tables as they
     stand. With ``available_now`` the query stops once caught up; otherwise it polls on the
-    ``processing_time`` trigger (3 seconds, the original loop's pause).
+    ``processing_time`` trigger (3 seconds by default, the pause between polling rounds).
     """
     target.ensure()
 
