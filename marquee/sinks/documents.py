@@ -42,10 +42,16 @@ class DocumentTarget:
         self.path = path.rstrip("/")
         self.schema = schema
         self.table = VersionedTable(spark, self.path, TARGET_SCHEMA, "batch_id")
+        self._ensured = False
 
     # -- creation -------------------------------------------------------------------------
     def ensure(self) -> "DocumentTarget":
-        """Create the target with its fixed schema if absent; fail if it exists with another one."""
+        """Create the target with its fixed schema if absent; fail if it exists with another one.
+
+        The check runs once per ``DocumentTarget`` object; later calls return at once.
+        """
+        if self._ensured:
+            return self
         schema_dir = f"{self.path}/_schema"
         wanted = self.schema.json()
         try:
@@ -54,9 +60,11 @@ class DocumentTarget:
             stored = None
         if stored is None:
             self.spark.createDataFrame([(wanted,)], "value string").coalesce(1).write.mode("ignore").text(schema_dir)
+            self._ensured = True
             return self
         if json.loads(stored["value"]) != json.loads(wanted):
             raise TargetSchemaMismatch(f"{self.path} holds documents with another schema")
+        self._ensured = True
         return self
 
     # -- writing --------------------------------------------------------------------------
