@@ -82,8 +82,8 @@ def film_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     from what was stored.
     """
     target = DocumentTarget(spark, f"{new_run_dir(spark, 'rebuild')}/documents")
-    batch_id, write_id = target.replace_all(D.film_documents(_catalog(spark, source_dir)))
-    return target.batch(batch_id, write_id).select(*D.DOCUMENT_COLUMNS)
+    write_id = target.replace_all(D.film_documents(_catalog(spark, source_dir)))
+    return target.batch(write_id).select(*D.DOCUMENT_COLUMNS)
 
 
 def scan_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def tie_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cursor_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.cursor_lag(_catalog(spark, source_dir), _commits(spark, source_dir))
+    return C.cursor_lag(_catalog(spark, source_dir), resume(_commits(spark, source_dir)))
 
 
 def resume_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def bulk_write(spark: SparkSession, source_dir: str, batch_id: int = 1) -> DataF
     """Write all documents as one batch of a fresh target; returns what the batch holds."""
     target = DocumentTarget(spark, f"{new_run_dir(spark, 'bulk-write')}/documents").ensure()
     write_id = target.write_batch(D.film_documents(_catalog(spark, source_dir)), batch_id)
-    return target.batch(batch_id, write_id).select(*S.SYNC_COLUMNS)
+    return target.batch(write_id).select(*S.SYNC_COLUMNS)
 
 
 def sync_once(spark: SparkSession, source_dir: str, pipeline: str = "movies") -> DataFrame:
@@ -273,7 +273,8 @@ def latest_bulk_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     target = DocumentTarget(spark, f"{new_run_dir(spark, 'upsert')}/documents")
     updates = V.latest_bulk_documents(V.validate_bulk_file(_lines(spark, source_dir)))
-    return BL.upsert_documents(target, D.film_documents(_catalog(spark, source_dir)), updates)
+    target.replace_all(D.film_documents(_catalog(spark, source_dir)))
+    return BL.upsert_documents(target, updates)
 
 
 def reconcile_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,7 +286,7 @@ def reconcile_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def prune_replaced_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = V.validate_bulk_file(_lines(spark, source_dir))
     latest = V.latest_bulk_documents(valid)
-    return BL.current_bulk_postings(valid, latest, f"{new_run_dir(spark, 'bulk-postings')}/postings")
+    return BL.current_bulk_postings(valid, latest)
 
 
 # -- quality and planning ------------------------------------------------------------------
@@ -401,12 +402,12 @@ def build_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "index")
     target = DocumentTarget(spark, f"{run}/documents").ensure()
     index = IndexStore(spark, f"{run}/index")
-    write_id = target.write_batch(_docs(spark, source_dir), 1)
+    write_id = target.replace_all(_docs(spark, source_dir))
     # The stored batch is read back as the index input, so documents are built only once;
     # partitioning it by film lets the per-document token grouping run without a shuffle.
-    stored = target.batch(1, write_id).repartition("id")
-    index.write(P.search_index(stored), 1)
-    return index.current(target.latest()).drop("batch_id")
+    stored = target.batch(write_id).repartition("id")
+    index.write(P.search_index(stored), target.staged_version)
+    return index.current(target.versions()).drop("version")
 
 
 # -- streaming -----------------------------------------------------------------------------
@@ -429,7 +430,7 @@ def stream_postings_update(spark: SparkSession, source_dir: str) -> DataFrame:
     query = SS.sync_stream(spark, _stream_path(source_dir, "change_feed"), lambda: _catalog(spark, source_dir),
                            target, f"{run}/checkpoint", index=index)
     query.awaitTermination()
-    return index.current(target.latest()).select(*P.POSTING_COLUMNS)
+    return index.current(target.versions()).select(*P.POSTING_COLUMNS)
 
 
 def stream_validate_bulk(spark: SparkSession, source_dir: str) -> DataFrame:

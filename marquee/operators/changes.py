@@ -140,33 +140,33 @@ def tie_groups(catalog: Catalog, page_size: int = PAGE_SIZE) -> DataFrame:
             .withColumn("over_page", F.col("films") > F.lit(page_size)))
 
 
-# A commit log names a handful of pipelines; each gets its own pruned pending plan.
-MAX_PIPELINES = 1_000
-
-
-def cursor_lag(catalog: Catalog, commits: DataFrame) -> DataFrame:
+def cursor_lag(catalog: Catalog, cursors: DataFrame) -> DataFrame:
     """Per pipeline: how many films its next sync would emit, and their time range.
 
-    Every pipeline's pending set is computed with the cursor pushed into the scans, as the
-    sync itself does, so each part reads only rows changed since that cursor.
+    ``cursors`` has one row per pipeline (``pipeline``, ``cursor_ts``, ``cursor_id``). Change times
+    are computed once, from the oldest cursor on. Each film is counted at its place among the
+    sorted cursors; a pipeline waits for all films placed behind its own.
     """
-    from marquee.sources.commits import resume_cursor
-
-    cursors = resume_cursor(commits).limit(MAX_PIPELINES + 1).collect()
-    if len(cursors) > MAX_PIPELINES:
-        raise ValueError(f"more than {MAX_PIPELINES} pipelines in the commit log")
-    parts = [
-        pending(catalog, c["cursor_ts"], c["cursor_id"]).groupBy().agg(
-            F.count(F.lit(1)).alias("pending"),
-            F.min("last_update_at").alias("oldest_pending"),
-            F.max("last_update_at").alias("newest_pending"),
-        ).select(F.lit(c["pipeline"]).alias("pipeline"), "pending", "oldest_pending", "newest_pending")
-        for c in cursors
-    ]
-    if not parts:
-        return catalog.film_work.sparkSession.createDataFrame(
-            [], "pipeline string, pending long, oldest_pending timestamp, newest_pending timestamp")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    cursor = F.struct(F.col("cursor_ts").alias("ts"), F.coalesce("cursor_id", F.lit("")).alias("id"))
+    # One value for all pipelines: a commit log names few, whatever the catalogue's size.
+    known = cursors.groupBy().agg(F.array_sort(F.collect_set(cursor)).alias("cursors"),
+                                  F.unix_micros(F.min("cursor_ts")).alias("oldest")).first()
+    names = "pipeline string, pending long, oldest_pending timestamp, newest_pending timestamp"
+    if known["oldest"] is None:
+        return catalog.film_work.sparkSession.createDataFrame([], names)
+    places = cursors.select("pipeline", cursor.alias("c")).groupBy("c").agg(F.collect_list("pipeline").alias("pipelines"))
+    every = F.broadcast(cursors.groupBy().agg(F.array_sort(F.collect_set(cursor)).alias("cursors")))
+    oldest = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=known["oldest"])
+    times = change_times(catalog, oldest).where("last_update_at is not null")
+    film = F.struct(F.col("last_update_at").alias("ts"), F.col("id").alias("id"))
+    # A single row joined to every film: the sorted cursors.
+    counted = (times.join(every, how="cross").withColumn("passed", F.size(F.filter("cursors", lambda c: c < film)))
+               .groupBy("passed").agg(F.count(F.lit(1)).alias("n"), F.min("last_update_at").alias("low"),
+                                      F.max("last_update_at").alias("high")))
+    # At most one row for each cursor is left; it counts for all cursors before its place.
+    waiting = (counted.where("passed > 0").select(F.explode(F.sequence(F.lit(1), "passed")).alias("place"), "n", "low", "high")
+               .groupBy("place").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")))
+    return (places.join(every, how="cross").select("pipelines", F.array_position("cursors", F.col("c")).cast("int").alias("place"))
+            .join(waiting, "place", "left")
+            .select(F.explode("pipelines").alias("pipeline"), F.coalesce("n", F.lit(0)).cast("long").alias("pending"),
+                    F.col("low").alias("oldest_pending"), F.col("high").alias("newest_pending")))

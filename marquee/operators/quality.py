@@ -11,8 +11,8 @@ from marquee.sources.catalog import Catalog
 
 # Change entities whose change fans out through a link table.
 FANOUT_ENTITIES = ("genre", "person")
-# Commit logs up to this many rows per pipeline are inlined into the late-change test.
-MAX_INLINE_COMMITS = 5_000
+# White space of any kind around a value.
+OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 
 def _missing(links: DataFrame, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
@@ -137,38 +137,24 @@ def _attach_counts(refs: DataFrame, counts: DataFrame, name: str, kind: str) ->
     return joined.select(refs["entity"], refs["id"], F.coalesce(counts[name], F.lit(0)).cast(kind).alias(name))
 
 
-def late_changes(change_feed: DataFrame, commits: DataFrame, pipeline: str = "movies",
-                 max_inline: int = MAX_INLINE_COMMITS) -> DataFrame:
+def late_changes(change_feed: DataFrame, commits: DataFrame, pipeline: str = "movies") -> DataFrame:
     """Changes a timestamp cursor had already passed when they arrived.
 
     A change is late when a confirmed commit of ``pipeline`` was made before the change
     arrived and its cursor is at or after the change's time; ``passed_by`` is the smallest
-    such batch. A pipeline's commit log is small (one row per run): when it has at most
-    ``max_inline`` rows it is inlined as a literal array and tested per change, with no
-    join. Larger logs fall back to a conditional join followed by a minimum per change.
+    such batch, also if commit times are out of order. The log has one row for each run of one
+    pipeline; it goes to every task as a single array.
     """
-    confirmed = (commits.where((F.col("pipeline") == F.lit(pipeline)) & F.col("cursor_ts").isNotNull())
-                 .select("batch_id", "cursor_ts", "committed_at"))
+    confirmed = commits.where((F.col("pipeline") == F.lit(pipeline)) & F.col("cursor_ts").isNotNull())
+    # A replayed batch was first committed when it first appears.
+    first = confirmed.groupBy("batch_id", "cursor_ts").agg(F.min("committed_at").alias("committed_at"))
+    log = first.groupBy().agg(F.array_sort(F.collect_list(F.struct("batch_id", "cursor_ts", "committed_at"))).alias("log"))
     changes = change_feed.where(F.col("updated_at").isNotNull()).dropDuplicates(["lsn"]).select(
         "lsn", "entity", "id", "updated_at", "received_at")
-    bounded = confirmed.limit(max_inline + 1).collect()
-    if len(bounded) <= max_inline:
-        if not bounded:
-            return changes.where(F.lit(False)).withColumn("passed_by", F.lit(None).cast("long"))
-        log = F.array(*[
-            F.struct(F.lit(int(r["batch_id"])).cast("long").alias("batch_id"),
-                     F.lit(r["cursor_ts"]).alias("cursor_ts"),
-                     F.lit(r["committed_at"]).alias("committed_at"))
-            for r in bounded
-        ])
-        passing = F.filter(log, lambda c: (c["committed_at"] < F.col("received_at"))
-                           & (c["cursor_ts"] >= F.col("updated_at")))
-        return (changes.withColumn("passed_by", F.array_min(F.transform(passing, lambda c: c["batch_id"])))
-                .where(F.col("passed_by").isNotNull()))
-    cond = (confirmed["committed_at"] < changes["received_at"]) & (confirmed["cursor_ts"] >= changes["updated_at"])
-    return (changes.join(confirmed, cond, "inner")
-            .groupBy("lsn", "entity", "id", "updated_at", "received_at")
-            .agg(F.min("batch_id").alias("passed_by")))
+    passing = F.filter("log", lambda c: (c["committed_at"] < F.col("received_at")) & (c["cursor_ts"] >= F.col("updated_at")))
+    # A single row joined to every change: the pipeline's commit log in order of batches.
+    return (changes.join(F.broadcast(log), how="cross").withColumn("passed_by", F.get(passing, F.lit(0))["batch_id"])
+            .where(F.col("passed_by").isNotNull()).drop("log"))
 
 
 def genre_name_variants(catalog: Catalog) -> DataFrame:
@@ -180,7 +166,7 @@ def genre_name_variants(catalog: Catalog) -> DataFrame:
     these films are split between what a reader sees as one genre.
     """
     named = (catalog.genre.where(F.col("name").isNotNull())
-             .select("id", "name", F.lower(F.trim(F.col("name"))).alias("normalised")))
+             .select("id", "name", F.lower(F.regexp_replace("name", OUTER_SPACE, "")).alias("normalised")))
     groups = (named.groupBy("normalised")
               .agg(F.array_sort(F.collect_set("name")).alias("names"),
                    F.array_sort(F.collect_set("id")).alias("genre_ids"))

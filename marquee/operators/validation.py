@@ -39,11 +39,26 @@ def document_lines(lines: DataFrame) -> DataFrame:
     return drop_action_lines(lines).where(~F.col("value").rlike(r"^\s*$"))
 
 
+# A JSON number outside of strings, with all that stands before it since the last one. A number
+# before a colon is no value.
+NUMBER_VALUE = (r'\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)')
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Lines plus ``_doc``: the top-level object as ``map<string,variant>``, null if not one object."""
-    obj = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "map<string,variant>")
-    whole = F.col("value").rlike(r"^\s*\{") & F.col("value").rlike(r"\}\s*$")
-    return lines.withColumn(_DOC, F.when(whole, obj))
+    """Lines plus ``_doc``: the top-level object as ``map<string,variant>``, null if not one object.
+
+    Numbers are read as strings, since a parsed number no longer tells ``1.50`` from ``1.5``. The
+    line is parsed inside another object whose last field must still be found, because the parser
+    ignores whatever follows a complete value. An object that repeats a key is none.
+    """
+    exact = F.regexp_replace(F.col("value"), NUMBER_VALUE, '$1"$2"')
+    outer = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"line":'), exact, F.lit(',"line_end":true}'))),
+                              "$", "map<string,variant>")
+    return (lines.withColumn("_outer", outer)
+            .withColumn(_DOC, F.when(F.col("_outer")["line_end"].isNotNull() & F.col("value").rlike(r"^\s*\{"),
+                                     F.try_variant_get(F.col("_outer")["line"], "$", "map<string,variant>")))
+            .drop("_outer"))
 
 
 def _field(name: str) -> Column:

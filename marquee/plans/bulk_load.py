@@ -24,17 +24,14 @@ def load_bulk_files(lines: DataFrame, valid_path: str, quarantine_path: str) ->
     return spark.read.parquet(valid_path), spark.read.parquet(quarantine_path)
 
 
-def upsert_documents(target: DocumentTarget, catalogue_docs: DataFrame, updates: DataFrame,
-                     catalogue_batch: int = 1) -> DataFrame:
+def upsert_documents(target: DocumentTarget, updates: DataFrame, source: str = "bulk", batch_id: int = 1) -> DataFrame:
     """Replace documents by id with the bulk-loaded updates and insert new ids.
 
-    The update is a new batch of the target; the latest view then holds each updated id's
-    new document (fields the update lacks are null) and leaves other rows untouched.
-    Writing the same updates again yields the same latest view.
+    The updates are a new write of the target, newer than all others; each updated id then has
+    its new document (fields that the update lacks are null), and other rows are untouched.
+    Loading batch ``batch_id`` of ``source`` again replaces its earlier load.
     """
-    target.ensure()
-    target.write_batch(catalogue_docs, catalogue_batch, origin="catalogue")
-    target.write_batch(updates.select(*DOCUMENT_FIELDS), catalogue_batch + 1, origin="bulk")
+    target.write_batch(updates.select(*DOCUMENT_FIELDS), batch_id, origin="bulk", writer=source)
     return target.latest().select(*DOCUMENT_FIELDS, "origin")
 
 
@@ -56,19 +53,12 @@ def reconcile_documents(loaded: DataFrame, truth: DataFrame, film_ids: DataFrame
             .where(F.col("status").isNotNull()))
 
 
-def current_bulk_postings(valid: DataFrame, latest: DataFrame, postings_path: str) -> DataFrame:
+def current_bulk_postings(valid: DataFrame, latest: DataFrame) -> DataFrame:
     """Text postings of bulk-loaded documents, for each id's current version only.
 
-    Every valid line is one version of its document. Postings are stored with their version
-    key (source_file, line_no), partitioned by source file, and the current index is their
-    semi-join with the latest versions: once a replacement is written, the replaced
-    version's postings, including terms only it had, leave the index.
+    Every valid line is one version of its document, known by source file and line. Only the
+    current versions are analysed, so no term of a replaced one reaches the index.
     """
-    versions = ("source_file", "line_no")
-    values = document_text_values(valid, keep=versions)
-    postings = postings_from_values(values, versions)
-    postings.write.mode("errorifexists").partitionBy("source_file").parquet(postings_path)
-    stored = valid.sparkSession.read.parquet(postings_path)
-    current = latest.select(F.col("id").alias("_id"), F.col("source_file").alias("_sf"), F.col("line_no").alias("_ln"))
-    cond = (stored["id"] == current["_id"]) & (stored["source_file"] == current["_sf"]) & (stored["line_no"] == current["_ln"])
-    return stored.join(current, cond, "left_semi").select("field", "id", "element", "term", "freq", "positions")
+    versions = ["id", "source_file", "line_no"]
+    current = valid.join(latest.select(*versions), versions, "left_semi")
+    return postings_from_values(document_text_values(current)).select("field", "id", "element", "term", "freq", "positions")

@@ -5,9 +5,9 @@ mark has been read back from what was stored, so a stop at any point leaves the
 where it was and a rerun rewrites the same batch number (the new write supersedes the
 partial attempt for every reader). An empty run writes nothing and commits nothing.
 
-All pending changes are handled in one job by default. ``paged_sync`` reproduces the
-page-by-page sync loop (pages of 100, oldest first) without a driver loop: pages are
-assigned by a distributed global rank and all page batches are written in one job.
+All pending changes are handled in one job by default. ``paged_sync`` emits them in pages of
+100, oldest first. Pages are assigned by a distributed global rank, then written and committed
+in order, many pages at a time, so that a stopped load goes on after its last committed page.
 """
 
 from __future__ import annotations
@@ -25,7 +25,10 @@ from marquee.operators.ranking import global_rank
 from marquee.schema import DOCUMENT_FIELDS
 from marquee.sinks.documents import DocumentTarget
 from marquee.sources.catalog import Catalog, require_rows
-from marquee.sources.commits import CommitLog, cursor_for
+from marquee.sources.commits import CommitLog, cursor_for, instant
+
+# Pages stored together by a paged load: a million films of the usual page size.
+PAGES_PER_WRITE = 10_000
 
 SYNC_COLUMNS = (*DOCUMENT_FIELDS, "last_update_at", "batch_id")
 
@@ -63,15 +66,17 @@ def sync_once(catalog: Catalog, log: CommitLog, target: DocumentTarget, pipeline
     require_rows(catalog.film_work)
     target.ensure()
     cursor_ts, cursor_id, batch_id = cursor_for(log.read(), pipeline)
-    write_id = target.write_batch(changed_documents(catalog, cursor_ts, cursor_id), batch_id)
-    written = target.batch(batch_id, write_id)
-    mark = written.groupBy().agg(F.count(F.lit(1)).alias("n"),
-                                 F.max(F.struct("last_update_at", "id")).alias("top")).first()
-    if mark["n"] == 0:
+    docs = changed_documents(catalog, cursor_ts, cursor_id)
+    write_id = target.stage(docs.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    written = target.batch(write_id)
+    mark = written.groupBy().agg(F.max(F.struct("last_update_at", "id")).alias("top")).select(
+        F.unix_micros("top.last_update_at").alias("micros"), "top.id").first()
+    if mark["micros"] is None:
         return written.select(*SYNC_COLUMNS)
+    target.publish(write_id, pipeline, batch_id)
     if before_commit is not None:
         before_commit(batch_id)
-    log.append(_commit_rows(spark, pipeline, batch_id, mark["top"]["last_update_at"], mark["top"]["id"]))
+    log.append(_commit_rows(spark, pipeline, batch_id, instant(mark["micros"]), mark["id"]))
     return written.select(*SYNC_COLUMNS)
 
 
@@ -90,32 +95,38 @@ def replay_after_stop(catalog: Catalog, log: CommitLog, target: DocumentTarget,
 
 
 def paged_sync(catalog: Catalog, log: CommitLog, target: DocumentTarget, pipeline: str = "movies",
-               page_size: int = PAGE_SIZE) -> DataFrame:
-    """Emit pending films in pages of ``page_size``, oldest first, one batch and one commit per page.
+               page_size: int = PAGE_SIZE, pages_per_write: int = PAGES_PER_WRITE,
+               before_commit: Callable[[int], None] | None = None) -> DataFrame:
+    """Emit pending films in pages of ``page_size``, oldest first, with one commit for each page.
 
-    Returns ``id, last_update_at, page_no, batch_id`` of every emitted film.
+    ``pages_per_write`` pages are built and stored together, then committed, before the next
+    ones; a run after a stop starts behind the last committed page. Returns ``id,
+    last_update_at, page_no, batch_id`` of every film that this run emitted.
     """
-    spark = log.spark
     require_rows(catalog.film_work)
     target.ensure()
     cursor_ts, cursor_id, first_batch = cursor_for(log.read(), pipeline)
     todo = pending(catalog, cursor_ts, cursor_id)
     ranked = global_rank(todo, [F.col("last_update_at").asc(), F.col("id").asc()])
     pages = ranked.select(
-        "id",
-        F.col("last_update_at").alias("_page_ts"),
-        (F.floor((F.col("rank") - 1) / F.lit(page_size)) + 1).cast("long").alias("page_no"),
-    ).withColumn("batch_id", F.col("page_no") + F.lit(first_batch - 1))
-    docs = film_documents(catalog.restricted_to(pages.select("id"))).join(
-        pages.select(F.col("id").alias("_pid"), "page_no", "batch_id"), F.col("id") == F.col("_pid")).drop("_pid")
-    write_id = target.write_batches(docs)
-    written = target.read().where(F.col("write_id") == F.lit(write_id))
-    commits = (written.groupBy("batch_id").agg(F.max(F.struct("last_update_at", "id")).alias("top"))
-               .select(F.lit(pipeline).alias("pipeline"), "batch_id",
-                       F.col("top.last_update_at").alias("cursor_ts"), F.col("top.id").alias("cursor_id"),
-                       F.current_timestamp().alias("committed_at")))
-    log.append(commits)
-    return (written.select("id", "last_update_at", "batch_id")
+        F.col("id").alias("_pid"),
+        (F.floor((F.col("rank") - 1) / F.lit(page_size)) + F.lit(first_batch)).cast("long").alias("batch_id"))
+    last_batch = pages.groupBy().agg(F.max("batch_id").alias("b")).first()["b"] or 0
+    writes = []
+    for start in range(first_batch, last_batch + 1, pages_per_write):
+        group = pages.where(F.col("batch_id").between(start, start + pages_per_write - 1))
+        docs = film_documents(catalog.restricted_to(group.select(F.col("_pid").alias("id"))))
+        write_id = target.stage(docs.join(group, F.col("id") == F.col("_pid")).drop("_pid"))
+        target.publish(write_id, pipeline, start)
+        if before_commit is not None:
+            before_commit(start)
+        log.append(target.batch(write_id).groupBy("batch_id")
+                   .agg(F.max(F.struct("last_update_at", "id")).alias("top"))
+                   .select(F.lit(pipeline).alias("pipeline"), "batch_id",
+                           F.col("top.last_update_at").alias("cursor_ts"), F.col("top.id").alias("cursor_id"),
+                           F.current_timestamp().alias("committed_at")))
+        writes.append(write_id)
+    return (target.written(writes)
             .withColumn("page_no", (F.col("batch_id") - F.lit(first_batch - 1)).cast("long"))
             .select("id", "last_update_at", "page_no", "batch_id"))
 
@@ -132,10 +143,10 @@ def export_changes_ndjson(catalog: Catalog, log: CommitLog, out_dir: str, pipeli
     require_rows(catalog.film_work)
     cursor_ts, cursor_id, batch_id = cursor_for(log.read(), pipeline)
     changed = changed_documents(catalog, cursor_ts, cursor_id).checkpoint(eager=True)
-    mark = high_water(changed).first()
+    mark = high_water(changed).select(F.unix_micros("cursor_ts").alias("micros"), "cursor_id").first()
     rows = changed.select("id", index_action(index, F.col("id")).alias("action"),
                           document_json().alias("source"))
-    if mark["cursor_ts"] is None:
+    if mark["micros"] is None:
         return rows
     # Each attempt writes its own folder; a completion marker names the finished one.
     attempt = uuid.uuid4().hex
@@ -144,5 +155,5 @@ def export_changes_ndjson(catalog: Catalog, log: CommitLog, out_dir: str, pipeli
      .write.mode("errorifexists").text(f"{base}/batch_id={batch_id}/write_id={attempt}"))
     (spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, write_id string")
      .withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{base}/_writes"))
-    log.append(_commit_rows(spark, pipeline, batch_id, mark["cursor_ts"], mark["cursor_id"]))
+    log.append(_commit_rows(spark, pipeline, batch_id, instant(mark["micros"]), mark["cursor_id"]))
     return rows

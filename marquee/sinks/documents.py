@@ -1,35 +1,41 @@
-"""The document target: an append-only, batch-partitioned Parquet table of search documents.
+"""The document target: an append-only Parquet table of search documents, for many writers.
 
 Layout::
 
     <target>/_schema/                      the declared schema, written once by ``ensure``
-    <target>/batch_id=N/write_id=W/        the documents of one write of batch N
-    <target>/_writes/                      completion markers: the current write of each batch
-    <target>/_rebuilds/                    batches written by full rebuilds
-
-Writing batch N again supersedes the earlier write for every reader (a retried write never
-adds a second copy) without deleting anything; a write whose marker is missing was
-interrupted and is never read. A full rebuild becomes a new batch and hides every older
-batch. Readers take the latest version of each id, the row from its largest batch.
+    <target>/version=V/write_id=W/         the documents of one write
+    <target>/_writes/                      one marker for each completed write
+
+Every write gets a version, larger than those of all writes before it, whoever they came from:
+sync pipelines, streams, bulk updates and full rebuilds. Readers take each id's row of the
+largest version. A write supersedes an earlier one only if it repeats it (same writer and batch
+number); a full rebuild hides everything older. A write without a marker was interrupted and is
+never read. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from marquee.operators.joins import fits_broadcast
 from marquee.schema import BUILT_DOCUMENT_SCHEMA
-from marquee.sinks.versioned import VersionedTable
 
 TARGET_SCHEMA = T.StructType(
     BUILT_DOCUMENT_SCHEMA.fields
     + [T.StructField("origin", T.StringType()), T.StructField("batch_id", T.LongType())]
 )
-STORED_COLUMNS = [f.name for f in TARGET_SCHEMA.fields] + ["write_id"]
+STORED_SCHEMA = T.StructType(
+    TARGET_SCHEMA.fields + [T.StructField("version", T.LongType()), T.StructField("write_id", T.StringType())])
+MARKER_SCHEMA = ("version long, write_id string, writer string, batch_id long, rebuild boolean, "
+                 "written_at timestamp")
+# Up to this many current writes are broadcast to the scan of the documents.
+MAX_BROADCAST_WRITES = 1_000_000
 
 
 class TargetSchemaMismatch(RuntimeError):
@@ -41,8 +47,8 @@ class DocumentTarget:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.table = VersionedTable(spark, self.path, TARGET_SCHEMA, "batch_id")
         self._ensured = False
+        self.staged_version, self._staged = 0, ""
 
     # -- creation -------------------------------------------------------------------------
     def ensure(self) -> "DocumentTarget":
@@ -68,56 +74,99 @@ class DocumentTarget:
         return self
 
     # -- writing --------------------------------------------------------------------------
-    def write_batch(self, docs: DataFrame, batch_id: int, origin: str = "catalogue") -> str:
-        """Store ``docs`` as batch ``batch_id``, superseding any earlier write of that batch.
+    def stage(self, docs: DataFrame, origin: str | None = "catalogue") -> str:
+        """Store ``docs`` (with their ``batch_id``) unseen by readers; returns the ``write_id``.
 
-        Returns the write's ``write_id``. When this returns, every task has committed its
-        files and the batch's completion marker is stored.
+        Without ``origin`` the documents keep the one they carry.
         """
-        rows = docs.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn("origin", F.lit(origin))
-        return self.table.write(rows, keys=[int(batch_id)])
-
-    def write_batches(self, docs: DataFrame, origin: str = "catalogue") -> str:
-        """Store rows that carry their own ``batch_id`` (several batches in one job)."""
-        return self.table.write(docs.withColumn("origin", F.lit(origin)))
-
-    def replace_all(self, docs: DataFrame, origin: str = "catalogue") -> tuple[int, str]:
-        """A full rebuild: ``docs`` become a new batch that hides every earlier batch.
-
-        Returns ``(batch_id, write_id)``.
+        self.ensure()
+        write_id = uuid.uuid4().hex
+        version = int(self._markers().groupBy().agg(F.max("version").alias("v")).first()["v"] or 0) + 1
+        given = docs if origin is None else docs.withColumn("origin", F.lit(origin))
+        rows = given.select(*[
+            (F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in TARGET_SCHEMA.fields])
+        (rows.withColumn("version", F.lit(version).cast("long")).withColumn("write_id", F.lit(write_id))
+         .write.mode("append").partitionBy("version", "write_id").parquet(self.path))
+        self.staged_version, self._staged = version, write_id
+        return write_id
+
+    def publish(self, write_id: str, writer: str, batch_id: int, rebuild: bool = False) -> None:
+        """Make the write just staged visible, in place of an earlier write of the same batch."""
+        version = self.staged_version
+        if self._staged != write_id:
+            raise ValueError("only the write staged last can be published")
+        (self.spark.createDataFrame([(version, write_id, writer, int(batch_id), rebuild)],
+                                    "version long, write_id string, writer string, batch_id long, rebuild boolean")
+         .withColumn("written_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/_writes"))
+
+    def write_batch(self, docs: DataFrame, batch_id: int, origin: str = "catalogue", writer: str = "catalogue") -> str:
+        """Store ``docs`` as ``writer``'s batch ``batch_id``, superseding its earlier write of that batch.
+
+        Returns the ``write_id``. When this returns, every task has committed its files and the
+        write's marker is stored.
         """
-        top = self.table.markers().groupBy().agg(F.max("key").alias("k")).first()["k"]
-        batch_id = int(top or 0) + 1
-        write_id = self.write_batch(docs, batch_id, origin)
-        (self.spark.createDataFrame([(batch_id,)], "batch_id long").withColumn("written_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(f"{self.path}/_rebuilds"))
-        return batch_id, write_id
+        write_id = self.stage(docs.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), origin)
+        self.publish(write_id, writer, batch_id)
+        return write_id
+
+    def replace_all(self, docs: DataFrame, origin: str = "catalogue") -> str:
+        """A full rebuild: ``docs`` hide every earlier write. Returns the ``write_id``."""
+        write_id = self.stage(docs.withColumn("batch_id", F.lit(None).cast("long")), origin)
+        self.publish(write_id, f"rebuild {write_id}", 0, rebuild=True)
+        return write_id
 
     # -- reading --------------------------------------------------------------------------
-    def _floor(self) -> int:
+    def _markers(self) -> DataFrame:
         try:
-            row = self.spark.read.parquet(f"{self.path}/_rebuilds").groupBy().agg(F.max("batch_id").alias("b")).first()
+            return self.spark.read.schema(MARKER_SCHEMA).parquet(f"{self.path}/_writes")
         except AnalysisException:
-            return 0
-        return int(row["b"] or 0)
+            return self.spark.createDataFrame([], MARKER_SCHEMA)
 
-    def read(self) -> DataFrame:
-        """Current rows of every visible batch."""
-        rows = self.table.read()
-        floor = self._floor()
-        return rows.where(F.col("batch_id") >= F.lit(floor)) if floor else rows
-
-    def batch(self, batch_id: int, write_id: str | None = None) -> DataFrame:
-        """Rows of one batch (partition pruning reads only its folder)."""
-        return self.table.read_key(batch_id, write_id)
-
-    def latest(self, batch_ids: DataFrame | None = None) -> DataFrame:
-        """One row per id: its version from the largest batch (among ``batch_ids`` if given)."""
-        rows = self.read()
-        if batch_ids is not None:
-            rows = rows.join(batch_ids.select("batch_id").distinct(), "batch_id", "left_semi")
-        payload = [c for c in STORED_COLUMNS if c not in ("id", "batch_id")]
-        best = rows.groupBy("id").agg(
-            F.max_by(F.struct(*payload, "batch_id"), F.col("batch_id")).alias("v"))
-        return best.select("id", *[F.col(f"v.{c}").alias(c) for c in payload + ["batch_id"]])
+    def _rows(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
 
+    def writes(self) -> DataFrame:
+        """The writes that readers see: ``version`` and ``write_id``."""
+        marks = self._markers()
+        floor = int(marks.where("rebuild").groupBy().agg(F.max("version").alias("v")).first()["v"] or 0)
+        return (marks.where(F.col("version") >= floor).groupBy("writer", "batch_id")
+                .agg(F.max(F.struct("version", "write_id")).alias("w")).select("w.version", "w.write_id"))
+
+    def read(self) -> DataFrame:
+        """Rows of every visible write."""
+        current = self.writes()
+        # One row for each run of a writer, so the count grows with runs, not with documents.
+        if fits_broadcast(current, MAX_BROADCAST_WRITES):
+            current = F.broadcast(current)
+        return self._rows().join(current, ["version", "write_id"], "left_semi")
+
+    def batch(self, write_id: str) -> DataFrame:
+        """Rows of one write, published or not (partition pruning reads only its folder)."""
+        return self.written([write_id])
+
+    def written(self, write_ids: list[str]) -> DataFrame:
+        """Rows of several writes."""
+        return self._rows().where(F.col("write_id").isin(write_ids))
+
+    def latest(self) -> DataFrame:
+        """One row per id: its newest version."""
+        payload = [f.name for f in STORED_SCHEMA.fields if f.name != "id"]
+        best = self.read().groupBy("id").agg(
+            F.max_by(F.struct(*payload), F.struct("version", "write_id")).alias("v"))
+        return best.select("id", *[F.col(f"v.{c}").alias(c) for c in payload])
+
+    def versions(self) -> DataFrame:
+        """``id`` and newest ``version`` of every document; nothing else is read."""
+        return self.read().groupBy("id").agg(F.max("version").alias("version"))
+
+    def compact(self) -> str:
+        """Merge all visible writes into one, with each document's newest version."""
+        kept = self.latest().drop("version", "write_id").repartition("id")
+        write_id = self.stage(kept, origin=None)
+        self.publish(write_id, f"compaction {write_id}", 0, rebuild=True)
+        return write_id

@@ -23,7 +23,7 @@ INDEX_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
     T.StructField("freq", T.LongType()),
     T.StructField("positions", T.ArrayType(T.IntegerType())),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("version", T.LongType()),
 ])
 
 
@@ -31,20 +31,18 @@ class IndexStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.table = VersionedTable(spark, self.path, INDEX_SCHEMA, "batch_id")
+        self.table = VersionedTable(spark, self.path, INDEX_SCHEMA, "version")
 
-    def write(self, postings: DataFrame, batch_id: int) -> str:
-        """Store the postings of batch ``batch_id`` (rows need ``kind`` and the posting columns)."""
-        return self.table.write(postings.withColumn("batch_id", F.lit(int(batch_id)).cast("long")),
-                                keys=[int(batch_id)])
+    def write(self, postings: DataFrame, version: int) -> str:
+        """Store the postings of the document write with ``version`` (rows need ``kind`` and the posting columns)."""
+        return self.table.write(postings.withColumn("version", F.lit(int(version)).cast("long")), keys=[int(version)])
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def current(self, latest_docs: DataFrame) -> DataFrame:
-        """Postings of each film's current document version only."""
-        versions = latest_docs.select(F.col("id").alias("_id"), F.col("batch_id").alias("_batch"))
+    def current(self, versions: DataFrame) -> DataFrame:
+        """Postings of each film's current document only; ``versions`` has ``id`` and ``version``."""
+        newest = versions.select(F.col("id").alias("_id"), F.col("version").alias("_version"))
         rows = self.read()
-        return (rows.join(versions, (rows["id"] == versions["_id"]) & (rows["batch_id"] == versions["_batch"]),
-                          "left_semi")
+        return (rows.join(newest, (rows["id"] == newest["_id"]) & (rows["version"] == newest["_version"]), "left_semi")
                 .drop("write_id"))

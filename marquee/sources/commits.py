@@ -27,6 +27,8 @@ COMMIT_SCHEMA = T.StructType([
 # Where a pipeline without a confirmed commit starts: before any real change time.
 START_CURSOR = dt.datetime(1700, 1, 1, tzinfo=dt.timezone.utc)
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 RESUME_DDL = "pipeline string, batch_id long, cursor_ts timestamp, cursor_id string, next_batch_id long"
 
 
@@ -65,12 +67,22 @@ def resume_cursor(commits: DataFrame) -> DataFrame:
     )
 
 
+def instant(micros: int) -> dt.datetime:
+    """The instant ``micros`` microseconds after the epoch, with its zone.
+
+    Timestamps collected as such arrive as local times, which are ambiguous for an hour each
+    autumn where clocks change; their ``unix_micros`` are not.
+    """
+    return EPOCH + dt.timedelta(microseconds=micros)
+
+
 def cursor_for(commits: DataFrame, pipeline: str) -> tuple[dt.datetime, str | None, int]:
     """``(cursor_ts, cursor_id, next_batch_id)`` of one pipeline; the start cursor when it has none.
 
     Only this one small row comes back to the driver.
     """
-    row = resume_cursor(commits.where(F.col("pipeline") == F.lit(pipeline))).first()
+    row = (resume_cursor(commits.where(F.col("pipeline") == F.lit(pipeline)))
+           .withColumn("micros", F.unix_micros("cursor_ts")).drop("cursor_ts").first())
     if row is None:
         return START_CURSOR, None, 1
-    return row["cursor_ts"], row["cursor_id"], int(row["next_batch_id"])
+    return instant(row["micros"]), row["cursor_id"], int(row["next_batch_id"])

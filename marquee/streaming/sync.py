@@ -65,26 +65,34 @@ def affected_films(changes: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def rebuild_batch(changes: DataFrame, catalog: Catalog, target: DocumentTarget, batch_id: int,
-                  index: IndexStore | None = None, index_kind: str = "text") -> None:
-    """Rebuild and store every film the changes affect, with its postings when ``index`` is given."""
+                  index: IndexStore | None = None, index_kind: str = "text", writer: str = "stream") -> None:
+    """Rebuild and store every film the changes affect, with its postings when ``index`` is given.
+
+    The postings are stored first, so that readers never see a document without them.
+    """
     docs = film_documents(catalog.restricted_to(affected_films(changes, catalog)))
     if index is None:
-        target.write_batch(docs, batch_id)
+        target.write_batch(docs, batch_id, writer=writer)
         return
     # The stored batch is read back as the index input, so documents are built only once;
     # partitioning it by film lets the per-document token grouping run without a shuffle.
-    stored = target.batch(batch_id, target.write_batch(docs, batch_id)).repartition("id")
+    write_id = target.stage(docs.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+    stored = target.batch(write_id).repartition("id")
     postings = (text_postings(stored).withColumn("kind", F.lit("text")) if index_kind == "text"
                 else search_index(stored))
-    index.write(postings, batch_id)
+    index.write(postings, target.staged_version)
+    target.publish(write_id, writer, batch_id)
 
 
 def sync_stream(spark: SparkSession, changes_path: str, load_catalog: Callable[[], Catalog],
                 target: DocumentTarget, checkpoint: str, index: IndexStore | None = None,
                 available_now: bool = True, processing_time: str = "3 seconds",
-                max_files_per_trigger: int | None = None):
+                max_files_per_trigger: int | None = None, writer: str | None = None):
     """Start the streaming sync; returns the ``StreamingQuery``.
 
+    Epochs count from 0 for each ``checkpoint``, so the stream's batches carry its name
+    (``writer``, by default from the checkpoint's path) and never replace those of others.
+
     ``load_catalog`` is called in every micro-batch so each rebuild sees the tables as they
     stand. With ``available_now`` the query stops once caught up; otherwise it polls on the
     ``processing_time`` trigger (3 seconds by default, the pause between polling rounds).
@@ -92,7 +100,7 @@ def sync_stream(spark: SparkSession, changes_path: str, load_catalog: Callable[[
     target.ensure()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rebuild_batch(batch, load_catalog(), target, epoch_id + 1, index)
+        rebuild_batch(batch, load_catalog(), target, epoch_id + 1, index, writer=writer or f"stream {checkpoint}")
 
     writer = (read_change_stream(spark, changes_path, max_files_per_trigger).writeStream
               .foreachBatch(handle).option("checkpointLocation", checkpoint))

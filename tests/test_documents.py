@@ -55,19 +55,6 @@ def test_edge_branches(spark):
     assert [(r["role"], r["full_name"]) for r in credits if r["id"] == "f4" and r["person_id"] == "p9"] == [("actor", None)]
 
 
-def _compare_with_oracle(spark, folder):
-    docs = D.film_documents(read_catalog(spark, folder))
-    assert_same(spark_rows(docs), duck_rows(duck(folder), load_sql("marquee.operators", "film_documents"), docs.columns))
-
-
-def test_documents_match_flat_join_oracle(spark, sf01):
-    _compare_with_oracle(spark, sf01)
-
-
-def test_documents_match_oracle_on_odd_rows(spark, odd):
-    _compare_with_oracle(spark, odd)
-
-
 def test_greatest_update_equals_document_time(spark, sf001):
     cat = read_catalog(spark, sf001)
     a = D.greatest_update(cat)

@@ -76,7 +76,7 @@ def test_sync_once_rows_follow_cursor(spark, sf01):
     ts, cid, nxt = cursor_for(history, "movies")
     rows = jobs.sync_once(spark, sf01).collect()
     assert rows and all(r["batch_id"] == nxt for r in rows)
-    assert all(r["last_update_at"] > ts or (r["last_update_at"] == ts and (cid is None or r["id"] > cid))
+    assert all(r["last_update_at"].astimezone(ts.tzinfo) > ts or (r["last_update_at"].astimezone(ts.tzinfo) == ts and (cid is None or r["id"] > cid))
                for r in rows)
     pending = C.pending(jobs._catalog(spark, sf01), ts, cid).count()
     assert pending == len(rows)
@@ -139,7 +139,7 @@ def test_bulk_write_replaces_its_batch(spark, sf001):
     target.ensure()
     target.write_batch(film_documents(cat), 1)
     target.write_batch(film_documents(cat), 1)
-    assert target.batch(1).count() == cat.film_work.count()
+    assert target.read().count() == cat.film_work.count()
 
 
 def test_cursor_lag_counts_pending(spark, sf01):
@@ -165,10 +165,8 @@ def test_full_rebuild_replaces_previous_content(spark):
     cat = edge_catalog(spark)
     docs = film_documents(cat)
     target.write_batch(docs, 7)
-    batch_id, _ = target.replace_all(docs.where(F.col("id") != "f5"))
-    rows = target.read().collect()
-    assert sorted(r["id"] for r in rows) == ["f1", "f2", "f3", "f4"]
-    assert batch_id == 8 and {r["batch_id"] for r in rows} == {8}
+    target.replace_all(docs.where(F.col("id") != "f5"))
+    assert sorted(r["id"] for r in target.read().collect()) == ["f1", "f2", "f3", "f4"]
     assert sorted(r["id"] for r in target.latest().collect()) == ["f1", "f2", "f3", "f4"]
 
 
@@ -177,7 +175,7 @@ def test_rewritten_batch_supersedes_without_duplicates(spark):
     docs = film_documents(edge_catalog(spark))
     target.write_batch(docs, 3)
     target.write_batch(docs.where(F.col("id") == "f1"), 3)
-    assert [r["id"] for r in target.batch(3).collect()] == ["f1"]
+    assert [r["id"] for r in target.read().collect()] == ["f1"]
 
 
 def test_empty_root_stops_before_writing(spark):

@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import functions as F
 import pyarrow.parquet as pq
 
 from marquee import jobs
@@ -100,3 +101,10 @@ def test_approx_distinct_terms_within_bound(spark, sf001):
         exact[r["field"]] = exact.get(r["field"], 0) + 1
     for r in jobs.approx_distinct_terms(spark, sf001).collect():
         assert abs(r["approx_terms"] - exact[r["field"]]) <= 0.05 * exact[r["field"]]
+
+
+def test_tokens_of_a_very_long_joined_word(spark):
+    from marquee.functions.text import tokens
+
+    df = spark.createDataFrame([(".".join("a" * 200_000),)], "value string")
+    assert df.select(F.sum(F.aggregate(F.transform(tokens(F.col("value")), F.length), F.lit(0), lambda a, n: a + n))).first()[0] == 399_999

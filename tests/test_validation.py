@@ -82,3 +82,14 @@ def test_reconcile_statuses(spark, sf01):
     statuses = {r["status"] for r in rows}
     assert statuses <= {"deleted", "missing", "stale"}
     assert all((r["differing"] is not None) == (r["status"] == "stale") for r in rows)
+
+
+def test_one_whole_object_and_numbers_as_written(spark):
+    lines = ['{"id": 1.50, "title": "a 2.50 \\" 3"}', '{"id":"a"} {"id":"b"}', '{"id":"a"} x }', '{"id":"a"}} {}',
+             '{"id":"a","id":"b"}', '{"id":1e3,"genre":[12.50]}', '{"id":01}', ' {"id":"a"}\t', '{5:1}']
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "source_file string, line_no long, value string")
+    status = [r["status"] for r in V.validate_strict(df).orderBy("line_no").collect()]
+    assert status == ["valid", "malformed", "malformed", "malformed", "malformed", "valid", "malformed", "valid", "malformed"]
+    docs = {r["line_no"]: r for r in V.validate_bulk_file(df).collect()}
+    assert docs[0]["id"] == "1.50" and docs[0]["title"] == 'a 2.50 " 3'
+    assert docs[5]["id"] == "1e3" and docs[5]["genre"] == ["12.50"]
