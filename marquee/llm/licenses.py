@@ -34,6 +34,8 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+# Words of ordinary English text, by which a notice is looked for last.
+COMMON_WORDS = frozenset("a and any be by can for found free in into is of on that the this to under use with work".split())
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([.-].*)?$"
 MIN_COSINE = 0.7
 _WORD = r"[a-z0-9]+"
@@ -55,12 +57,13 @@ def _vectors(notices: list[tuple[str, str]]) -> tuple[dict[str, float], list[dic
 def _telling_words(vectors: list[dict[str, float]], least: float) -> list[str]:
     """Words of which every line with a cosine of ``least`` to some notice has one.
 
-    What remains of a notice without its heaviest words bounds the cosine of lines without them.
+    What remains of a notice without them bounds the cosine of a line that has none of them. Rare
+    and heavy words are taken first, so that few other lines are looked at.
     """
     telling: set[str] = set()
     for vector in vectors:
         rest = 1.0
-        for word, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
+        for word, weight in sorted(vector.items(), key=lambda x: (x[0] in COMMON_WORDS, -x[1], x[0])):
             if rest < least * least:
                 break
             telling.add(word)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marquee.llm.worker import once_per_worker
 
 SAMPLES = 2
-BATCH_CHARS = 1 << 19  # characters of texts whose words share one lattice
+BATCH_CHARS = 1 << 20  # characters of texts whose words share one lattice
 
 WORD = re.compile(r" *[^ ]+| +")
 _SPACE = "▁"

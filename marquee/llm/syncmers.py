@@ -48,12 +48,12 @@ def anchors(text: Column, gram: int = GRAM, inner: int = INNER) -> Column:
 def sketch(found: Column, size: int = SKETCH) -> Column:
     """The ``size`` smallest distinct hashes of a text's anchors, in 32 bits each."""
     return F.slice(F.sort_array(F.array_distinct(F.transform(
-        found, lambda a: F.shiftrightunsigned(a["h"], 32)))), 1, size)
+        found, lambda a: F.shiftright(a["h"], 32).cast("int")))), 1, size)
 
 
 def as_text(hashes: Column) -> Column:
     """A sketch as a string of eight hexadecimal digits for each hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 8, "0")), ""))
+    return F.lower(F.array_join(F.transform(hashes, lambda h: F.right(F.concat(F.lit("0000000"), F.hex(h)), F.lit(8))), ""))
 
 
 def likeness(a: Column, b: Column, size: int = SKETCH) -> Column:
