@@ -24,7 +24,7 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSD-3-Clause", "This source code is governed by a BSD-style license."),
     ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
@@ -37,7 +37,7 @@ NOTICES = [
 # Words of ordinary English text, by which a notice is looked for last.
 COMMON_WORDS = frozenset("a and any be by can for found free in into is of on that the this to under use with work".split())
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([.-].*)?$"
-MIN_COSINE = 0.7
+MIN_COSINE = 0.75
 _WORD = r"[a-z0-9]+"
 
 
