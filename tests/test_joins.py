@@ -40,10 +40,17 @@ def test_global_rank_over_many_partitions(spark):
     assert sorted((r["v"], r["rank"]) for r in ranked) == [(i, i + 1) for i in range(5000)]
 
 
-def test_late_changes_paths_agree(spark, sf01):
+def test_late_changes_with_commit_times_out_of_order(spark):
     from marquee.operators.quality import late_changes
-
-    changes, commits = jobs._changes(spark, sf01), jobs._commits(spark, sf01)
-    inline = spark_rows(late_changes(changes, commits))
-    joined = spark_rows(late_changes(changes, commits, max_inline=0))
-    assert inline and set(inline) == set(joined) and len(inline) == len(joined)
+    from marquee.sources.commits import instant
+
+    # Made-up minutes: (batch, cursor, committed); batch 2 was committed after batch 3.
+    log = [(1, 10, 20), (2, 30, 60), (3, 40, 45), (1, 10, 70)]
+    feed = [(n, updated, received) for n, (updated, received) in
+            enumerate([(5, 15), (5, 25), (25, 50), (25, 65), (41, 99), (10, 20), (10, 21)])]
+    commits = spark.createDataFrame([("movies", b, instant(c * 60_000_000), "f", instant(m * 60_000_000)) for b, c, m in log],
+                                    "pipeline string, batch_id long, cursor_ts timestamp, cursor_id string, committed_at timestamp")
+    changes = spark.createDataFrame([(n, "film_work", "f", instant(u * 60_000_000), instant(r * 60_000_000)) for n, u, r in feed],
+                                    "lsn long, entity string, id string, updated_at timestamp, received_at timestamp")
+    wanted = {n: min(b for b, c, m in log if m < r and c >= u) for n, u, r in feed if any(m < r and c >= u for b, c, m in log)}
+    assert {r["lsn"]: r["passed_by"] for r in late_changes(changes, commits).collect()} == wanted == {1: 1, 2: 3, 3: 2, 6: 1}

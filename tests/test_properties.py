@@ -66,6 +66,6 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
     batches = {r["batch_id"] for r in target.read().select("batch_id").distinct().collect()}
     assert batches == {1, 2}
     later = parts.where(F.col("_part") > 0).drop("_part")
-    second_ids = {r["id"] for r in target.batch(2).collect()}
+    second_ids = {r["id"] for r in target.read().where("batch_id = 2").collect()}
     assert second_ids == {r["id"] for r in affected_films(later, cat).collect()}
     assert seen_first == {r["id"] for r in affected_films(parts.where(F.col("_part") == 0), cat).collect()}
