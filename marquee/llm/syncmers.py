@@ -76,31 +76,28 @@ def compare_with_edits(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, and the likeness of its fingerprint
     to the edited text's (``near_edited``) and to the next document's (``near_next``).
 
-    A null text is empty. Keys must be whole numbers; rows with a null key are left out, and rows
-    with equal keys are each compared with every neighbour of that key.
+    A null text is empty. Keys must be whole numbers; rows with a null key are left out. Of rows
+    with equal keys the longer text comes later, and those of one length share a place: each is
+    compared with every text next to it.
     """
     texts = docs.where(F.col(key).isNotNull()).select(
-        F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    # Read three times below: the sketches are made once, and are small next to the texts.
-    prints = texts.select("doc", F.char_length("text").cast("long").alias("n_chars"),
-                          sketch(anchors(F.col("text"))).alias("print")).checkpoint()
-    ranked = global_rank(prints.select("doc", "n_chars").distinct(), [F.col("doc"), F.col("n_chars")])
-    last = ranked.count()
-    before = ranked.select(F.col("doc").alias("next"), F.col("rank").alias("next_rank"))
-    pairs = (ranked.withColumn("next_rank", F.when(F.col("rank") == 1, F.lit(last)).otherwise(F.col("rank") - 1))
-             .join(before, "next_rank")
-             .select("doc", "next", "n_chars", F.floor(F.col("n_chars") / 2).cast("int").alias("half")))
-    # Only the part that is needed of a next document's text travels to its neighbour.
-    heads = (texts.withColumnRenamed("doc", "next").join(pairs, "next")
-             .select("doc", "next", "n_chars", "half", F.left("text", F.col("half")).alias("head")))
-    edited = (texts.join(heads, "doc")
-              .select("doc", "next", "n_chars",
-                      F.concat(F.left("text", (F.col("n_chars") - F.col("half")).cast("int")), "head").alias("edited"))
-              .select("doc", "next", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                      sketch(anchors(F.col("edited"))).alias("edited_print")))
-    own = prints.select("doc", "n_chars", "print")
-    following = prints.select(F.col("doc").alias("next"), F.col("print").alias("next_print"))
-    return (edited.join(own, ["doc", "n_chars"]).join(following, "next")
+        F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text")
+    ).withColumn("n_chars", F.char_length("text").cast("long"))
+    order = global_rank(texts.select("doc", "n_chars").distinct(), [F.col("doc"), F.col("n_chars")])
+    last = order.count()
+    # Every document is the next one of the document ranked above it, and the last of the first.
+    above = order.select(F.when(F.col("rank") == 1, F.lit(last)).otherwise(F.col("rank") - 1).alias("rank"),
+                         F.col("doc").alias("above"), F.col("n_chars").alias("above_chars"))
+    # Sketched before the shuffle that both sides below share; only the start of a text then
+    # travels on, to the document whose edit takes it.
+    sketched = texts.withColumn("print", sketch(anchors(F.col("text"))))
+    following = sketched.join(order.join(above, "rank").drop("rank"), ["doc", "n_chars"]).select(
+        F.col("above").alias("doc"), F.col("above_chars").alias("n_chars"),
+        F.left("text", F.floor(F.col("above_chars") / 2).cast("int")).alias("head"), F.col("print").alias("next_print"))
+    edited = sketched.join(following, ["doc", "n_chars"]).withColumn(
+        "edited", F.concat(F.left("text", F.ceil(F.col("n_chars") / 2).cast("int")), "head"))
+    return (edited.select("doc", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                          "print", "next_print", sketch(anchors(F.col("edited"))).alias("edited_print"))
             .select(F.col("doc").alias(key), "n_chars", "edited_sha256", as_text(F.col("print")).alias("fingerprint"),
                     as_text(F.col("edited_print")).alias("edited_fingerprint"),
                     likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
