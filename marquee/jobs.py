@@ -16,6 +16,7 @@ from marquee.functions.json import document_json as document_json_expr
 from marquee.operators import analysis as A
 from marquee.operators import changes as C
 from marquee.operators import documents as D
+from marquee.operators import people as PE
 from marquee.operators import postings as P
 from marquee.operators import quality as Q
 from marquee.operators import validation as V
@@ -25,6 +26,8 @@ from marquee.session import apply_job_conf, new_run_dir
 from marquee.sinks import bulk as B
 from marquee.sinks.documents import DocumentTarget
 from marquee.sinks.index import IndexStore
+from marquee.sinks.index_definition import field_coverage
+from marquee.sinks.index_definition import index_definition as search_index_definition
 from marquee.sources.catalog import FILM_WORK, PERSON, PERSON_FILM_WORK, read_catalog, read_declared, table_path
 from marquee.sources.catalog import scan_tables as scan
 from marquee.sources.catalog import source_not_empty as not_empty
@@ -397,6 +400,21 @@ def approx_distinct_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.approx_distinct_terms(P.text_postings(_docs(spark, source_dir)))
 
 
+def index_definition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the index definition for a search server, and count the documents that fill each field."""
+    definition = search_index_definition()
+    (spark.createDataFrame([(definition,)], "value string").coalesce(1)
+     .write.text(f"{new_run_dir(spark, 'index-definition')}/movies"))
+    return field_coverage(_docs(spark, source_dir), definition)
+
+
+def person_filmographies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every person's films and roles as an index table; returns its rows."""
+    path = f"{new_run_dir(spark, 'people')}/person_filmographies"
+    PE.person_filmographies(_catalog(spark, source_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write documents and all their index tables; returns the current index rows."""
     run = new_run_dir(spark, "index")

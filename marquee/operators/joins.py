@@ -27,8 +27,6 @@ DEFAULT_BROADCAST_ROWS = 500_000
 DEFAULT_HOT_ROWS = 200_000
 # Number of salt buckets a hot key is spread over.
 DEFAULT_SALT_BUCKETS = 64
-# At most this many hot keys are salted; their replicated dimension rows are broadcast-sized.
-MAX_HOT_KEYS = 1_000
 HOT_KEY_SAMPLE_FRACTION = 0.01
 
 
@@ -48,17 +46,17 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
 
 
 def hot_keys(links: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
-             fraction: float = HOT_KEY_SAMPLE_FRACTION, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+             fraction: float = HOT_KEY_SAMPLE_FRACTION) -> DataFrame:
     """Keys estimated, from a random sample of ``links``, to hold ``hot_rows`` rows or more.
 
-    At most ``max_keys`` keys, the heaviest first. The sample only chooses which keys to
-    spread over several tasks; it never removes rows from any result.
+    A hot key also holds at least half of an average shuffle partition, so there are never more
+    than two of them for each partition. The sample only chooses which keys to spread over
+    several tasks; it never removes rows from any result.
     """
     sample = links.select(key).sample(fraction=fraction, seed=17)
+    half_partition = sample.count() / (2 * int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= F.lit(max(1, int(hot_rows * fraction))))
-            .orderBy(F.col("_n").desc())
-            .limit(max_keys)
+            .where(F.col("_n") >= F.lit(max(1.0, hot_rows * fraction, half_partition)))
             .select(F.col(key).alias("_hot_key")))
 
 
@@ -76,7 +74,7 @@ def lookup_join(links: DataFrame, dim: DataFrame, link_key: str, dim_key: str, *
     if fits_broadcast(dim, max_broadcast_rows):
         return links.join(F.broadcast(dim), links[link_key] == dim[dim_key], "left")
 
-    # The hot key list is bounded by MAX_HOT_KEYS. It is fixed once on the driver so that
+    # The hot key list is bounded by the number of partitions. It is fixed once on the driver so that
     # both sides are salted from the same list, however often either side is recomputed.
     key_type = links.schema[link_key].dataType
     chosen = [r["_hot_key"] for r in hot_keys(links, link_key, hot_rows).collect()]

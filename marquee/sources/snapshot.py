@@ -46,18 +46,21 @@ def jdbc_reader(spark: SparkSession, url: str, properties: dict, schema_name: st
 
 
 def uuid_predicates(column: str, partitions: int = 16) -> list[str]:
-    """WHERE clauses splitting a UUID text key into ``partitions`` ranges of its leading hex digits.
+    """WHERE clauses splitting a UUID key into ``partitions`` ranges of its leading hex digits.
+
+    The key is compared as text, since a column of type ``uuid`` takes no partial values.
 
     The first range also takes nulls and the last everything above, so together the
     clauses select every row exactly once.
     """
+    value = f"CAST({column} AS varchar(36))"
     width = 1 if partitions <= 16 else 2
     step = 16 ** width / partitions
     cuts = [format(int(round(i * step)), f"0{width}x") for i in range(1, partitions)]
     clauses = []
     for k in range(partitions):
-        lower = f"{column} >= '{cuts[k - 1]}'" if k > 0 else None
-        upper = f"{column} < '{cuts[k]}'" if k < partitions - 1 else None
+        lower = f"{value} >= '{cuts[k - 1]}'" if k > 0 else None
+        upper = f"{value} < '{cuts[k]}'" if k < partitions - 1 else None
         if lower is None:
             clauses.append(f"({upper} OR {column} IS NULL)" if upper else "1=1")
         else:

@@ -50,7 +50,7 @@ def test_bulk_sender_reports_every_action(spark):
     actions = bulk_actions(film_documents(edge_catalog(spark)))
     report = send_bulk(actions, dry_run_sender, max_actions=2).collect()
     assert sum(r["actions"] for r in report) == 5
-    assert all(r["status"] == "accepted" and r["actions"] <= 2 for r in report)
+    assert all(r["status"] == "dry_run" and r["actions"] <= 2 for r in report)
 
 
 def test_refused_requests_are_retried(spark):
@@ -65,6 +65,20 @@ def test_refused_requests_are_retried(spark):
     assert [r["attempts"] for r in report] == [2]
 
 
+def test_refused_documents_do_not_hold_up_others(spark):
+    seen = []
+
+    def server(body):
+        # A made-up server: "bad" breaks the schema, and "busy" is taken at the second attempt.
+        seen.append(body)
+        ids = [x for x in body.splitlines()[1::2]]
+        return [400 if x == "bad" else 429 if x == "busy" and len(seen) == 1 else 201 for x in ids]
+
+    actions = spark.createDataFrame([("a", x) for x in ("good", "bad", "busy")], "action string, source string").coalesce(1)
+    report = send_bulk(actions, server, backoff=0.01).collect()
+    assert [(r["actions"], r["attempts"], r["status"], r["refused"]) for r in report] == [(3, 2, "refused in part", ["a\nbad\n"])]
+
+
 def test_approx_change_fanout_within_bound(spark, sf01):
     exact = {(r["entity"], r["id"]): r["films"] for r in jobs.change_fanout(spark, sf01).collect()}
     approx = {(r["entity"], r["id"]): r["approx_films"] for r in jobs.approx_change_fanout(spark, sf01).collect()}
@@ -106,6 +120,8 @@ def test_snapshot_round_trip(spark, sf001):
     assert_same(spark_rows(film_documents(read_catalog(spark, out))), spark_rows(film_documents(original)))
     clauses = uuid_predicates("id", 4)
     assert len(clauses) == 4 and "IS NULL" in clauses[0]
+    films = original.film_work
+    assert sum(films.where(c).count() for c in clauses) == films.count()
 
 
 def test_load_search_server_covers_pending_documents(spark, sf001):
@@ -116,4 +132,4 @@ def test_load_search_server_covers_pending_documents(spark, sf001):
     ts, cid, _ = cursor_for(jobs._commits(spark, sf001), "movies")
     expected = changed_documents(jobs._catalog(spark, sf001), ts, cid).count()
     assert sum(r["actions"] for r in report) == expected
-    assert all(r["status"] == "accepted" and r["actions"] <= 500 for r in report)
+    assert all(r["status"] == "dry_run" and r["actions"] <= 500 for r in report)
