@@ -397,7 +397,7 @@ def term_document_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_terms(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.approx_distinct_terms(P.text_postings(_docs(spark, source_dir)))
+    return P.approx_distinct_terms(_docs(spark, source_dir))
 
 
 def index_definition(spark: SparkSession, source_dir: str) -> DataFrame:

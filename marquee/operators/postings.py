@@ -117,6 +117,13 @@ def term_document_frequency(postings: DataFrame) -> DataFrame:
         F.countDistinct("id").alias("docs"), F.sum("freq").cast("long").alias("occurrences"))
 
 
-def approx_distinct_terms(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per field: HyperLogLog++ estimate of its vocabulary size (sketches merge map-side)."""
-    return postings.groupBy("field").agg(F.approx_count_distinct("term", rsd).cast("double").alias("approx_terms"))
+def approx_distinct_terms(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per field: HyperLogLog++ estimate of its vocabulary size.
+
+    No postings are built: each field's distinct tokens are stemmed once and go straight into
+    the estimate.
+    """
+    tokens = stop_english(lowercase(tokenize(document_text_values(docs), keys=("id", "field", "element"))))
+    terms = tokens.select("field", "token").distinct().withColumn("term", analyze_tail_udf("token"))
+    return (terms.where(F.col("term").isNotNull()).groupBy("field")
+            .agg(F.approx_count_distinct("term", rsd).cast("double").alias("approx_terms")))
