@@ -4,7 +4,7 @@ The byte-level pre-tokenizer never joins characters across the start of a white
 from a letter to a sign or digit. Such places are safe boundaries: a token ends there and the
 rest starts afresh. A text is cut at them into pieces (mostly a word with the space before it),
 each distinct piece is encoded once by the tokenizers library, and the ids of the pieces in
-order are those of the text.
+order are those of the text. Added tokens, such as an end-of-text mark, are single pieces.
 """
 
 from __future__ import annotations
@@ -37,6 +37,11 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        # The others depend on the text around them, which the library has to see.
+        plain = {t.content for t in added if not (t.normalized or t.single_word or t.lstrip or t.rstrip)}
+        self.plain = _any_of(plain)
+        self.bound = _any_of({t.content for t in added} - plain)
         self._forget()
 
     def _forget(self) -> None:
@@ -47,6 +52,16 @@ class PieceEncoder:
         self.used = 0
         self.open: set[int] = set()
 
+    def _split(self, text: str) -> list[str]:
+        if self.bound and self.bound.search(text):
+            return [text]
+        if not self.plain or not self.plain.search(text):
+            return PIECE.findall(text)
+        pieces = []
+        for i, part in enumerate(self.plain.split(text)):
+            pieces += [part] if i % 2 else PIECE.findall(part)
+        return pieces
+
     def _learn(self, pieces: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         first, n = len(self.code), len(pieces)
@@ -68,7 +83,7 @@ class PieceEncoder:
         """For each text its pieces, as positions in ``lengths`` and ``starts``."""
         if len(self.code) > MAX_PIECES:
             self._forget()
-        split = [PIECE.findall(t) for t in texts]
+        split = [self._split(t) for t in texts]
         new = set(chain.from_iterable(split)).difference(self.code)
         if new:
             self._learn(sorted(new))
@@ -89,6 +104,11 @@ class PieceEncoder:
         return [gather(self.ids, self.starts[c], self.lengths[c]) for c in self.codes(texts)]
 
 
+def _any_of(strings: set[str]) -> re.Pattern | None:
+    """Finds the first of ``strings`` in a text, and the longest of those that start there."""
+    return re.compile("(" + "|".join(map(re.escape, sorted(strings, key=len, reverse=True))) + ")") if strings else None
+
+
 def _room(a: np.ndarray, n: int) -> np.ndarray:
     return a if n <= len(a) else np.concatenate([a, np.zeros(max(n, 2 * len(a)) - len(a), a.dtype)])
 

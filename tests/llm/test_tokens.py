@@ -17,7 +17,8 @@ PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 # Made up for the tests: odd white space, special strings, other scripts, one very long word.
 TEXTS = ["", None, "a  b  c !\x1c  d", "x  y<|endoftext|> z  \n\n q's 'll", "  ", "᠎ a!᠎ b", " a" * 100_000,
-         "!\x1cb", "\n\na", "日本語 \U0001f600 d'eau Straßeб", "q" * 5_000, "same", "same"]
+         "!\x1cb", "\n\na", "日本語 \U0001f600 d'eau Straßeб", "q" * 5_000, "same", "same",
+         "x y<|endoftext|> z", "<|endoftext|>", "a  <|endoftext|><|endoftext|>b <|endoftext|"]
 
 
 @pytest.fixture(scope="module")
