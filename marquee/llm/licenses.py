@@ -1,8 +1,10 @@
 """Licences of files, from their own notices or from the nearest licence file above them.
 
-Every line of a file is compared with known notices by the cosine of sparse TF-IDF vectors. A
-file without a notice inherits from the licence file in its own directory or, failing that, in
-the nearest directory above.
+Every line of a file is compared with known notices by the cosine of sparse TF-IDF vectors, and
+so are blocks of neighbouring lines with standard headers and whole licence texts. A block starts
+at a phrase that opens the text and has as many words, however its lines are wrapped. Versions and
+variants have to agree. SPDX identifiers are taken as they stand. A file without any of these
+inherits from the licence file in its own directory or, failing that, in the nearest directory above.
 
 Everything here is a built-in expression; no file leaves the JVM.
 """
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +23,71 @@ from marquee.llm.graph import spread_join
 # Notices by which licences are declared, with their SPDX identifiers.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("BSD-3-Clause", "This source code is governed by a BSD-style license."),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.") for version in ("3.0", "4.0")
+      for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+# Version numbers, and words that tell variants of a licence apart.
+MARKS = r"(?<![a-z0-9])v?([0-9]+(?:\.[0-9]+)*|lesser|affero|nc|nd|sa)(?![a-z0-9])"
+SPDX = r"SPDX-License-Identifier:\s*(\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*(?: (?:AND|OR|WITH) \(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*)*)"
+_GNU_HEADER = """free software: you can redistribute it and/or modify it under the terms of the GNU {0} License
+as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} License for more details."""
+_GNU = [("GPL-2.0", "General Public", "2"), ("GPL-3.0", "General Public", "3"), ("LGPL-2.1", "Lesser General Public", "2.1"),
+        ("LGPL-3.0", "Lesser General Public", "3"), ("AGPL-3.0", "Affero General Public", "3")]
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+
+def _text(name: str) -> str:
+    return resources.files("marquee.llm").joinpath("license_texts", f"{name}.txt").read_text(encoding="utf-8")
+
+
+def _passages() -> list[tuple[str, str, str, str]]:
+    """Licence, opening phrase, what a block must match, and text of headers and whole licences.
+
+    Phrases and patterns are for words in lower case with single spaces between them.
+    """
+    return [
+        *((name, "free software you can redistribute it", f"gnu {kind.lower()} license.*"
+           f"version {version.replace('.', ' ')} (?![0-9])|version {version.replace('.', ' ')} of the gnu {kind.lower()}",
+           _GNU_HEADER.format(kind, version)) for name, kind, version in _GNU),
+        ("Apache-2.0", "licensed under the apache license version 2 0", "", _APACHE_HEADER),
+        ("MPL-2.0", "subject to the terms of the mozilla public license v 2 0", "", _MPL_HEADER),
+        ("MIT", "permission is hereby granted free of charge to any person", "permission notice shall be included", _text("MIT")),
+        ("ISC", "permission to use copy modify and( or)? distribute this software", "appear in all copies", _text("ISC")),
+        ("BSD-2-Clause", "redistribution and use in source and binary forms", "^(?!.* (endorse|advertising) )", _text("BSD-2-Clause")),
+        ("BSD-3-Clause", "redistribution and use in source and binary forms", "^(?!.* advertising ).* endorse ", _text("BSD-3-Clause")),
+        ("Unlicense", "this is free and unencumbered software", "", _text("Unlicense")),
+        ("Apache-2.0", "apache license version 2 0 january 2004", "", _text("Apache-2.0")),
+        ("GPL-2.0", "gnu general public license version 2 june 1991", "", _text("GPL-2.0")),
+        ("GPL-3.0", "gnu general public license version 3 29 june 2007", "", _text("GPL-3.0")),
+        ("LGPL-2.1", "gnu lesser general public license version 2 1 february 1999", "", _text("LGPL-2.1")),
+        ("LGPL-3.0", "gnu lesser general public license version 3 29 june 2007", "", _text("LGPL-3.0")),
+        ("MPL-2.0", "mozilla public license version 2 0 1 definitions", "", _text("MPL-2.0")),
+        ("CC0-1.0", "creative commons legal code cc0 1 0 universal", "", _text("CC0-1.0")),
+    ]
+
+
 # Words of ordinary English text, by which a notice is looked for last.
-COMMON_WORDS = frozenset("a and any be by can for found free in into is of on that the this to under use with work".split())
+COMMON_WORDS = frozenset("a and any be by can for found free in into is of on that the this to under use with work "
+                         "0 1 2 3 4 nc nd sa v version".split())
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([.-].*)?$"
 MIN_COSINE = 0.75
 _WORD = r"[a-z0-9]+"
@@ -58,7 +110,8 @@ def _telling_words(vectors: list[dict[str, float]], least: float) -> list[str]:
     """Words of which every line with a cosine of ``least`` to some notice has one.
 
     What remains of a notice without them bounds the cosine of a line that has none of them. Rare
-    and heavy words are taken first, so that few other lines are looked at.
+    and heavy words are taken first, so that few other lines are looked at. Version numbers and
+    variant words name no licence by themselves and are left out.
     """
     telling: set[str] = set()
     for vector in vectors:
@@ -66,33 +119,88 @@ def _telling_words(vectors: list[dict[str, float]], least: float) -> list[str]:
         for word, weight in sorted(vector.items(), key=lambda x: (x[0] in COMMON_WORDS, -x[1], x[0])):
             if rest < least * least:
                 break
-            telling.add(word)
+            if not re.fullmatch(MARKS, word):
+                telling.add(word)
             rest -= weight * weight
     return sorted(telling)
 
 
-def notices_in(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = MIN_COSINE) -> DataFrame:
-    """``path``, ``license`` and ``similarity`` of each file's best notice; other files have no row."""
-    spark = files.sparkSession
-    idf, vectors = _vectors(notices)
-    unseen = 1 + math.log(1 + len(notices))
-    # Small fixed tables: one row for each word of each notice.
+def _similar(units: DataFrame, texts: list[tuple[str, str]], least: float) -> DataFrame:
+    """``path``, ``unit``, ``notice`` (its place in ``texts``), ``license`` and ``similarity`` of ``least`` or more.
+
+    ``units`` has ``path``, ``unit`` and an array of ``words``.
+    """
+    spark = units.sparkSession
+    idf, vectors = _vectors(texts)
+    unseen = 1 + math.log(1 + len(texts))
+    # Small fixed tables: one row for each word of each text.
     weights = F.broadcast(spark.createDataFrame(
-        [(w, n, notices[n][0], x) for n, v in enumerate(vectors) for w, x in v.items()],
+        [(w, n, texts[n][0], x) for n, v in enumerate(vectors) for w, x in v.items()],
         "word string, notice int, license string, weight double"))
     rarity = F.broadcast(spark.createDataFrame(list(idf.items()), "word string, idf double"))
-    telling = r"(?i)(?<![a-z0-9])(" + "|".join(_telling_words(vectors, least)) + r")(?![a-z0-9])"
-    lines = (files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-             .where(F.col("content").rlike(telling)))
-    terms = (lines.select("path", "line", F.explode(F.regexp_extract_all(F.lower("content"), F.lit(f"({_WORD})"), 1)).alias("word"))
-             .groupBy("path", "line", "word").agg(F.count(F.lit(1)).alias("n"))
+    terms = (units.select("path", "unit", F.explode("words").alias("word"))
+             .groupBy("path", "unit", "word").agg(F.count(F.lit(1)).alias("n"))
              .join(rarity, "word", "left")
              .withColumn("x", F.col("n") * F.coalesce("idf", F.lit(unseen))))
-    norms = terms.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
-    dots = terms.join(weights, "word").groupBy("path", "line", "notice", "license").agg(F.sum(F.col("x") * F.col("weight")).alias("dot"))
-    return (dots.join(norms, ["path", "line"]).withColumn("similarity", F.col("dot") / F.col("norm"))
-            .where(F.col("similarity") >= least)
-            .groupBy("path").agg(F.max(F.struct(F.round("similarity", 9).alias("similarity"), "license")).alias("best"))
+    norms = terms.groupBy("path", "unit").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
+    dots = terms.join(weights, "word").groupBy("path", "unit", "notice", "license").agg(F.sum(F.col("x") * F.col("weight")).alias("dot"))
+    return (dots.join(norms, ["path", "unit"]).withColumn("similarity", F.col("dot") / F.col("norm"))
+            .where(F.col("similarity") >= least).drop("dot", "norm"))
+
+
+def _marks(text: Column) -> Column:
+    """Version numbers and variant words of a notice; 3.0 is the same as 3."""
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(MARKS), 1), lambda m: F.regexp_replace(m, r"\.0$", ""))
+
+
+def _line_notices(files: DataFrame, notices: list[tuple[str, str]], least: float) -> DataFrame:
+    telling = r"(?i)(?<![a-z0-9])(" + "|".join(_telling_words(_vectors(notices)[1], least)) + r")(?![a-z0-9])"
+    lines = (files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+             .where(F.col("content").rlike(telling))
+             .select("path", F.struct("line", _marks(F.col("content")).alias("marks")).alias("unit"),
+                     F.regexp_extract_all(F.lower("content"), F.lit(f"({_WORD})"), 1).alias("words")))
+    wanted = F.broadcast(files.sparkSession.createDataFrame(
+        [(n, text) for n, (_, text) in enumerate(notices)], "notice int, content string")
+        .select("notice", _marks(F.col("content")).alias("wanted")))
+    variants = F.filter("unit.marks", lambda m: ~m.rlike("^[0-9]"))
+    return (_similar(lines, notices, least).join(wanted, "notice")
+            .where((F.size(F.array_except("wanted", "unit.marks")) == 0) & (F.size(F.array_except(variants, "wanted")) == 0))
+            .select("path", "license", "similarity"))
+
+
+def _passage_notices(files: DataFrame, least: float) -> DataFrame:
+    passages, texts, info = _passages(), [], []
+    for n, (name, opening, agrees, text) in enumerate(passages):
+        body = re.split(opening.replace("(", "(?:"), " ".join(re.findall(_WORD, text.lower())), maxsplit=1)[1]
+        texts.append((name, body))
+        info.append((n, agrees, len(body.split())))
+    openings = list(dict.fromkeys(opening for _, opening, _, _ in passages))
+    at = F.broadcast(files.sparkSession.createDataFrame(
+        [(openings.index(passages[n][1]), n, agrees, width) for n, agrees, width in info],
+        "opening int, passage int, agrees string, width int"))
+    plain = files.select("path", F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " ").alias("plain"))
+    parts = (plain.where(F.col("plain").rlike("|".join(openings)))
+             .select("path", F.explode(F.array(*(F.struct(F.lit(n).alias("opening"), F.split("plain", o).alias("parts"))
+                                                 for n, o in enumerate(openings)))).alias("found"))
+             .select("path", "found.opening", F.posexplode("found.parts").alias("place", "rest")).where("place > 0"))
+    blocks = (parts.join(at, "opening")
+              .withColumn("words", F.slice(F.split(F.trim("rest"), " "), F.lit(1), F.col("width")))
+              .where(F.regexp(F.concat(F.array_join("words", " "), F.lit(" ")), F.col("agrees")))
+              .select("path", F.struct("place", "passage").alias("unit"), "words"))
+    return _similar(blocks, texts, least).where("notice = unit.passage").select("path", "license", "similarity")
+
+
+def _identifiers(files: DataFrame) -> DataFrame:
+    """SPDX identifiers, without the suffixes that allow or refuse later versions."""
+    return (files.where(F.col("text").contains("SPDX-License-Identifier:"))
+            .select("path", F.explode(F.regexp_extract_all("text", F.lit(SPDX), 1)).alias("license"))
+            .select("path", F.regexp_replace("license", r"-only\b|-or-later\b|\+", "").alias("license"), F.lit(1.0).alias("similarity")))
+
+
+def notices_in(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = MIN_COSINE) -> DataFrame:
+    """``path``, ``license`` and ``similarity`` of each file's best notice; other files have no row."""
+    found = _line_notices(files, notices, least).unionByName(_passage_notices(files, least)).unionByName(_identifiers(files))
+    return (found.groupBy("path").agg(F.max(F.struct(F.round("similarity", 9).alias("similarity"), "license")).alias("best"))
             .select("path", "best.license", "best.similarity"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.chat import CLOSE, rotate_perspectives
 from marquee.llm.language_id import codewords, identify_languages, train
-from marquee.llm.licenses import scan_licenses
+from marquee.llm.licenses import _passages, scan_licenses
 
 
 def test_held_out_accuracy(spark):
@@ -44,6 +44,28 @@ def test_nearest_licence_file_counts(spark):
     assert scan_licenses(files.limit(0)).count() == 0
 
 
+def test_headers_whole_texts_and_variants(spark):
+    wanted = {f"p{n}": (name, "# " + text.replace("\n", "\n# ")) for n, (name, _, _, text) in enumerate(_passages())}
+    # Made-up files with notices that differ in version or variant.
+    wanted |= {
+        "a": ("BSD-2-Clause", "// SPDX-License-Identifier: BSD-2-Clause"), "b": ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-only */"),
+        "c": ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), "d": ("MIT OR Apache-2.0", "# SPDX-License-Identifier: MIT OR Apache-2.0"),
+        "e": (None, "This work is licensed under the GNU General Public License, version 1."),
+        "f": ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        "g": ("GPL-3.0", """ * Tool is free software: you can redistribute it
+ * and/or modify it under the terms of the GNU General Public License as
+ * published by the Free Software Foundation, either version 3 of the
+ * License, or (at your option) any later version.
+ *
+ * Tool is distributed in the hope that it will be useful, but WITHOUT
+ * ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or
+ * FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
+ */
+int main() { return 0; }""")}
+    files = spark.createDataFrame([(n, path, text) for n, (path, (_, text)) in enumerate(wanted.items())], "doc_id long, path string, text string")
+    assert {r["path"]: r["license"] for r in scan_licenses(files).collect()} == {path: name for path, (name, _) in wanted.items()}
+
+
 def test_every_participant_becomes_the_assistant(spark):
     # Invented chat turns, one of which tries to forge a turn marker.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann lee", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"),
