@@ -1,10 +1,12 @@
 """Removal of passages that a document shares with an earlier one.
 
-Documents that share a line are found by the line's hash: each repeated line leads from every
-document that holds it to the first that does. Such a pair is aligned line by line with patience
-diff: lines that stand once in either document are matched, the longest run of matches in the
-same order holds, and equal lines next to it join it. Aligned blocks of enough text are deleted
-from the later document, so that every passage stays where it came first.
+Documents that share a passage are found by the hashes of runs of neighbouring lines with just
+enough text: each repeated run leads from every document that holds it to the first that does.
+Such a pair is aligned line by line with patience diff: lines that stand once in either document
+are matched, the longest run of matches in the same order holds, and equal lines next to it join
+it. Lines that repeat within a document can't be aligned so; of them, the runs that both documents
+hold count. Blocks of enough text are deleted from the later document, so that every passage stays
+where it came first.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +23,28 @@ from pyspark.sql import functions as F
 from marquee.llm.graph import spread_join
 
 MIN_BLOCK_CHARS = 120   # shorter common blocks stay: notices, headings, greetings
-MIN_LINE_CHARS = 20     # shorter lines don't lead to other documents, but can extend a block
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+
+
+def runs(hashes: list[int], sizes: list[int], min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First lines, ends and hashes of the shortest runs of ``min_chars`` characters or more.
+
+    One run starts at each line and one ends at each, as far as there is enough text. Together
+    they cover every line of every longer passage.
+    """
+    n = len(hashes)
+    before = np.concatenate([[0], np.cumsum(np.array(sizes, np.int64))])
+    at = np.arange(n + 1)
+    ends = np.maximum(np.searchsorted(before, before + min_chars), at + 1)
+    starts = np.minimum(np.searchsorted(before, before - min_chars, side="right") - 1, at - 1)
+    first = np.concatenate([at[ends <= n], starts[starts >= 0]])
+    end = np.concatenate([ends[ends <= n], at[starts >= 0]])
+    # A polynomial of the lines' hashes, modulo 2 to the 64th, that doesn't depend on the place.
+    power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, _BASE)]), dtype=np.uint64)
+    back = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, _INVERSE)]), dtype=np.uint64)
+    total = np.concatenate([[np.uint64(0)], np.cumsum(np.array(hashes, np.int64).view(np.uint64) * power[:n], dtype=np.uint64)])
+    return first, end, ((total[end] - total[first]) * back[first]).view(np.int64)
 
 
 def patience_match(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
@@ -64,7 +88,7 @@ def patience_match(later: list[int], earlier: list[int]) -> list[tuple[int, int]
 
 
 def common_blocks(later: list[int], sizes: list[int], earlier: list[int], min_chars: int) -> list[int]:
-    """Positions of the later document's lines in aligned blocks of ``min_chars`` characters or more."""
+    """Positions of the later document's lines in common blocks of ``min_chars`` characters or more."""
     found: list[int] = []
     block: list[int] = []
     before = (-2, -2)
@@ -75,7 +99,11 @@ def common_blocks(later: list[int], sizes: list[int], earlier: list[int], min_ch
             block = []
         block.append(i)
         before = (i, j)
-    return found
+    # Lines that only the earlier document has are in no common run, so their size is of no account.
+    size = dict(zip(later, sizes))
+    first, end, names = runs(later, sizes, min_chars)
+    common = np.isin(names, runs(earlier, [size.get(x, 0) for x in earlier], min_chars)[2])
+    return sorted({*found, *(x for a, b in zip(first[common].tolist(), end[common].tolist()) for x in range(a, b))})
 
 
 def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -90,12 +118,19 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         F.col(key).alias("doc"),
         F.transform(lines, lambda x: F.xxhash64(F.trim(x))).alias("hashes"),
         F.transform(lines, lambda x: F.length(F.trim(x))).alias("sizes"))
-    single = (forms.select("doc", F.explode(F.arrays_zip("hashes", "sizes")).alias("line"))
-              .where(F.col("line.sizes") >= MIN_LINE_CHARS)
-              .select("doc", F.col("line.hashes").alias("hash")))
-    first = (single.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(runs(hashes.as_py(), sizes.as_py(), min_chars)[2])
+                     for hashes, sizes in zip(batch.column(1), batch.column(2))]
+            docs = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs, pa.int64()), pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], names=["doc", "hash"])
+
+    held = forms.mapInArrow(passages, "doc long, hash long")
+    first = (held.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
              .where("first != last").select("hash", "first"))
-    pairs = (spread_join(single, first, "hash", "doc").where("doc != first")
+    pairs = (spread_join(held, first, "hash", "doc").where("doc != first")
              .select("doc", "first").distinct())
     both = (pairs.join(forms, "doc")
             .join(forms.select(F.col("doc").alias("first"), F.col("hashes").alias("first_hashes")), "first")

@@ -109,6 +109,14 @@ def test_repeated_passages_leave_the_later_document(spark):
                    7: ("short", 0), 8: ("", 0), None: (a, 0)}
 
 
+def test_passages_of_frequent_or_repeated_lines(spark):
+    # Made-up lines of 70 characters: two make a passage, one does not.
+    a, b, c = "a" * 70, "b" * 70, "c" * 70
+    rows = [(1, f"{a}\nx"), (2, f"{b}\ny"), (3, f"{a}\n{b}"), (4, f"z\n{a}\n{b}"), (5, f"{c}\n{c}"), (6, f"{c}\n{c}\nw"), (7, c)]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == dict(rows) | {4: "z", 6: "w"}
+
+
 def test_patience_match_aligns_moved_blocks():
     assert sorted(patience_match([1, 2, 3, 9, 4, 5], [4, 5, 7, 1, 2, 3])) == [(0, 3), (1, 4), (2, 5), (4, 0), (5, 1)]
     assert patience_match([1, 1], [1, 1]) == []
