@@ -32,8 +32,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    """Keep one document of each group of near copies, which share 80 percent of their shingles or more."""
+    copies = near_duplicates(docs, threshold=80).where(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from marquee.llm.decontamination import contamination
 from marquee.llm.line_dedup import patience_match, remove_repeated_lines
 from marquee.llm.near_dedup import near_duplicates
@@ -53,6 +54,14 @@ def test_groups_equal_brute_force(docs, rows, block):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_corpus_keeps_one_of_texts_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(100)]
+    # Two changed words leave 86 of 106 shingles in common, three leave 81 of 111.
+    changed = lambda *at: " ".join("new" if i in at else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, changed()), (2, changed(30, 60)), (3, changed(20, 40, 80))], "doc_id long, text string")
+    assert {r["doc_id"] for r in drop_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_no_documents(docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == 0
