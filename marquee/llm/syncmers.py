@@ -25,7 +25,8 @@ SKETCH = 128  # hashes in a fingerprint; likeness is estimated to about 0.04
 def anchors(text: Column, gram: int = GRAM, inner: int = INNER) -> Column:
     """Closed syncmers of a whole text: an array of structs of hash ``h`` and word position ``pos``.
 
-    A text with fewer words than ``gram`` is one anchor, a null or blank text has none.
+    A text of which no gram is chosen, as of one with fewer words than ``gram``, is one anchor; a
+    null or blank text has none.
     """
     places = gram - inner + 1
     tokens = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x09-\x0D\x20]+"), "")
@@ -38,7 +39,7 @@ def anchors(text: Column, gram: int = GRAM, inner: int = INNER) -> Column:
         chosen = F.transform(F.filter(upto(F.size(hashes) - (places - 1)), edge),
                              lambda i: F.struct(F.xxhash64(*neighbours(hashes, i, places)).alias("h"), i.alias("pos")))
         whole = F.array(F.struct(F.xxhash64(words).alias("h"), F.lit(0).alias("pos")))
-        return F.when(F.size(words) >= gram, chosen).when(F.size(words) > 0, whole).otherwise(F.slice(whole, 1, 0))
+        return let(chosen, lambda c: F.when((F.size(c) == 0) & (F.size(words) > 0), whole).otherwise(c))
 
     return let(tokens, lambda t: let(
         F.transform(upto(F.size(t) - (inner - 1)), lambda i: F.xxhash64(*neighbours(t, i, inner))),

@@ -107,6 +107,12 @@ def test_edited_texts_and_likeness(docs, rows):
         assert 0 <= got[i]["near_edited"] <= 1 and (text != following or got[i]["near_next"] == 1)
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = [" ".join(f"{w}{i}" for w in "abcdef"[:5 + i % 2]) for i in range(40)]
+    got = compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({r["fingerprint"] for r in got} - {""}) == 40 and {r["near_next"] for r in got} == {0.0}
+
+
 def test_repeated_passages_leave_the_later_document(spark):
     # Made-up lines; long ones count as passages.
     a, b, c = ("first " * 25).strip(), ("second " * 25).strip(), ("third " * 25).strip()
