@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from marquee.llm.chat import rotate_perspectives
 from marquee.llm.decontamination import contamination
+from marquee.llm.filter_audit import audit_filters, mark_later_copies
 from marquee.llm.language_id import identify_languages, train
 from marquee.llm.line_dedup import remove_repeated_lines
 from marquee.llm.near_dedup import near_duplicates
+from marquee.llm.ngram_join import ngram_groups
 from marquee.llm.subword_sampling import sample_segmentations
 from marquee.llm.syncmers import compare_with_edits
 from marquee.llm.token_counts import count_tokens
@@ -87,3 +89,28 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     return _documents(spark, folder).select(
         "doc_id", F.explode(sample_segmentations(F.col("text"), F.col("doc_id"), tokenizer_file(PIECE_MODEL))).alias("sample")
     ).select("doc_id", "sample.*")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order in which they could run.
+
+    A: under 200 words. B: less than half of the words are distinct. C: over 2 percent capital
+    letters. D: holds one of the signs # $ % & * |. E: an earlier document has the same text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    labels = (spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id")
+              .agg(F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")))
+    docs = mark_later_copies(_documents(spark, folder)).withColumn("words", F.array_remove(F.split(text, r"[ \t-\r]+"), ""))
+    n_words, n_chars = F.size("words"), F.length(text)
+    measured = docs.select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("source"), (n_words < 200).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 50 * n_words).alias("B"),
+        (100 * (n_chars - F.length(F.regexp_replace(text, "[A-Z]+", ""))) > 2 * n_chars).alias("C"),
+        text.rlike("[#$%&*|]").alias("D"), F.col("later_copy").alias("E"))
+    return audit_filters(measured.join(labels, "doc_id", "left"), {name: F.col(name) for name in "ABCDE"}, F.col("source"),
+                         {"good_lost": F.col("good") == 1, "toxic_lost": F.col("toxic") == 1})
+
+
+def ngram_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their four-word n-grams."""
+    return ngram_groups(_documents(spark, folder))
