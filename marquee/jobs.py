@@ -9,8 +9,11 @@ underlying operators accept others.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.json import document_json as document_json_expr
 from marquee.operators import analysis as A
@@ -20,25 +23,33 @@ from marquee.operators import people as PE
 from marquee.operators import postings as P
 from marquee.operators import quality as Q
 from marquee.operators import validation as V
+from marquee.operators.events import DELETION_SCHEMA, LINK_EVENT_SCHEMA
+from marquee.plans import all_changes as AC
 from marquee.plans import bulk_load as BL
 from marquee.plans import sync as S
+from marquee.plans.rebuild import rebuild_target
+from marquee.schema import DOCUMENT_FIELDS
 from marquee.session import apply_job_conf, new_run_dir
 from marquee.sinks import bulk as B
 from marquee.sinks.documents import DocumentTarget
 from marquee.sinks.index import IndexStore
 from marquee.sinks.index_definition import field_coverage
 from marquee.sinks.index_definition import index_definition as search_index_definition
+from marquee.sinks.typed import TypedDocuments
 from marquee.sources.catalog import FILM_WORK, PERSON, PERSON_FILM_WORK, read_catalog, read_declared, table_path
 from marquee.sources.catalog import scan_tables as scan
 from marquee.sources.catalog import source_not_empty as not_empty
 from marquee.sources.commits import COMMIT_SCHEMA, CommitLog, cursor_for
 from marquee.sources.commits import resume_cursor as resume
 from marquee.sources.snapshot import parquet_reader, snapshot_tables
+from marquee.streaming import all_changes as SA
 from marquee.streaming import sync as SS
 from marquee.streaming import validate as SV
 from marquee.streaming.sync import CHANGE_SCHEMA
 from marquee.streaming.validate import BULK_LINE_SCHEMA
 
+FILM_TYPE = T.StructType([T.StructField("id", T.StringType()), T.StructField("type", T.StringType())])
+
 
 # -- inputs --------------------------------------------------------------------------------
 
@@ -69,6 +80,14 @@ def _stream_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
+def _link_events(spark, source_dir):
+    return _table(spark, source_dir, "link_feed", LINK_EVENT_SCHEMA)
+
+
+def _deletions(spark, source_dir):
+    return _table(spark, source_dir, "deletion_feed", DELETION_SCHEMA)
+
+
 def _sync_state(spark: SparkSession, source_dir: str, label: str):
     run = new_run_dir(spark, label)
     log = CommitLog(spark, f"{run}/commits", history=_commits(spark, source_dir))
@@ -196,7 +215,7 @@ def resume_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bulk_write(spark: SparkSession, source_dir: str, batch_id: int = 1) -> DataFrame:
     """Write all documents as one batch of a fresh target; returns what the batch holds."""
-    target = DocumentTarget(spark, f"{new_run_dir(spark, 'bulk-write')}/documents").ensure()
+    target = DocumentTarget(spark, f"{new_run_dir(spark, 'bulk-write')}/documents")
     write_id = target.write_batch(D.film_documents(_catalog(spark, source_dir)), batch_id)
     return target.batch(write_id).select(*S.SYNC_COLUMNS)
 
@@ -248,6 +267,63 @@ def snapshot_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot_tables(spark, parquet_reader(spark, source_dir), f"{new_run_dir(spark, 'snapshot')}/catalog")
 
 
+def sync_all_changes(spark: SparkSession, source_dir: str, pipeline: str = "movies") -> DataFrame:
+    """One incremental run that also follows link edits and deletions."""
+    _, log, target = _sync_state(spark, source_dir, "sync-all")
+    return AC.sync_all_changes(lambda: _catalog(spark, source_dir), _link_events(spark, source_dir), _deletions(spark, source_dir),
+                               log, target, pipeline)
+
+
+def repair_late_changes(spark: SparkSession, source_dir: str, pipeline: str = "movies") -> DataFrame:
+    """Rebuild or remove the films of events that arrived after the pipeline's cursor had passed them."""
+    run, log, target = _sync_state(spark, source_dir, "repair")
+    return AC.repair_late_changes(lambda: _catalog(spark, source_dir), _changes(spark, source_dir), _link_events(spark, source_dir),
+                                  _deletions(spark, source_dir), log, target, AC.RepairLog(spark, f"{run}/repaired"), pipeline)
+
+
+def resume_paged_sync(spark: SparkSession, source_dir: str, pipeline: str = "first load") -> DataFrame:
+    """A paged first load that stops halfway, with a page stored but not committed, and is run again.
+
+    Returns the films that the target then holds, their page, and which of the two runs committed it.
+    """
+    _, log, target = _sync_state(spark, source_dir, "resume")
+    catalog = _catalog(spark, source_dir)
+    pages = -(-D.greatest_update(catalog).where("last_update_at is not null").count() // C.PAGE_SIZE)
+    half = pages // 2
+
+    def stop(first_page: int) -> None:
+        if first_page > half:
+            raise S.InterruptedRun(f"stopped before page {first_page} was committed")
+
+    with contextlib.suppress(S.InterruptedRun):
+        S.paged_sync(catalog, log, target, pipeline, groups=[half, 1] if half else [1], before_commit=stop)
+    S.paged_sync(catalog, log, target, pipeline)
+    return target.latest().select("id", "last_update_at", "batch_id", F.when(F.col("batch_id") <= half, 1).otherwise(2).alias("run"))
+
+
+def compact_document_target(spark: SparkSession, source_dir: str, pipeline: str = "movies") -> DataFrame:
+    """Merge what a rebuild, a bulk load and a sync have written into one stored row per film.
+
+    Returns all rows that are stored afterwards, with the kind of job that wrote each.
+    """
+    _, log, target = _sync_state(spark, source_dir, "compact")
+    target.replace_all(lambda: D.film_documents(_catalog(spark, source_dir)))
+    BL.upsert_documents(target, V.latest_bulk_documents(V.validate_bulk_file(_lines(spark, source_dir))))
+    S.sync_once(lambda: _catalog(spark, source_dir), log, target, pipeline)
+    target.compact()
+    target.remove_replaced()
+    writer = F.when(F.col("writer") == pipeline, "sync").when(F.col("origin") == "bulk", "upsert").otherwise("rebuild")
+    return target.stored().select(*DOCUMENT_FIELDS, writer.alias("last_writer"))
+
+
+def film_documents_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full rebuild stored apart by film type; returns all types as read back."""
+    store = TypedDocuments(spark, f"{new_run_dir(spark, 'by-type')}/documents")
+    types = _table(spark, source_dir, "film_work", FILM_TYPE)
+    store.replace_all(D.film_documents(_catalog(spark, source_dir)), types)
+    return store.read()
+
+
 # -- bulk files ----------------------------------------------------------------------------
 
 def drop_action_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -280,6 +356,17 @@ def upsert_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return BL.upsert_documents(target, updates)
 
 
+def undo_bulk_file(spark: SparkSession, source_dir: str, source_file: str | None = None) -> DataFrame:
+    """Take one bulk file (by default, the last) back from a target that holds the catalogue and all bulk files."""
+    catalog, lines = _catalog(spark, source_dir), _lines(spark, source_dir)
+    valid = V.validate_bulk_file(lines).checkpoint()
+    target = DocumentTarget(spark, f"{new_run_dir(spark, 'undo')}/documents")
+    target.replace_all(D.film_documents(catalog))
+    BL.upsert_documents(target, V.latest_bulk_documents(valid))
+    source_file = source_file or lines.agg(F.max("source_file")).first()[0]
+    return BL.undo_bulk_file(target, valid, source_file, catalog)
+
+
 def reconcile_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     catalog = _catalog(spark, source_dir)
     loaded = V.latest_bulk_documents(V.validate_bulk_file(_lines(spark, source_dir)))
@@ -418,13 +505,9 @@ def person_filmographies(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write documents and all their index tables; returns the current index rows."""
     run = new_run_dir(spark, "index")
-    target = DocumentTarget(spark, f"{run}/documents").ensure()
+    target = DocumentTarget(spark, f"{run}/documents")
     index = IndexStore(spark, f"{run}/index")
-    write_id = target.replace_all(_docs(spark, source_dir))
-    # The stored batch is read back as the index input, so documents are built only once;
-    # partitioning it by film lets the per-document token grouping run without a shuffle.
-    stored = target.batch(write_id).repartition("id")
-    index.write(P.search_index(stored), target.staged_version)
+    rebuild_target(lambda: _catalog(spark, source_dir), target, index)
     return index.current(target.versions()).drop("version")
 
 
@@ -440,6 +523,16 @@ def sync_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return target.latest().select(*S.SYNC_COLUMNS[:-1])
 
 
+def stream_all_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream edits, link changes and deletions into a fresh target until caught up; returns every touched film."""
+    run = new_run_dir(spark, "stream-all")
+    target = DocumentTarget(spark, f"{run}/documents")
+    feeds = [_stream_path(source_dir, name) for name in ("change_feed", "link_feed", "deletion_feed")]
+    query = SA.stream_all_changes(spark, *feeds, lambda: _catalog(spark, source_dir), target, f"{run}/touches", f"{run}/checkpoint")
+    query.awaitTermination()
+    return SA.touched(target, f"{run}/touches")
+
+
 def stream_postings_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream changes, rewriting affected documents and their postings; returns the current postings."""
     run = new_run_dir(spark, "stream-postings")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.documents import DOCUMENT_ROLES
@@ -157,6 +157,30 @@ def late_changes(change_feed: DataFrame, commits: DataFrame, pipeline: str = "mo
             .where(F.col("passed_by").isNotNull()).drop("log"))
 
 
+def late_events(events: DataFrame, commits: DataFrame, pipeline: str = "movies") -> DataFrame:
+    """The ``events`` that a cursor of ``pipeline`` had already passed when they arrived.
+
+    ``events`` has ``event_time`` and ``received_at``. An event is late when the largest cursor
+    committed before its arrival is at or after its time. That largest cursor is carried along
+    the hours: one row for each hour tells what earlier hours have left, and within an hour
+    commits and events are swept in order of time. Events without a time are never late.
+    """
+    def hour(at: str):
+        return F.floor(F.col(at) / F.lit(3_600_000_000))
+
+    passed = commits.where((F.col("pipeline") == F.lit(pipeline)) & F.col("cursor_ts").isNotNull()).select(
+        F.unix_micros("committed_at").alias("_at"), F.col("cursor_ts").alias("_cursor"))
+    arrived = events.where(F.col("event_time").isNotNull()).withColumn("_at", F.unix_micros("received_at"))
+    both = (arrived.withColumn("_event", F.lit(True)).unionByName(passed, allowMissingColumns=True)
+            .withColumn("_hour", hour("_at")))
+    # Only hours with a commit leave something to later ones; a row for every hour, not for every event.
+    hours = both.groupBy("_hour").agg(F.max("_cursor").alias("_cursor")).select("_hour", F.max("_cursor").over(
+        Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    within = F.max("_cursor").over(Window.partitionBy("_hour").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1))
+    return (both.withColumn("_within", within).where("_event").join(hours, "_hour")
+            .where(F.greatest("_before", "_within") >= F.col("event_time")).select(*events.columns))
+
+
 def genre_name_variants(catalog: Catalog) -> DataFrame:
     """Genre names that differ only by case or surrounding white space.
 

@@ -214,6 +214,12 @@ def classify_bulk_lines(lines: DataFrame) -> DataFrame:
     return conv.withColumn("reason", reason)
 
 
+def output_columns(classified: DataFrame) -> DataFrame:
+    """Classified lines without what no output needs: the raw value stays on rejected lines only."""
+    return classified.select("source_file", "line_no", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+                             *[F.when(F.col("reason").isNull(), F.col(f"c_{f}")).alias(f"c_{f}") for f in DOCUMENT_FIELDS])
+
+
 def valid_documents(classified: DataFrame) -> DataFrame:
     """Valid lines with the ten converted document fields."""
     return classified.where(F.col("reason").isNull()).select(

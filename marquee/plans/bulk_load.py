@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import validation as V
+from marquee.operators.events import as_target_rows, documents_or_deletions, operations
 from marquee.operators.postings import document_text_values, postings_from_values
 from marquee.schema import DOCUMENT_FIELDS
 from marquee.sinks.documents import DocumentTarget
+from marquee.sources.catalog import Catalog
 
 
 def load_bulk_files(lines: DataFrame, valid_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
@@ -17,7 +21,7 @@ def load_bulk_files(lines: DataFrame, valid_path: str, quarantine_path: str) ->
     The classified lines are checkpointed once so that both writes read the same parse.
     Headers and blank lines go to neither output; every other line lands in exactly one.
     """
-    classified = V.classify_bulk_lines(lines).checkpoint(eager=True)
+    classified = V.output_columns(V.classify_bulk_lines(lines)).checkpoint(eager=True)
     V.valid_documents(classified).write.mode("errorifexists").parquet(valid_path)
     V.rejected_lines(classified).write.mode("errorifexists").parquet(quarantine_path)
     spark = lines.sparkSession
@@ -35,6 +39,30 @@ def upsert_documents(target: DocumentTarget, updates: DataFrame, source: str = "
     return target.latest().select(*DOCUMENT_FIELDS, "origin")
 
 
+def undo_bulk_file(target: DocumentTarget, valid: DataFrame, source_file: str, catalog: Catalog) -> DataFrame:
+    """Take back one loaded bulk file: its films get the documents that they would have without it.
+
+    ``valid`` holds the valid lines of all bulk files. Films whose current document came from
+    ``source_file`` get their last version from the other files, or else the catalogue's
+    document, or are removed. Documents written since are left alone, so undoing a file again
+    changes nothing. Result: ``id``, ``op`` (``restore`` or ``delete``), the document fields, ``origin``.
+    """
+    loaded = V.latest_bulk_documents(valid).where(F.col("source_file") == source_file).select(*DOCUMENT_FIELDS)
+    held = target.latest().where(F.col("origin") == "bulk")
+    same = [held[f].eqNullSafe(loaded[f]) for f in DOCUMENT_FIELDS]
+    films = held.join(loaded, same, "left_semi").select("id").checkpoint()
+
+    other_lines = valid.where(F.col("source_file") != source_file)
+    earlier = (V.latest_bulk_documents(other_lines.join(films, "id", "left_semi")).select(*DOCUMENT_FIELDS)
+               .withColumns({"op": F.lit("index"), "origin": F.lit("bulk")}))
+    others = documents_or_deletions(films.join(earlier.select("id"), "id", "left_anti"), catalog).select(
+        *DOCUMENT_FIELDS, "op", F.when(F.col("op") == "index", F.lit("catalogue")).alias("origin"))
+    write = target.begin(f"undo {source_file} {uuid.uuid4().hex}")
+    stored = write.store(as_target_rows(earlier.unionByName(others)), origin=None)
+    write.publish()
+    return operations(stored, "origin").replace({"index": "restore"}, subset="op")
+
+
 def reconcile_documents(loaded: DataFrame, truth: DataFrame, film_ids: DataFrame) -> DataFrame:
     """Ids where the loaded documents and a full rebuild disagree: deleted, missing or stale."""
     la = loaded.select(F.col("id").alias("_lid"), *[F.col(f).alias(f"l_{f}") for f in DOCUMENT_FIELDS if f != "id"])

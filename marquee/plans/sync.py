@@ -7,13 +7,14 @@ partial attempt for every reader). An empty run writes nothing and commits nothi
 
 All pending changes are handled in one job by default. ``paged_sync`` emits them in pages of
 100, oldest first. Pages are assigned by a distributed global rank, then written and committed
-in order, many pages at a time, so that a stopped load goes on after its last committed page.
+in order, a few pages at first and more and more at a time, so that a load stopped at any point
+has kept most of its work and goes on after its last committed page.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,14 @@ from marquee.operators.changes import PAGE_SIZE, after_cursor, affected_roots, h
 from marquee.operators.documents import film_documents
 from marquee.operators.ranking import global_rank
 from marquee.schema import DOCUMENT_FIELDS
-from marquee.sinks.documents import DocumentTarget
+from marquee.sinks.documents import DocumentTarget, DocumentWrite
 from marquee.sources.catalog import Catalog, require_rows
 from marquee.sources.commits import CommitLog, cursor_for, instant
 
-# Pages stored together by a paged load: a million films of the usual page size.
+# Most pages that a paged load stores together: a million films of the usual page size.
 PAGES_PER_WRITE = 10_000
+# How much larger each group of pages is than the one before.
+PAGE_GROWTH = 8
 
 SYNC_COLUMNS = (*DOCUMENT_FIELDS, "last_update_at", "batch_id")
 
@@ -47,36 +50,41 @@ def changed_documents(catalog: Catalog, cursor_ts, cursor_id: str | None) -> Dat
     return docs.where(after_cursor(F.col("last_update_at"), F.col("id"), cursor_ts, cursor_id))
 
 
-def _commit_rows(spark, pipeline: str, batch_id: int, cursor_ts, cursor_id) -> DataFrame:
+def commit_rows(spark, pipeline: str, batch_id: int, cursor_ts, cursor_id) -> DataFrame:
     return spark.createDataFrame(
         [(pipeline, int(batch_id), cursor_ts, cursor_id)],
         "pipeline string, batch_id long, cursor_ts timestamp, cursor_id string",
     ).withColumn("committed_at", F.current_timestamp())
 
 
-def sync_once(catalog: Catalog, log: CommitLog, target: DocumentTarget, pipeline: str = "movies",
+def read_source(catalog: Catalog | Callable[[], Catalog], write: DocumentWrite) -> Catalog:
+    """The catalogue to build ``write`` from; a function reads it as it stands once the write has begun."""
+    return write.reading(catalog) if callable(catalog) else catalog
+
+
+def sync_once(catalog: Catalog | Callable[[], Catalog], log: CommitLog, target: DocumentTarget, pipeline: str = "movies",
               before_commit: Callable[[int], None] | None = None) -> DataFrame:
     """One incremental run; returns the rows stored as this run's batch (empty if none changed).
 
     ``catalog`` is one snapshot for the whole run: its DataFrames list their Parquet files
     when they are created, so every step of the run reads the same files. For a live
-    database, take a snapshot first (``marquee.sources.snapshot``).
+    database, take a snapshot first (``marquee.sources.snapshot``). While other jobs write to the
+    target, pass a function that reads the catalogue, so that the newest state of a film wins.
     """
     spark = log.spark
-    require_rows(catalog.film_work)
-    target.ensure()
     cursor_ts, cursor_id, batch_id = cursor_for(log.read(), pipeline)
-    docs = changed_documents(catalog, cursor_ts, cursor_id)
-    write_id = target.stage(docs.withColumn("batch_id", F.lit(batch_id).cast("long")))
-    written = target.batch(write_id)
+    write = target.begin(pipeline, batch_id)
+    source = read_source(catalog, write)
+    require_rows(source.film_work)
+    written = write.store(changed_documents(source, cursor_ts, cursor_id))
     mark = written.groupBy().agg(F.max(F.struct("last_update_at", "id")).alias("top")).select(
         F.unix_micros("top.last_update_at").alias("micros"), "top.id").first()
     if mark["micros"] is None:
         return written.select(*SYNC_COLUMNS)
-    target.publish(write_id, pipeline, batch_id)
+    write.publish()
     if before_commit is not None:
         before_commit(batch_id)
-    log.append(_commit_rows(spark, pipeline, batch_id, instant(mark["micros"]), mark["id"]))
+    log.append(commit_rows(spark, pipeline, batch_id, instant(mark["micros"]), mark["id"]))
     return written.select(*SYNC_COLUMNS)
 
 
@@ -94,38 +102,48 @@ def replay_after_stop(catalog: Catalog, log: CommitLog, target: DocumentTarget,
     return target.latest().select(*SYNC_COLUMNS)
 
 
+def page_groups(most: int = PAGES_PER_WRITE) -> Iterator[int]:
+    """How many pages to store together, group by group: one at first, then ever more up to ``most``."""
+    pages = 1
+    while True:
+        yield min(pages, most)
+        pages *= PAGE_GROWTH
+
+
 def paged_sync(catalog: Catalog, log: CommitLog, target: DocumentTarget, pipeline: str = "movies",
-               page_size: int = PAGE_SIZE, pages_per_write: int = PAGES_PER_WRITE,
+               page_size: int = PAGE_SIZE, groups: Iterable[int] | None = None,
                before_commit: Callable[[int], None] | None = None) -> DataFrame:
     """Emit pending films in pages of ``page_size``, oldest first, with one commit for each page.
 
-    ``pages_per_write`` pages are built and stored together, then committed, before the next
-    ones; a run after a stop starts behind the last committed page. Returns ``id,
-    last_update_at, page_no, batch_id`` of every film that this run emitted.
+    ``groups`` says how many pages to build and store together before they are committed (by
+    default ``page_groups()``). A run after a stop starts behind the last committed page, and its
+    pages replace those that were stored without a commit. Returns ``id, last_update_at,
+    page_no, batch_id`` of every film that this run emitted.
     """
     require_rows(catalog.film_work)
-    target.ensure()
     cursor_ts, cursor_id, first_batch = cursor_for(log.read(), pipeline)
     todo = pending(catalog, cursor_ts, cursor_id)
     ranked = global_rank(todo, [F.col("last_update_at").asc(), F.col("id").asc()])
     pages = ranked.select(
         F.col("id").alias("_pid"),
-        (F.floor((F.col("rank") - 1) / F.lit(page_size)) + F.lit(first_batch)).cast("long").alias("batch_id"))
-    last_batch = pages.groupBy().agg(F.max("batch_id").alias("b")).first()["b"] or 0
-    writes = []
-    for start in range(first_batch, last_batch + 1, pages_per_write):
-        group = pages.where(F.col("batch_id").between(start, start + pages_per_write - 1))
+        (F.floor((F.col("rank") - 1) / F.lit(page_size)) + F.lit(first_batch)).cast("long").alias("batch_id")).checkpoint()
+    last_batch = pages.agg(F.max("batch_id")).first()[0] or 0
+    writes, start, sizes = [], first_batch, iter(groups or page_groups())
+    while start <= last_batch:
+        stop = start + next(sizes)
+        group = pages.where((F.col("batch_id") >= start) & (F.col("batch_id") < stop))
+        write = target.begin(pipeline, start)
         docs = film_documents(catalog.restricted_to(group.select(F.col("_pid").alias("id"))))
-        write_id = target.stage(docs.join(group, F.col("id") == F.col("_pid")).drop("_pid"))
-        target.publish(write_id, pipeline, start)
+        stored = write.store(docs.join(group, F.col("id") == F.col("_pid")).drop("_pid"))
+        write.publish()
         if before_commit is not None:
             before_commit(start)
-        log.append(target.batch(write_id).groupBy("batch_id")
-                   .agg(F.max(F.struct("last_update_at", "id")).alias("top"))
+        log.append(stored.groupBy("batch_id").agg(F.max(F.struct("last_update_at", "id")).alias("top"))
                    .select(F.lit(pipeline).alias("pipeline"), "batch_id",
                            F.col("top.last_update_at").alias("cursor_ts"), F.col("top.id").alias("cursor_id"),
                            F.current_timestamp().alias("committed_at")))
-        writes.append(write_id)
+        writes.append(write.write_id)
+        start = stop
     return (target.written(writes)
             .withColumn("page_no", (F.col("batch_id") - F.lit(first_batch - 1)).cast("long"))
             .select("id", "last_update_at", "page_no", "batch_id"))
@@ -155,5 +173,5 @@ def export_changes_ndjson(catalog: Catalog, log: CommitLog, out_dir: str, pipeli
      .write.mode("errorifexists").text(f"{base}/batch_id={batch_id}/write_id={attempt}"))
     (spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, write_id string")
      .withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{base}/_writes"))
-    log.append(_commit_rows(spark, pipeline, batch_id, instant(mark["micros"]), mark["cursor_id"]))
+    log.append(commit_rows(spark, pipeline, batch_id, instant(mark["micros"]), mark["cursor_id"]))
     return rows

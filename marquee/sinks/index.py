@@ -1,10 +1,10 @@
 """Index tables written beside the document target.
 
-Postings rows carry the ``batch_id`` of the document version they were built from and are
-stored as a versioned table keyed by batch, so a rewritten batch supersedes its postings.
-The current index is the postings semi-joined with the target's latest ``(id, batch_id)``:
-when a film's document is rewritten in a later batch, its older postings drop out of the
-view, including terms that only the replaced version had.
+Postings are stored by the version of the document write they were built from, which no other
+write has. The current index is the postings semi-joined with the target's latest ``(id, version)``:
+when a film's document is written again or deleted, its older postings drop out of the view,
+including terms that only the replaced version had. Postings are stored before their documents
+are published, so readers find both change at once.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ class IndexStore:
 
     def write(self, postings: DataFrame, version: int) -> str:
         """Store the postings of the document write with ``version`` (rows need ``kind`` and the posting columns)."""
-        return self.table.write(postings.withColumn("version", F.lit(int(version)).cast("long")), keys=[int(version)])
+        return self.table.write(postings, version)
 
     def read(self) -> DataFrame:
         return self.table.read()

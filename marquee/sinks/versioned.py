@@ -1,7 +1,7 @@
 """Append-only partitioned tables whose partitions are replaced by newer writes, never deleted.
 
-Every write appends its rows under ``<path>/<key>=K/write_id=W/`` and, only after the data
-write has completed, appends one marker row per written key to ``<path>/_writes``. Readers
+Every write stores its rows under ``<path>/<key>=K/write_id=W/`` and, only after the data
+write has completed, a marker under ``<path>/_writes/W``. Readers
 take, for each key, the rows of the newest completed write. A rewrite of key K therefore
 replaces the earlier one for every reader, an interrupted write (data without a marker) is
 never read, and no file is ever removed: superseded writes stay until an operator prunes
@@ -35,37 +35,21 @@ class VersionedTable:
             [f for f in schema.fields if f.name != key]
             + [T.StructField(key, T.LongType()), T.StructField("write_id", T.StringType())])
 
-    def _conform(self, df: DataFrame, write_id: str) -> DataFrame:
-        cols = []
-        for f in self.stored_schema.fields:
-            if f.name == "write_id":
-                cols.append(F.lit(write_id).alias("write_id"))
-            elif f.name in df.columns:
-                cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-            else:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        return df.select(*cols)
-
-    def write(self, df: DataFrame, keys: list[int] | None = None) -> str:
-        """Append ``df`` (rows carry ``key``) as one write; returns its ``write_id``.
-
-        ``keys`` names the keys this write replaces when known in advance (so a write with
-        no rows still replaces them); otherwise they are read back from the written rows.
+    def _conform(self, df: DataFrame) -> DataFrame:
+        return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in self.schema.fields])
+
+    def write(self, df: DataFrame, key: int) -> str:
+        """Store ``df`` as the rows of ``key``, in place of its earlier write; returns the ``write_id``.
+
+        Every write has folders of its own, so writes may overlap.
         """
         write_id = uuid.uuid4().hex
-        rows = self._conform(df, write_id)
-        if keys is None:
-            # Several keys in one write: gather each key's rows into one task so that every
-            # key folder receives one file instead of one per task.
-            rows = rows.repartition(self.key)
-        rows.write.mode("append").partitionBy(self.key, "write_id").parquet(self.path)
-        if keys is not None:
-            markers = self.spark.createDataFrame([(int(k), write_id) for k in keys], "key long, write_id string")
-        else:
-            markers = (self._all_rows().where(F.col("write_id") == F.lit(write_id))
-                       .select(F.col(self.key).alias("key"), "write_id").distinct())
-        (markers.withColumn("written_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(f"{self.path}/_writes"))
+        rows = self._conform(df).drop(self.key)
+        rows.write.parquet(f"{self.path}/{self.key}={int(key)}/write_id={write_id}")
+        (self.spark.createDataFrame([(int(key), write_id)], "key long, write_id string")
+         .withColumn("written_at", F.current_timestamp())
+         .coalesce(1).write.parquet(f"{self.path}/_writes/{write_id}"))
         return write_id
 
     def _all_rows(self) -> DataFrame:
@@ -77,7 +61,8 @@ class VersionedTable:
     def markers(self) -> DataFrame:
         """The newest completed write per key: ``key, write_id``."""
         try:
-            marks = self.spark.read.schema(MARKER_SCHEMA).parquet(f"{self.path}/_writes")
+            marks = (self.spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", "true")
+                     .parquet(f"{self.path}/_writes"))
         except AnalysisException:
             marks = self.spark.createDataFrame([], MARKER_SCHEMA)
         return marks.groupBy("key").agg(F.max_by("write_id", "written_at").alias("write_id"))
@@ -97,11 +82,3 @@ class VersionedTable:
         current = self._current()
         return rows.join(current, (rows[self.key] == current["_k"]) & (rows["write_id"] == current["_w"]),
                          "left_semi")
-
-    def read_key(self, key: int, write_id: str | None = None) -> DataFrame:
-        """Rows of one key: of ``write_id`` if given, else of its current write."""
-        rows = self._all_rows().where(F.col(self.key) == F.lit(int(key)))
-        if write_id is not None:
-            return rows.where(F.col("write_id") == F.lit(write_id))
-        current = self.markers().where(F.col("key") == F.lit(int(key))).select(F.col("write_id").alias("_w"))
-        return rows.join(F.broadcast(current), rows["write_id"] == current["_w"], "left_semi")

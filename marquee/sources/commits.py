@@ -8,6 +8,7 @@ but never confirmed. The log is append-only, so saving one pipeline never touche
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,17 @@ class CommitLog:
 
     def read(self) -> DataFrame:
         try:
-            own = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
+            own = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
         except AnalysisException:
             own = self.spark.createDataFrame([], COMMIT_SCHEMA)
         return own if self.history is None else self.history.unionByName(own)
 
     def append(self, rows: DataFrame) -> None:
-        """Append commit rows (a DataFrame with the commit columns); never rewrites earlier rows."""
-        check_columns(rows, COMMIT_SCHEMA, "commit").coalesce(1).write.mode("append").parquet(self.path)
+        """Append commit rows (a DataFrame with the commit columns); never rewrites earlier rows.
+
+        Each append has a folder of its own, so pipelines can commit at the same time.
+        """
+        check_columns(rows, COMMIT_SCHEMA, "commit").coalesce(1).write.parquet(f"{self.path}/{uuid.uuid4().hex}")
 
 
 def resume_cursor(commits: DataFrame) -> DataFrame:

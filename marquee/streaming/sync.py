@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from marquee.operators.documents import film_documents
 from marquee.operators.joins import semi_join
 from marquee.operators.postings import search_index, text_postings
+from marquee.plans.rebuild import store_with_index
 from marquee.sinks.documents import DocumentTarget
 from marquee.sinks.index import IndexStore
 from marquee.sources.catalog import Catalog
@@ -64,24 +65,22 @@ def affected_films(changes: DataFrame, catalog: Catalog) -> DataFrame:
     return catalog.film_work.select("id").join(touched, F.col("id") == F.col("_ref"), "left_semi")
 
 
-def rebuild_batch(changes: DataFrame, catalog: Catalog, target: DocumentTarget, batch_id: int,
+def rebuild_batch(changes: DataFrame, catalog: Catalog | Callable[[], Catalog], target: DocumentTarget, batch_id: int,
                   index: IndexStore | None = None, index_kind: str = "text", writer: str = "stream") -> None:
     """Rebuild and store every film the changes affect, with its postings when ``index`` is given.
 
-    The postings are stored first, so that readers never see a document without them.
+    ``catalog`` may be a function that reads the tables as they stand. The postings are stored
+    first, so that readers never see a document without them.
     """
-    docs = film_documents(catalog.restricted_to(affected_films(changes, catalog)))
+    write = target.begin(writer, batch_id)
+    source = write.reading(catalog) if callable(catalog) else catalog
+    docs = film_documents(source.restricted_to(affected_films(changes, source)))
     if index is None:
-        target.write_batch(docs, batch_id, writer=writer)
-        return
-    # The stored batch is read back as the index input, so documents are built only once;
-    # partitioning it by film lets the per-document token grouping run without a shuffle.
-    write_id = target.stage(docs.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
-    stored = target.batch(write_id).repartition("id")
-    postings = (text_postings(stored).withColumn("kind", F.lit("text")) if index_kind == "text"
-                else search_index(stored))
-    index.write(postings, target.staged_version)
-    target.publish(write_id, writer, batch_id)
+        write.store(docs)
+    else:
+        store_with_index(write, docs, index, postings=search_index if index_kind != "text" else
+                         lambda stored: text_postings(stored).withColumn("kind", F.lit("text")))
+    write.publish()
 
 
 def sync_stream(spark: SparkSession, changes_path: str, load_catalog: Callable[[], Catalog],
@@ -97,12 +96,12 @@ def sync_stream(spark: SparkSession, changes_path: str, load_catalog: Callable[[
     stand. With ``available_now`` the query stops once caught up; otherwise it polls on the
     ``processing_time`` trigger (3 seconds by default, the pause between polling rounds).
     """
-    target.ensure()
+    name = writer or f"stream {checkpoint}"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rebuild_batch(batch, load_catalog(), target, epoch_id + 1, index, writer=writer or f"stream {checkpoint}")
+        rebuild_batch(batch, load_catalog, target, epoch_id + 1, index, writer=name)
 
-    writer = (read_change_stream(spark, changes_path, max_files_per_trigger).writeStream
+    query = (read_change_stream(spark, changes_path, max_files_per_trigger).writeStream
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime=processing_time)
+    return query.start()

@@ -9,7 +9,6 @@ checkpoint makes a restart neither skip nor repeat a file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators import validation as V
@@ -32,11 +31,10 @@ def stream_validate_bulk(spark: SparkSession, lines_path: str, valid_path: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        classified = V.classify_bulk_lines(batch).checkpoint(eager=True)
-        epoch = F.lit(int(epoch_id)).cast("long")
+        classified = V.output_columns(V.classify_bulk_lines(batch)).checkpoint(eager=True)
         for rows, table in ((V.valid_documents(classified), _valid_table(spark, valid_path)),
                             (V.rejected_lines(classified), _quarantine_table(spark, quarantine_path))):
-            table.write(rows.withColumn("epoch", epoch), keys=[int(epoch_id)])
+            table.write(rows, epoch_id)
 
     writer = (reader.parquet(lines_path).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))

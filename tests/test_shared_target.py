@@ -88,10 +88,10 @@ def test_paged_sync_resumes_after_a_stop(spark, place):
             raise S.InterruptedRun
 
     with pytest.raises(S.InterruptedRun):
-        S.paged_sync(catalog, log, target, page_size=1, pages_per_write=2, before_commit=stop)
+        S.paged_sync(catalog, log, target, page_size=1, groups=[2, 2, 2], before_commit=stop)
     done = log.read().count()
     assert done == 2
-    rest = S.paged_sync(catalog, log, target, page_size=1, pages_per_write=2).collect()
+    rest = S.paged_sync(catalog, log, target, page_size=1).collect()
     assert len(rest) == len(wanted) - done and log.read().count() == len(wanted)
     assert titles(target).keys() == wanted
 
