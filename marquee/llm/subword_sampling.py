@@ -8,13 +8,15 @@ set follows one path to the end, which inherits the score; at each step the path
 there become sets of their own, with scores drawn below it.
 
 Pieces never cross the start of a new word, so the lattice is built once for each distinct word
-of a batch. Random numbers depend only on the row's key, the sample and the place in the text, so
+of a batch. Long words, as in scripts without spaces, are cut wherever no piece reaches across. Random numbers depend only on the row's key, the sample and the place in the text, so
 a row gets the same samples in every run and on every cluster.
 """
 
 from __future__ import annotations
 
+import copy
 import heapq
+import math
 import re
 from collections.abc import Iterator
 
@@ -27,7 +29,10 @@ from pyspark.sql import functions as F
 from marquee.llm.worker import once_per_worker
 
 SAMPLES = 2
-BATCH_CHARS = 1 << 19  # characters of texts whose words share one lattice
+BATCH_CHARS = 1 << 19   # characters of texts that are sampled together
+MAX_CHARS = 1_000_000    # characters of words whose lattices a worker keeps from batch to batch
+
+LONG_WORD = 24          # characters from which a word is cut where no piece reaches across
 
 WORD = re.compile(r" *[^ ]+| +")
 _SPACE = "▁"
@@ -57,6 +62,9 @@ class Vocabulary:
         hashes = np.array([self._hash(p) for p in pieces], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids, np.int64)[order]
+        # Most parts of texts are no pieces; a look at one of a million marks tells for nearly all of them.
+        self.marks = np.zeros(1 << 20, bool)
+        self.marks[hashes * _MIX >> np.uint64(44)] = True
         # Ids follow the order of merges, from frequent to rare.
         self.weights = -np.log(1.0 + np.argsort(np.argsort(self.ids)))
         self.byte_weight = -np.log(1.0 + len(ids))
@@ -68,171 +76,308 @@ class Vocabulary:
                 total = total * _ODD + np.uint64(ord(c) + 1)
         return total
 
+    def parts(self, word: str) -> list[str]:
+        """``word`` cut wherever no piece reaches across, which leaves its paths as they are."""
+        chars = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+        hashes, reach = np.zeros(len(chars), np.uint64), np.arange(1, len(chars) + 1)
+        for size in range(min(self.longest, len(chars))):
+            at = np.arange(len(chars) - size)
+            hashes[at] = hashes[at] * _ODD + chars[at + size] + np.uint64(1)
+            known = at[self.find(hashes[at]) >= 0]
+            reach[known] = known + size + 1
+        furthest = np.maximum.accumulate(reach)
+        cuts = [0, *(np.flatnonzero(furthest == np.arange(1, len(chars) + 1)) + 1).tolist()]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Position of each hash in ``ids``, or -1."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, -1)
+        out = np.full(len(hashes), -1)
+        likely = np.flatnonzero(self.marks[hashes * _MIX >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
+        known = self.hashes[at] == hashes[likely]
+        out[likely[known]] = at[known]
+        return out
 
 
 class Lattice:
     """The lattices of many words at once, over their characters in one row.
 
-    ``chance[p, n]`` is the probability that a path at character ``p`` goes on with one of the
-    shortest n + 1 lengths of piece; ``piece[p, n]`` is the piece of length n + 1, -1 for bytes.
+    Its edges are the pieces that match. ``size`` is an edge's length less 1, ``piece`` its place in
+    the vocabulary, -1 for a character spelt in bytes, and ``log_chance`` the probability that a
+    path at the edge's character takes it. Characters are numbered (``rank``) in the order of
+    their edges, and ``upto`` adds to that number the probability of the edges so far, so
+    that a random number picks the first edge that reaches it. ``first`` is each character's first edge.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: list[str]):
         self.vocabulary = vocabulary
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        self.ends = np.cumsum(sizes)
-        self.starts = self.ends - sizes
-        self.chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
-        n, longest = len(self.chars), min(vocabulary.longest, int(sizes.max()))
-        left = np.repeat(self.ends, sizes) - np.arange(n)
-        weight = np.full((n, longest), -np.inf)
-        self.piece = np.full((n, longest), -1, np.int32)
-        hashes = np.zeros(n, np.uint64)
-        for size in range(longest):
-            at = np.flatnonzero(left > size)
-            hashes[at] = hashes[at] * _ODD + (self.chars[at + size] + 1).astype(np.uint64)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        self.ends = np.cumsum(lengths)
+        self.starts = self.ends - lengths
+        self.chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
+        n = len(self.chars)
+        left = np.repeat(self.ends, lengths) - np.arange(n)
+        hashes, at = np.zeros(n, np.uint64), np.arange(n)
+        froms, sizes, pieces = [], [], []
+        for size in range(min(vocabulary.longest, int(lengths.max()))):
+            at = at[left[at] > size]
+            hashes[at] = hashes[at] * _ODD + self.chars[at + size] + np.uint64(1)
             found = vocabulary.find(hashes[at])
-            known = found >= 0
-            self.piece[at[known], size] = found[known]
-            weight[at[known], size] = vocabulary.weights[found[known]]
-        # A character without a piece of its own is spelt in bytes.
-        alone = self.piece[:, 0] < 0
-        width = 1 + (self.chars > 0x7F) + (self.chars > 0x7FF) + (self.chars > 0xFFFF)
-        weight[alone, 0] = vocabulary.byte_weight * width[alone]
-        # Weight of all paths from each character to the end of its word, from the ends backwards.
+            # A character without a piece of its own is spelt in bytes.
+            known = found >= 0 if size else np.ones(n, bool)
+            froms.append(at[known])
+            sizes.append(np.full(len(froms[-1]), size))
+            pieces.append(found[known])
+        origin, size, piece = np.concatenate(froms), np.concatenate(sizes), np.concatenate(pieces)
+        # From the ends of the words backwards, edges of one character side by side.
+        order = np.argsort(left[origin] * n + origin, kind="stable")
+        origin, size, piece = origin[order], size[order], piece[order]
+        width = 1 + (self.chars[origin] > 0x7F) + (self.chars[origin] > 0x7FF) + (self.chars[origin] > 0xFFFF)
+        weight = np.where(piece < 0, vocabulary.byte_weight * width, vocabulary.weights[piece])
+        firsts = np.flatnonzero(np.diff(origin, prepend=-1))
+        counts = np.diff(np.append(firsts, len(origin)))
+        # Weight of all paths from each character to the end of its word.
         total = np.zeros(n + 1)
-        order = np.argsort(left, kind="stable")
-        bounds = np.searchsorted(left[order], np.arange(1, int(sizes.max()) + 2))
-        for k in range(len(bounds) - 1):
-            at = order[bounds[k]:bounds[k + 1]]
-            reach = min(k + 1, longest)
-            ways = weight[at, :reach]
-            for size in range(min(reach, k)):
-                ways[:, size] += total[at + size + 1]
-            best = ways.max(1)
-            total[at] = best + np.log(np.exp(ways - best[:, None]).sum(1))
-            weight[at, :reach] = ways - total[at][:, None]
-        self.log_chance = weight
-        self.chance = np.cumsum(np.exp(weight), 1)
+        distance = left[origin[firsts]]
+        bounds = np.flatnonzero(np.diff(distance, prepend=0, append=0))
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            e = slice(int(firsts[a]), int(firsts[b]) if b < len(firsts) else len(origin))
+            weight[e] += np.where(size[e] + 1 < distance[a], total[origin[e] + size[e] + 1], 0)
+            here = firsts[a:b] - firsts[a]
+            best = np.maximum.reduceat(weight[e], here)
+            total[origin[firsts[a:b]]] = best + np.log(np.add.reduceat(np.exp(weight[e] - np.repeat(best, counts[a:b])), here))
+        self.log_chance = weight - total[origin]
+        self.origin, self.size, self.piece = origin.astype(np.int32), size.astype(np.int8), piece.astype(np.int32)
+        self.rank = np.empty(n, np.int64)
+        self.rank[origin[firsts]] = np.arange(n)
+        so_far = np.cumsum(np.exp(self.log_chance))
+        within = so_far - np.repeat(so_far[firsts] - np.exp(self.log_chance[firsts]), counts)
+        self.upto = np.repeat(np.arange(n), counts) + np.minimum(within, 1)
+        self.upto[firsts + counts - 1] = np.arange(1, n + 1)
+        self.first = firsts
+
+    def joined(self, other: "Lattice") -> "Lattice":
+        """This lattice with the words of ``other`` after its own."""
+        both, n = copy.copy(self), len(self.chars)
+        shifts = {"starts": n, "ends": n, "chars": 0, "log_chance": 0, "origin": n, "size": 0, "piece": 0, "rank": n, "upto": n,
+                  "first": len(self.origin)}
+        for name, shift in shifts.items():
+            mine, more = getattr(self, name), getattr(other, name)
+            setattr(both, name, np.concatenate([mine, (more + shift).astype(mine.dtype) if shift else more]))
+        return both
 
     def walk(self, at: np.ndarray, ends: np.ndarray, seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A random path for each word from ``at`` to its end: (characters, lengths less 1), in order.
+        """A random path for each word from the character ``at`` to its end: (words, edges), in order.
 
         ``places`` are the characters' places in their texts.
         """
         word = np.arange(len(at))
-        words, chars, sizes = [], [], []
+        words, edges = [], []
         while len(at):
-            u = uniform(seeds, places) * self.chance[at, -1]
-            size = (self.chance[at] < u[:, None]).sum(1)
+            rank = self.rank[at]
+            pick, edge = rank + uniform(seeds, places), self.first[rank]
+            behind = np.flatnonzero(self.upto[edge] < pick)
+            while len(behind):
+                edge[behind] += 1
+                behind = behind[self.upto[edge[behind]] < pick[behind]]
             words.append(word)
-            chars.append(at)
-            sizes.append(size)
-            at, places = at + size + 1, places + size + 1
+            edges.append(edge)
+            step = self.size[edge].astype(np.int64) + 1
+            at, places = at + step, places + step
             more = at < ends
             at, places, ends, seeds, word = at[more], places[more], ends[more], seeds[more], word[more]
         if not words:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        order = np.argsort(np.concatenate(words), kind="stable")
-        return np.concatenate(chars)[order], np.concatenate(sizes)[order]
-
-    def ids(self, chars: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Vocabulary ids of the pieces of a path."""
-        found = self.piece[chars, sizes]
-        out = self.vocabulary.ids[found]
+            return (np.zeros(0, np.int64),) * 2
+        found = np.concatenate(words)
+        order = np.argsort(found, kind="stable")
+        return found[order], np.concatenate(edges)[order]
+
+    def others(self, edge: int, barred: tuple[int, ...]) -> tuple[int, np.ndarray]:
+        """The first edge of the same character, and the chances of all of them without those ``barred``."""
+        rank = int(self.rank[self.origin[edge]])
+        first = int(self.first[rank])
+        chances = np.exp(self.log_chance[first:int(self.first[rank + 1]) if rank + 1 < len(self.first) else None])
+        chances[[e - first for e in barred]] = 0
+        return first, chances
+
+    def ids(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vocabulary ids of edges, and how many each edge has."""
+        found = self.piece[edges]
+        counts = np.ones(len(edges), np.int64)
         odd = np.flatnonzero(found < 0)
         if not len(odd):
-            return out
-        parts, done = [], 0
-        for i in odd.tolist():
-            spelt = chr(int(self.chars[chars[i]])).encode("utf-8", "replace")
-            parts += [out[done:i], self.vocabulary.bytes[list(spelt)]]
-            done = i + 1
-        return np.concatenate([*parts, out[done:]])
+            return self.vocabulary.ids[found], counts
+        # A character without a piece is spelt in bytes.
+        spelt = [chr(c).encode("utf-8", "replace") for c in self.chars[self.origin[edges[odd]]].tolist()]
+        counts[odd] = [len(b) for b in spelt]
+        out = np.repeat(self.vocabulary.ids[found], counts)
+        firsts = (np.cumsum(counts) - counts)[odd]
+        out[_ranges(firsts, firsts + counts[odd])] = self.vocabulary.bytes[np.frombuffer(b"".join(spelt), np.uint8)]
+        return out, counts
+
+
+class Lattices:
+    """The lattices of all words that a worker has seen of late."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.known: dict[str, int] = {}
+        self.all: Lattice | None = None
+
+    def places(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The places of each text's words in ``all``, which is made or extended to hold them."""
+        new = list(dict.fromkeys(w for text in texts for w in text if w not in self.known))
+        if self.all and len(self.all.chars) + sum(map(len, new)) > MAX_CHARS:
+            self.known, self.all = {}, None
+            new = list(dict.fromkeys(w for text in texts for w in text))
+        if new:
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            added = Lattice(self.vocabulary, new)
+            self.all = self.all.joined(added) if self.all else added
+        return [np.fromiter(map(self.known.__getitem__, text), np.int64, len(text)) for text in texts]
 
 
 class Path:
-    """One sampled path through a text's lattice."""
+    """One sampled path through a text's lattice: its edges in order."""
+
+    __slots__ = ("edges", "log_chances", "before", "score")
+
+    def __init__(self, edges: np.ndarray, log_chances: np.ndarray, score: float):
+        self.edges, self.log_chances, self.score = edges, log_chances, score
+        self.before = np.cumsum(log_chances) - log_chances
+
 
-    def __init__(self, lattice: Lattice, chars: np.ndarray, sizes: np.ndarray):
-        self.chars, self.sizes = chars, sizes
-        self.log_chances = lattice.log_chance[chars, sizes]
-        self.before = np.cumsum(self.log_chances) - self.log_chances
+class Search:
+    """The A-star search of one text: the sets of paths still to open, and the paths found."""
 
+    __slots__ = ("seed", "frontier", "entered", "found")
 
-def sample_paths(lattice: Lattice, words: np.ndarray, seed: int, k: int) -> list[tuple[np.ndarray, float, float]]:
-    """``k`` distinct paths of one text, best perturbed score first: ids, log probability and log
-    inclusion probability. A text with fewer paths gives all it has.
+    def __init__(self, seed: int):
+        self.seed, self.found, self.entered = seed, [], 1
+        score = -np.log(-np.log(float(uniform(np.array([self.fresh(0)]), np.array([1 << 40]))[0])))
+        # Perturbed score, order of entry, path that the set turns off, step, barred edges.
+        self.frontier: list[tuple[float, int, Path | None, int, tuple[int, ...]]] = [(-score, 0, None, 0, ())]
+
+    def fresh(self, n: int) -> np.uint64:
+        return np.uint64(xxhash.xxh3_64_intdigest(n.to_bytes(8, "little"), seed=self.seed))
+
+    def add(self, score: float, path: Path, step: int, barred: tuple[int, ...]) -> None:
+        heapq.heappush(self.frontier, (-score, self.entered, path, step, barred))
+        self.entered += 1
+
+
+def _ranges(first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """The whole numbers from each ``first`` to before its ``stop``, one range after another."""
+    sizes = stop - first
+    ends = np.cumsum(sizes)
+    return np.repeat(first - (ends - sizes), sizes) + np.arange(int(ends[-1]))
+
+
+def sample_paths(lattice: Lattice, texts: list[np.ndarray], seeds: list[int], k: int) -> list[list[tuple[Path, float, float]]]:
+    """``k`` distinct paths of each text, best perturbed score first, with their log probability
+    and log inclusion probability. A text with fewer paths gives all it has.
+
+    ``texts`` holds the places of each text's words in the lattice. All texts open their next set
+    at the same time, so that one call walks through all of them.
     """
+    words = np.concatenate(texts)
     starts, ends = lattice.starts[words], lattice.ends[words]
-    offsets = np.cumsum(ends - starts) - (ends - starts)
-
-    def fresh(n: int) -> np.uint64:
-        return np.uint64(xxhash.xxh3_64_intdigest(n.to_bytes(8, "little"), seed=seed))
-
-    def follow(word: int, at: int | None, salt: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-        first, last, places = starts[word:].copy(), ends[word:], offsets[word:].copy()
-        if at is not None:
-            places[0] += at - first[0]
-            first[0] = at
-            if at >= last[0]:
-                first, last, places = first[1:], last[1:], places[1:]
-        return lattice.walk(first, last, np.full(len(first), salt, np.uint64), places)
-
-    # Sets to open: perturbed score, order of entry, path that it turns off, step, barred lengths.
-    salt = fresh(0)
-    score = -np.log(-np.log(float(uniform(np.array([salt]), np.array([1 << 40]))[0])))
-    frontier: list[tuple[float, int, Path | None, int, tuple[int, ...]]] = [(-score, 0, None, 0, ())]
-    entered, found = 1, []
-    while frontier and len(found) < k:
-        negative, _, parent, step, barred = heapq.heappop(frontier)
-        score, salt = -negative, fresh(len(found) + 1)
-        if parent is None:
-            path = Path(lattice, *follow(0, None, salt))
-        else:
-            # Another length at this step, then a fresh path to the end.
-            at = int(parent.chars[step])
-            chances = np.exp(lattice.log_chance[at])
-            chances[list(barred)] = 0
+    text_stops = np.cumsum([len(t) for t in texts])
+    text_starts = text_stops - [len(t) for t in texts]
+    offsets = np.cumsum(ends - starts) - (ends - starts)      # places of the words in their texts
+    offsets -= np.repeat(offsets[text_starts], text_stops - text_starts)
+
+    searches = [Search(seed) for seed in seeds]
+    for opened in range(1, k + 1):
+        todo = [(t, s, heapq.heappop(s.frontier)) for t, s in enumerate(searches) if s.frontier]
+        if not todo:
+            break
+        salts = np.array([s.fresh(opened) for _, s, _ in todo], np.uint64)
+        first_word, heads = text_starts[[t for t, _, _ in todo]], {}
+        first_char, first_place = starts[first_word].copy(), offsets[first_word].copy()
+        for i, (t, _, (_, _, parent, step, barred)) in enumerate(todo):
+            if parent is None:
+                continue
+            # Another piece at this step, then a fresh path to the end.
+            first, chances = lattice.others(int(parent.edges[step]), barred)
             sums = np.cumsum(chances)
-            size = int((sums < float(uniform(np.array([salt]), np.array([1 << 41]))[0]) * sums[-1]).sum())
-            # The word of this step: words start where a path's characters meet their starts.
-            place = int((parent.sizes[:step] + 1).sum())
-            word = int(np.searchsorted(offsets, place, side="right")) - 1
-            chars, sizes = follow(word, at + size + 1, salt)
-            path = Path(lattice, np.concatenate([parent.chars[:step], [at], chars]),
-                        np.concatenate([parent.sizes[:step], [size], sizes]))
-        found.append((path, score))
-        # Everything else in the opened set, parted by the step at which it leaves this path.
-        rest = -np.expm1(np.minimum(path.log_chances[step:], 0))
-        barred = (*barred, int(path.sizes[step])) if len(path.sizes) else barred
-        if len(rest):
-            chances = np.exp(lattice.log_chance[path.chars[step]])
-            chances[list(barred)] = 0
-            rest[0] = chances.sum()
-        open_steps = np.flatnonzero(rest > 1e-12)
-        mass = path.before[step + open_steps] + np.log(rest[open_steps])
-        noise = -np.log(uniform(np.full(len(mass), salt, np.uint64), (1 << 42) + open_steps))
-        # Gumbel scores around the sets' masses, drawn below the score of the set they came from.
-        scores = mass - np.log(np.exp(np.minimum(mass - score, 700)) + noise)
-        # No more sets than samples are still wanted can be opened; one more tells the threshold.
-        for i in np.argsort(-scores, kind="stable")[:k + 1 - len(found) + 1].tolist():
-            at = int(open_steps[i])
-            entry = barred if at == 0 else (int(path.sizes[step + at]),)
-            heapq.heappush(frontier, (-float(scores[i]), entered, path, step + at, entry))
-            entered += 1
-    threshold = -frontier[0][0] if frontier else -np.inf
+            edge = first + int((sums < float(uniform(salts[i:i + 1], np.array([1 << 41]))[0]) * sums[-1]).sum())
+            length = int(lattice.size[edge]) + 1
+            at = int(lattice.origin[edge]) + length
+            place = int(lattice.size[parent.edges[:step]].sum(dtype=np.int64)) + step
+            word = text_starts[t] + int(np.searchsorted(offsets[text_starts[t]:text_stops[t]], place, side="right")) - 1
+            if at >= ends[word]:
+                word += 1
+                first_char[i], first_place[i] = (starts[word], offsets[word]) if word < text_stops[t] else (0, 0)
+            else:
+                first_char[i], first_place[i] = at, place + length
+            first_word[i] = word
+            heads[i] = np.append(parent.edges[:step], edge)
+
+        stops = text_stops[[t for t, _, _ in todo]]
+        counts = stops - first_word
+        rows = _ranges(first_word, stops) if counts.any() else np.zeros(0, np.int64)
+        begin, places = starts[rows], offsets[rows]
+        fronts = (np.cumsum(counts) - counts)[counts > 0]
+        begin[fronts], places[fronts] = first_char[counts > 0], first_place[counts > 0]
+        walked, edges = lattice.walk(begin, ends[rows], np.repeat(salts, counts), places)
+        bounds = np.searchsorted(walked, np.concatenate([[0], np.cumsum(counts)]))
+        log_chances = lattice.log_chance[edges]
+        for i, (_, search, (negative, _, _, _, _)) in enumerate(todo):
+            part = slice(bounds[i], bounds[i + 1])
+            mine, logs = edges[part], log_chances[part]
+            if i in heads:
+                mine, logs = np.concatenate([heads[i], mine]), np.concatenate([lattice.log_chance[heads[i]], logs])
+            search.found.append(Path(mine, logs, -negative))
+        _split(lattice, todo, salts, k - opened + 1)
+    return [_weighted(s) for s in searches]
+
+
+def _split(lattice: Lattice, todo: list[tuple], salts: np.ndarray, wanted: int) -> None:
+    """Part what is left of each opened set by the step at which its paths leave the one just found.
+
+    The ``wanted`` best parts enter each text's frontier: no more sets can still be opened, and one
+    more tells the threshold.
+    """
+    paths = [search.found[-1] for _, search, _ in todo]
+    steps = [entry[3] for _, _, entry in todo]
+    logs = np.concatenate([p.log_chances[step:] for p, step in zip(paths, steps)])
+    before = np.concatenate([p.before[step:] for p, step in zip(paths, steps)])
+    sizes = np.array([len(p.edges) - step for p, step in zip(paths, steps)])
+    stops = np.cumsum(sizes)
+    starts = stops - sizes
+    rest = -np.expm1(np.minimum(logs, 0))
+    barred = []
+    for start, path, (_, _, entry) in zip(starts.tolist(), paths, todo):
+        step = entry[3]
+        barred.append((*entry[4], int(path.edges[step])))
+        if entry[4]:
+            rest[start] = lattice.others(barred[-1][-1], barred[-1])[1].sum()
+    still_open = rest > 1e-12
+    mass = before + np.log(np.where(still_open, rest, 1))
+    score = np.repeat([p.score for p in paths], sizes)
+    noise = -np.log(uniform(np.repeat(salts, sizes), (1 << 42) + np.arange(len(logs)) - np.repeat(starts, sizes)))
+    # Gumbel scores around the sets' masses, drawn below the score of the set they came from.
+    scores = np.where(still_open, mass - np.log(np.exp(np.minimum(mass - score, 700)) + noise), -np.inf)
+    for _ in range(wanted):
+        best = np.maximum.reduceat(scores, starts)
+        at = np.flatnonzero(scores == np.repeat(best, sizes))
+        at = at[np.searchsorted(at, starts)]
+        for i in np.flatnonzero(best > -np.inf).tolist():
+            step = int(at[i] - starts[i])
+            entry = barred[i] if step == 0 else (int(paths[i].edges[steps[i] + step]),)
+            todo[i][1].add(float(best[i]), paths[i], steps[i] + step, entry)
+        scores[at] = -np.inf
+
+
+def _weighted(search: Search) -> list[tuple[Path, float, float]]:
+    """The paths found, with the probability of each and that of its score passing the best one left outside."""
+    threshold = -search.frontier[0][0] if search.frontier else -math.inf
     out = []
-    for path, _ in found:
+    for path in search.found:
         log_p = float(path.log_chances.sum())
-        # Probability that the path's own perturbed score passes the best one left outside.
         x = log_p - threshold
-        inclusion = 0.0 if x > 50 else x if x < -30 else float(np.log(-np.expm1(-np.exp(x))))
-        out.append((lattice.ids(path.chars, path.sizes), log_p, inclusion))
+        out.append((path, log_p, 0.0 if x > 50 else x if x < -30 else math.log(-math.expm1(-math.exp(x)))))
     return out
 
 
@@ -250,44 +395,38 @@ def sample_segmentations(text: Column, key: Column, model_file: str, k: int = SA
     """
 
     def sample(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        vocabulary = once_per_worker(("sentencepiece", model_file), lambda: Vocabulary(model_file))
+        lattices = once_per_worker(("lattices", model_file), lambda: Lattices(Vocabulary(model_file)))
         for texts, keys in arrays:
             chunks, held, size = [], [], 0
             for value, name in zip(texts, keys):
                 held.append((" " + (value.as_py() or ""), name.as_py()))
                 size += len(held[-1][0])
                 if size >= BATCH_CHARS:
-                    chunks.append(_sample_batch(vocabulary, held, k, seed))
+                    chunks.append(_sample_batch(lattices, held, k, seed))
                     held, size = [], 0
             if held:
-                chunks.append(_sample_batch(vocabulary, held, k, seed))
+                chunks.append(_sample_batch(lattices, held, k, seed))
             yield pa.concat_arrays(chunks) if chunks else pa.array([], pa.list_(_ARROW_SAMPLE))
 
     return F.arrow_udf(sample, SAMPLE_TYPE)(text, key.cast("string"))
 
 
-def _sample_batch(vocabulary: Vocabulary, rows: list[tuple[str, str | None]], k: int, seed: int) -> pa.Array:
-    known: dict[str, int] = {}
-    texts = []
-    for text, _ in rows:
-        found = WORD.findall(text)
-        for word in found:
-            known.setdefault(word, len(known))
-        texts.append(np.fromiter(map(known.__getitem__, found), np.int64, len(found)))
-    lattice = Lattice(vocabulary, list(known))
-    ids, log_probs, inclusions, counts = [], [], [], []
-    for words, (_, key) in zip(texts, rows):
-        samples = sample_paths(lattice, words, xxhash.xxh3_64_intdigest(repr((seed, key)).encode()), k)
-        counts.append(len(samples))
-        for path, log_p, inclusion in samples:
-            ids.append(path.astype(np.int32))
-            log_probs.append(log_p)
-            inclusions.append(inclusion)
-    bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+def _sample_batch(lattices: Lattices, rows: list[tuple[str, str | None]], k: int, seed: int) -> pa.Array:
+    vocabulary = lattices.vocabulary
+    texts = lattices.places([
+        [part for word in WORD.findall(text) for part in (vocabulary.parts(word) if len(word) > LONG_WORD else (word,))]
+        for text, _ in rows])
+    lattice = lattices.all
+    samples = sample_paths(lattice, texts, [xxhash.xxh3_64_intdigest(repr((seed, key)).encode()) for _, key in rows], k)
+    flat = [sample for text in samples for sample in text]
+    ids, per_piece = lattice.ids(np.concatenate([p.edges for p, _, _ in flat]))
+    piece_bounds = np.cumsum([0, *(len(p.edges) for p, _, _ in flat)])
+    bounds = np.concatenate([[0], np.cumsum(per_piece)])[piece_bounds].astype(np.int32)
     structs = pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids))), pa.array(log_probs), pa.array(inclusions)],
+        [pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.astype(np.int32))),
+         pa.array([log_p for _, log_p, _ in flat]), pa.array([inclusion for _, _, inclusion in flat])],
         fields=list(_ARROW_SAMPLE))
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]).astype(np.int32)), structs)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, samples)]).astype(np.int32)), structs)
 
 
 def decode_ids(ids: Column, model_file: str) -> Column:

@@ -74,10 +74,11 @@ def test_samples_spell_the_text_and_differ(docs):
 
 def test_inclusion_follows_the_probabilities():
     lattice, seen, chance = Lattice(Vocabulary(PIECES), [" them"]), {}, {}
-    for seed in range(4_000):
-        for ids, log_prob, _ in sample_paths(lattice, np.array([0]), seed, 2):
-            seen[tuple(ids)] = seen.get(tuple(ids), 0) + 1
-            chance[tuple(ids)] = float(np.exp(log_prob))
+    for samples in sample_paths(lattice, [np.array([0])] * 4_000, list(range(4_000)), 2):
+        for path, log_prob, _ in samples:
+            ids = tuple(lattice.ids(path.edges)[0])
+            seen[ids] = seen.get(ids, 0) + 1
+            chance[ids] = float(np.exp(log_prob))
     for ids, p in chance.items():
         wanted = p + sum(q * p / (1 - q) for other, q in chance.items() if other != ids)
         assert abs(seen[ids] / 4_000 - wanted) < 0.03
