@@ -86,7 +86,7 @@ class PieceEncoder:
         split = [self._split(t) for t in texts]
         new = set(chain.from_iterable(split)).difference(self.code)
         if new:
-            self._learn(sorted(new))
+            self._learn(list(new))
         out = []
         for text, pieces in zip(texts, split):
             found = np.fromiter(map(self.code.__getitem__, pieces), np.int64, len(pieces))

@@ -48,7 +48,11 @@ def compress(ids: np.ndarray, first_rule: int, min_pair: int = MIN_PAIR) -> tupl
         if len(symbols) < 2 * min_pair:
             break
         pairs = (symbols[:-1] << 32) | symbols[1:]
-        ordered = np.sort(pairs)
+        # Only pairs whose hash occurs often enough can be frequent themselves.
+        slots = _slot(pairs, 20).view(np.int64)
+        ordered = np.sort(pairs[np.bincount(slots, minlength=1 << 20)[slots] >= min_pair])
+        if not len(ordered):
+            break
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         counts = np.diff(np.append(starts, len(ordered)))
         frequent = np.flatnonzero(counts >= min_pair)
@@ -59,8 +63,8 @@ def compress(ids: np.ndarray, first_rule: int, min_pair: int = MIN_PAIR) -> tupl
         chosen = ordered[starts[frequent]]
         # Find the chosen pairs by a table of hashes; of pairs with one hash, the last is replaced.
         table = np.full(1 << 16, -1, np.int32)
-        table[_slot(chosen)] = np.arange(len(chosen))
-        rule = table[_slot(pairs)]
+        table[_slot(chosen, 16).view(np.int64)] = np.arange(len(chosen))
+        rule = table[slots >> 4]
         at = np.flatnonzero(rule >= 0)
         at = at[chosen[rule[at]] == pairs[at]]
         # Of neighbouring occurrences, which overlap, keep every other one.
@@ -78,31 +82,48 @@ def compress(ids: np.ndarray, first_rule: int, min_pair: int = MIN_PAIR) -> tupl
     return symbols, np.concatenate(rules)
 
 
-def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+def _slot(pairs: np.ndarray, bits: int) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
+
+
+def _rounds(rules: np.ndarray, first_rule: int) -> Iterator[slice]:
+    """Runs of rules, in order, that only name symbols of earlier runs."""
+    newest, at = rules.max(1, initial=0) - first_rule, 0
+    while at < len(rules):
+        later = np.flatnonzero(newest[at:] >= at)
+        stop = at + int(later[0]) if len(later) else len(rules)
+        yield slice(at, stop)
+        at = stop
 
 
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
     """How many ids each rule expands to."""
     lengths = np.ones(len(rules), np.int64)
-    for i, (a, b) in enumerate(rules.tolist()):
-        lengths[i] = ((lengths[a - first_rule] if a >= first_rule else 1)
-                      + (lengths[b - first_rule] if b >= first_rule else 1))
+    for run in _rounds(rules, first_rule):
+        lengths[run] = sum(np.where(side < first_rule, 1, lengths[np.maximum(side - first_rule, 0)]) for side in rules[run].T)
     return lengths
 
 
+def expand(symbols: np.ndarray, first_rule: int, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ids that ``symbols`` stand for; rule i expands to ``lengths[i]`` ids of ``flat`` from ``starts[i]`` on."""
+    plain = symbols < first_rule
+    rule = np.maximum(symbols - first_rule, 0)
+    # Plain ids are looked up behind the expanded rules.
+    at = np.where(plain, len(flat) + np.cumsum(plain) - 1, starts[rule] if len(starts) else 0)
+    sizes = np.where(plain, 1, lengths[rule] if len(lengths) else 1)
+    return gather(np.concatenate([flat, symbols[plain]]), at, sizes)
+
+
 class Grammar:
     """The rules of one block, expanded once, for decoding any part of it."""
 
     def __init__(self, symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int):
         self.symbols, self.first = symbols, first_rule
-        whole: list[list[int]] = []
-        for a, b in rules.tolist():
-            whole.append((whole[a - first_rule] if a >= first_rule else [a])
-                         + (whole[b - first_rule] if b >= first_rule else [b]))
-        self.flat = np.array([i for w in whole for i in w], np.int64)
         self.lengths = lengths
         self.starts = np.cumsum(lengths) - lengths
+        self.flat = np.zeros(0, np.int64)
+        for run in _rounds(rules, first_rule):
+            self.flat = np.concatenate([self.flat, expand(rules[run].ravel(), first_rule, self.flat, self.starts, lengths)])
         nonterminal = symbols >= first_rule
         sizes = np.ones(len(symbols), np.int64)
         sizes[nonterminal] = lengths[symbols[nonterminal] - first_rule]
@@ -113,15 +134,9 @@ class Grammar:
         if stop <= start:
             return np.zeros(0, np.uint32)
         a, b = np.searchsorted(self.ends, [start, stop - 1], side="right")
-        part, sizes = self.symbols[a:b + 1], self.sizes[a:b + 1]
-        # Plain ids are looked up behind the expanded rules.
-        plain = part < self.first
-        values = np.concatenate([self.flat, part[plain]])
-        at = np.empty(len(part), np.int64)
-        at[plain] = len(self.flat) + np.arange(int(plain.sum()))
-        at[~plain] = self.starts[part[~plain] - self.first]
+        ids = expand(self.symbols[a:b + 1], self.first, self.flat, self.starts, self.lengths)
         skipped = start - (self.ends[a] - self.sizes[a])
-        return gather(values, at, sizes)[skipped:skipped + stop - start].astype(np.uint32)
+        return ids[skipped:skipped + stop - start].astype(np.uint32)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, *,
