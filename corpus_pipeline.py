@@ -2,6 +2,9 @@
 
 ``run`` applies all stages to the ``documents`` table of a folder. A scheduler can instead run
 ``STAGES`` one by one, write each result as Parquet and hand it to the next stage.
+
+All stages but the last return the columns of their input, whatever their names, and treat rows
+with the same text alike unless they say otherwise. ``doc_id`` must be unique.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.decontamination import contamination
+from marquee.llm.decontamination import contamination, words
 from marquee.llm.jobs import PIECE_MODEL, tokenizer_file
 from marquee.llm.language_id import UNKNOWN, identify, train
 from marquee.llm.line_dedup import remove_repeated_lines
@@ -17,9 +20,11 @@ from marquee.llm.near_dedup import near_duplicates
 from marquee.llm.subword_sampling import sample_segmentations
 from marquee.session import new_run_dir
 
+LEAST_ITEM_WORDS = 8    # benchmark items with fewer words delete nothing
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no letters, or two languages fit alike."""
+    """Drop documents whose language cannot be told: null, no letters, or two languages fit alike."""
     found = docs.withColumn("_found", identify(F.col("text"), train(docs)))
     return found.where((F.col("_found.lang_pred") != UNKNOWN) & ~F.col("_found.ambiguous")).select(*docs.columns)
 
@@ -38,8 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Drop documents that hold a passage of a benchmark item.
+
+    Items of fewer than ``LEAST_ITEM_WORDS`` words are left out: ordinary documents hold a word or
+    a phrase like theirs by chance.
+    """
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = contamination(docs, benchmark.where(F.size(words(F.col("text"))) >= LEAST_ITEM_WORDS))
     return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
