@@ -148,6 +148,19 @@ def _similar(units: DataFrame, texts: list[tuple[str, str]], least: float) -> Da
             .where(F.col("similarity") >= least).drop("dot", "norm"))
 
 
+def _can_match(words: Column, texts: list[tuple[str, str]], least: float) -> Column:
+    """Whether ``words`` could reach a cosine of ``least`` with one of ``texts``.
+
+    The cosine is at most the share of weight on words that the texts know. Known words count with
+    the largest weight there is and unknown ones once each, which can only raise that share.
+    """
+    idf, _ = _vectors(texts)
+    known, unseen = F.lit(sorted(idf)), 1 + math.log(1 + len(texts))
+    ours = F.array_intersect(words, known)
+    heavy = F.aggregate(ours, F.lit(0.0), lambda total, w: total + F.pow(F.size(F.filter(words, lambda x: x == w)) * F.lit(max(idf.values())), F.lit(2.0)))
+    return heavy >= least * least * (heavy + F.size(F.array_except(words, known)) * F.lit(unseen ** 2))
+
+
 def _marks(text: Column) -> Column:
     """Version numbers and variant words of a notice; 3.0 is the same as 3."""
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(MARKS), 1), lambda m: F.regexp_replace(m, r"\.0$", ""))
@@ -158,7 +171,8 @@ def _line_notices(files: DataFrame, notices: list[tuple[str, str]], least: float
     lines = (files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "content"))
              .where(F.col("content").rlike(telling))
              .select("path", F.struct("line", _marks(F.col("content")).alias("marks")).alias("unit"),
-                     F.regexp_extract_all(F.lower("content"), F.lit(f"({_WORD})"), 1).alias("words")))
+                     F.regexp_extract_all(F.lower("content"), F.lit(f"({_WORD})"), 1).alias("words"))
+             .where(_can_match(F.col("words"), notices, least)))
     wanted = F.broadcast(files.sparkSession.createDataFrame(
         [(n, text) for n, (_, text) in enumerate(notices)], "notice int, content string")
         .select("notice", _marks(F.col("content")).alias("wanted")))
