@@ -130,6 +130,8 @@ def _similar(units: DataFrame, texts: list[tuple[str, str]], least: float) -> Da
 
     ``units`` has ``path``, ``unit`` and an array of ``words``.
     """
+    # Few lines and blocks are left by now; finding them is the work, so it is done once.
+    units = units.checkpoint()
     spark = units.sparkSession
     idf, vectors = _vectors(texts)
     unseen = 1 + math.log(1 + len(texts))
