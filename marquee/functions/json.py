@@ -22,9 +22,14 @@ def document_json(prefix: str | None = None) -> Column:
     return F.to_json(document_struct(prefix), KEEP_NULLS)
 
 
-def index_action(index: str, id_col: Column | None = None) -> Column:
-    """A bulk ``index`` action line; carries ``_id`` so a reload replaces instead of duplicating."""
+def index_action(index: str, id_col: Column | None = None, version: Column | None = None) -> Column:
+    """A bulk ``index`` action line; carries ``_id`` so a reload replaces instead of duplicating.
+
+    With a ``version`` the server keeps a document that has a higher one.
+    """
     meta = [F.lit(index).alias("_index")]
     if id_col is not None:
         meta.append(id_col.alias("_id"))
+    if version is not None:
+        meta += [version.alias("version"), F.lit("external_gte").alias("version_type")]
     return F.to_json(F.struct(F.struct(*meta).alias("index")), KEEP_NULLS)

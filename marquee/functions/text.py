@@ -21,11 +21,11 @@ from marquee.functions.porter import porter_stem
 from marquee.functions.russian import russian_stem
 from marquee.functions.stopwords import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS
 
-# A token: a run of letters, marks, digits and '_', extended across one apostrophe, full stop
+# A token: a run of letters, marks, decimal digits (not signs such as ½ or ²) and '_', extended across one apostrophe, full stop
 # or colon between letters, or one full stop, comma, apostrophe or semicolon between digits.
 TOKEN_PATTERN = (
-    r"[\p{L}\p{M}\p{N}_]++(?:(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{N})[.,;'’](?=\p{N}))"
-    r"[\p{L}\p{M}\p{N}_]++)*+"
+    r"[\p{L}\p{M}\p{Nd}_]++(?:(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{Nd})[.,;'’](?=\p{Nd}))"
+    r"[\p{L}\p{M}\p{Nd}_]++)*+"
 )
 # Longer tokens are cut into pieces of this many characters, each a token of its own.
 MAX_TOKEN_LENGTH = 255

@@ -35,6 +35,7 @@ from marquee.sinks.documents import DocumentTarget
 from marquee.sinks.index import IndexStore
 from marquee.sinks.index_definition import field_coverage
 from marquee.sinks.index_definition import index_definition as search_index_definition
+from marquee.sinks.server import RehearsalServer, register_server
 from marquee.sinks.typed import TypedDocuments
 from marquee.sources.catalog import FILM_WORK, PERSON, PERSON_FILM_WORK, read_catalog, read_declared, table_path
 from marquee.sources.catalog import scan_tables as scan
@@ -43,6 +44,7 @@ from marquee.sources.commits import COMMIT_SCHEMA, CommitLog, cursor_for
 from marquee.sources.commits import resume_cursor as resume
 from marquee.sources.snapshot import parquet_reader, snapshot_tables
 from marquee.streaming import all_changes as SA
+from marquee.streaming import server as SB
 from marquee.streaming import sync as SS
 from marquee.streaming import validate as SV
 from marquee.streaming.sync import CHANGE_SCHEMA
@@ -552,3 +554,15 @@ def stream_validate_bulk(spark: SparkSession, source_dir: str) -> DataFrame:
                                     f"{run}/quarantine", f"{run}/checkpoint")
     query.awaitTermination()
     return SV.read_valid(spark, f"{run}/valid")
+
+
+def stream_bulk_to_server(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rehearse sending the bulk files to a search server that fails every request once; returns what it then holds."""
+    apply_job_conf(spark)
+    run = new_run_dir(spark, "bulk-server")
+    server = RehearsalServer(f"{run}/server", unreliable=True)
+    register_server(spark, "rehearsal_server", server)
+    for query in SB.stream_bulk_to_server(spark, _stream_path(source_dir, "bulk_lines"), "rehearsal_server",
+                                          f"{run}/quarantine", f"{run}/checkpoint"):
+        query.awaitTermination()
+    return server.documents(spark, SV.VALID_SCHEMA).select(*DOCUMENT_FIELDS, "source_file", "line_no")

@@ -236,13 +236,20 @@ def validate_bulk_file(lines: DataFrame) -> DataFrame:
     return valid_documents(classify_bulk_lines(lines))
 
 
-def latest_bulk_documents(valid: DataFrame) -> DataFrame:
+def numbered_bulk_documents(valid: DataFrame) -> DataFrame:
     """The current version of each id: the valid line last in (source_file, line_no) order.
 
-    ``max_by`` aggregates map-side, so a frequently repeated id never gathers all of its
-    versions in one task.
+    ``version`` counts the id's lines so far. In a stream it grows with every newer document of an
+    id, in whatever order the files arrive. ``max_by`` aggregates map-side, so a frequently
+    repeated id never gathers all of its versions in one task.
     """
     payload = [f for f in DOCUMENT_FIELDS if f != "id"]
-    best = valid.groupBy("id").agg(F.max_by(
-        F.struct(*payload, "source_file", "line_no"), F.struct("source_file", "line_no")).alias("v"))
-    return best.select("id", *[F.col(f"v.{c}").alias(c) for c in payload], "v.source_file", "v.line_no")
+    best = valid.groupBy("id").agg(
+        F.max_by(F.struct(*payload, "source_file", "line_no"), F.struct("source_file", "line_no")).alias("v"),
+        F.count(F.lit(1)).alias("version"))
+    return best.select("id", *[F.col(f"v.{c}").alias(c) for c in payload], "v.source_file", "v.line_no", "version")
+
+
+def latest_bulk_documents(valid: DataFrame) -> DataFrame:
+    """The current version of each id, without its number."""
+    return numbered_bulk_documents(valid).drop("version")

@@ -33,6 +33,23 @@ def write_ndjson(actions: DataFrame, path: str) -> None:
     actions.select(F.concat_ws("\n", "action", "source").alias("value")).write.mode("errorifexists").text(path)
 
 
+def deliver(pending: list[str], send: Sender, backoff: float) -> tuple[list[tuple[str, int]], int]:
+    """Send actions until the server has settled each; returns those refused for good, with their status, and the attempts."""
+    left, refused, attempt, delay = pending, [], 0, backoff
+    while left:
+        if attempt:
+            time.sleep(delay)
+            delay = min(delay * 2, MAX_DELAY)
+        attempt += 1
+        answer = send("".join(left))
+        if isinstance(answer, bool):
+            left = [] if answer else left
+            continue
+        refused += [(x, status) for x, status in zip(left, answer, strict=True) if status >= 400 and not temporary(status)]
+        left = [x for x, status in zip(left, answer, strict=True) if temporary(status)]
+    return refused, attempt
+
+
 def _requests(batches: Iterator[pd.DataFrame], max_actions: int, send: Sender, backoff: float,
               accepted: str) -> Iterator[pd.DataFrame]:
     from pyspark import TaskContext
@@ -41,20 +58,10 @@ def _requests(batches: Iterator[pd.DataFrame], max_actions: int, send: Sender, b
 
     def flush() -> pd.DataFrame:
         nonlocal request_no, pending
-        left, refused, attempt, delay = pending, [], 0, backoff
-        while left:
-            if attempt:
-                time.sleep(delay)
-                delay = min(delay * 2, MAX_DELAY)
-            attempt += 1
-            answer = send("".join(left))
-            if isinstance(answer, bool):
-                left = [] if answer else left
-                continue
-            refused += [x for x, status in zip(left, answer, strict=True) if status >= 400 and not temporary(status)]
-            left = [x for x, status in zip(left, answer, strict=True) if temporary(status)]
+        refusals, attempts = deliver(pending, send, backoff)
+        refused = [x for x, _ in refusals]
         size = sum(len(x.encode("utf-8")) for x in pending)
-        report = (part, request_no, len(pending), size, attempt, "refused in part" if refused else accepted, refused)
+        report = (part, request_no, len(pending), size, attempts, "refused in part" if refused else accepted, refused)
         request_no, pending = request_no + 1, []
         return pd.DataFrame([report], columns=["partition", "request_no", "actions", "bytes", "attempts", "status", "refused"])
 

@@ -15,7 +15,7 @@ FIELDS = ("id", "imdb_rating", "genre", "title", "description",
           "director", "actors_names", "writers_names", "actors", "writers")
 DECIMAL = re.compile(r"\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*")
 TOKEN = regex.compile(
-    r"[\p{L}\p{M}\p{N}_]+(?:(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{N})[.,;'’](?=\p{N}))[\p{L}\p{M}\p{N}_]+)*")
+    r"[\p{L}\p{M}\p{Nd}_]+(?:(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{Nd})[.,;'’](?=\p{Nd}))[\p{L}\p{M}\p{Nd}_]+)*")
 
 
 def is_document_line(value: str) -> bool:

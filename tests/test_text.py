@@ -108,3 +108,9 @@ def test_tokens_of_a_very_long_joined_word(spark):
 
     df = spark.createDataFrame([(".".join("a" * 200_000),)], "value string")
     assert df.select(F.sum(F.aggregate(F.transform(tokens(F.col("value")), F.length), F.lit(0), lambda a, n: a + n))).first()[0] == 399_999
+
+
+def test_signs_of_numbers_are_no_digits(spark):
+    from marquee.functions.text import tokens
+    df = spark.createDataFrame([("2½ x² Ⅷ ٣.٤",)], "value string")
+    assert df.select(tokens(F.col("value"))).first()[0] == ["2", "x", "٣.٤"]
