@@ -8,14 +8,12 @@ learnt.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.graph import spread_join
-
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
-TURNS_PER_PART = 64
 SYSTEM, NOBODY = "system", "unknown"
+ASSISTANT, USER = "assistant", "user name="
 
 
 def _plain(text: Column) -> Column:
@@ -24,49 +22,55 @@ def _plain(text: Column) -> Column:
 
 
 def rotate_perspectives(turns: DataFrame, *, key: str = "conv_id", order: str = "turn", speaker: str = "role",
-                        text: str = "text", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """One row per conversation, part and participant: ``key``, ``part``, ``perspective``,
+                        text: str = "text", turns_per_part: int | None = None) -> DataFrame:
+    """One row per conversation and participant: ``key``, ``part``, ``perspective``, ``speaker``,
     ``text``, ``mask`` and ``n_turns``.
 
     ``mask`` holds the learnt stretches of ``text`` as structs of ``start`` and ``stop``
-    (characters). Turn numbers cut a conversation into parts of ``turns_per_part`` numbers, so that
-    a very long one is never gathered in one place; its parts in order make the whole dialogue.
-    In a part where the participant is silent there is nothing to learn, and the mask is empty.
+    (characters). Each text is the whole dialogue, and ``part`` is 0. With ``turns_per_part``, turn
+    numbers cut a dialogue into parts of so many numbers, each a text for those who speak in it.
+
+    Speakers are told apart by their stored value, ``speaker``. ``perspective`` is the name that
+    the text shows: white space and signs become ``_``, a null speaker is ``unknown``, and speakers
+    of a conversation who would get the same name are numbered, as in ``ann_lee`` and ``ann_lee#2``.
 
     Repeated rows count once. Turns with equal numbers stand in the order of speaker and text. A
-    turn without a number has no place in the dialogue: it is a part of its own, with ``part``
-    null. A null speaker is called ``unknown``; a null text is empty. Rows without a conversation
-    are left out. A conversation of system turns only has no participants and no rows.
+    turn without a number has no place in the dialogue: it is a text of its own, with ``part``
+    null. A null text is empty. Rows without a conversation are left out. A conversation of system
+    turns only has no participants and no rows.
     """
-    name = F.coalesce(F.regexp_replace(F.trim(F.col(speaker)), r"[\s<|>]+", "_"), F.lit(NOBODY))
+    system = F.coalesce(F.trim(F.col(speaker)) == SYSTEM, F.lit(False))
     said = turns.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("conv"), F.col(order).alias("turn"), name.alias("speaker"),
-        F.coalesce(F.col(text), F.lit("")).alias("said")).distinct()
-    parts = (said.withColumn("part", F.floor(F.col("turn") / turns_per_part))
-             .groupBy("conv", "part", F.when(F.col("turn").isNull(), F.xxhash64("speaker", "said")).alias("single"))
-             .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns")))
-    people = said.where(F.col("speaker") != SYSTEM).groupBy("conv").agg(F.collect_set("speaker").alias("people"))
-    rotated = spread_join(parts, people, "conv", "turns").select("conv", "part", "turns", F.explode("people").alias("me"))
-
-    def head(t: Column, me: Column) -> Column:
-        role = (F.when(t["speaker"] == me, "assistant").when(t["speaker"] == SYSTEM, SYSTEM)
-                .otherwise(F.concat(F.lit("user name="), t["speaker"])))
-        return F.concat(F.lit(OPEN), role, F.lit("\n"))
-
-    def body(t: Column) -> Column:
-        return F.concat(_plain(t["said"]), F.lit(CLOSE))
-
-    rendered = rotated.withColumn("pieces", F.transform("turns", lambda t: F.struct(
-        head(t, F.col("me")).alias("head"), body(t).alias("body"), (t["speaker"] == F.col("me")).alias("mine"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int>>").alias("mask"))
-
-    def advance(a: Column, p: Column) -> Column:
-        begin = a["at"] + F.char_length(p["head"])
-        end = begin + F.char_length(p["body"])
-        span = F.struct(begin.alias("start"), end.alias("stop"))
-        return F.struct((end + 1).alias("at"), F.when(p["mine"], F.array_append(a["mask"], span)).otherwise(a["mask"]).alias("mask"))
-
+        F.col(key).alias("conv"), F.col(order).alias("turn"), F.col(speaker).alias("speaker"), system.alias("system"),
+        F.coalesce(F.regexp_replace(F.trim(F.col(speaker)), r"[\s<|>#]+", "_"), F.lit(NOBODY)).alias("name"),
+        F.coalesce(F.col(text), F.lit("")).alias("said")).distinct().repartition("conv")
+    same_name = F.dense_rank().over(Window.partitionBy("conv", "system", "name").orderBy(F.col("speaker").asc_nulls_last()))
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.when(F.col("turn").isNotNull(), F.lit(0).cast("long"))
+    body = F.concat(_plain(F.col("said")), F.lit(CLOSE))
+    named = (said.withColumn("name", F.when(same_name > 1, F.concat("name", F.lit("#"), same_name)).otherwise(F.col("name")))
+             .withColumns({"part": part, "body": body, "single": F.when(F.col("turn").isNull(), F.xxhash64("speaker", "said"))}))
+    dialogues = named.groupBy("conv", "part", "single").agg(F.array_sort(F.collect_list(
+        F.struct("turn", "name", "body", "system", "speaker"))).alias("turns"))
+    speakers = F.array_distinct(F.transform(F.filter("turns", lambda t: ~t["system"]), lambda t: F.struct(t["name"], t["speaker"])))
+    rotated = dialogues.select("conv", "part", "turns", F.explode(speakers).alias("me"))
+
+    def mine(t: Column) -> Column:
+        return ~t["system"] & (t["name"] == F.col("me.name"))
+
+    def piece(t: Column) -> Column:
+        role = F.when(t["system"], SYSTEM).when(mine(t), ASSISTANT).otherwise(F.concat(F.lit(USER), t["name"]))
+        return F.concat(F.lit(OPEN), role, F.lit("\n"), t["body"], F.lit("\n"))
+
+    # Where each piece ends; a learnt stretch is the body, before the line break that closes the piece.
+    rendered = rotated.withColumn("pieces", F.transform("turns", piece)).withColumn("ends", _running_total(F.transform("pieces", F.char_length)))
+    spans = F.zip_with("turns", "ends", lambda t, end: F.when(
+        mine(t), F.struct((end - 1 - F.char_length(t["body"])).alias("start"), (end - 1).alias("stop"))))
     return rendered.select(
-        F.col("conv").alias(key), "part", F.col("me").alias("perspective"),
-        F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))), "").alias("text"),
-        F.aggregate("pieces", start, advance)["mask"].alias("mask"), F.size("turns").alias("n_turns"))
+        F.col("conv").alias(key), "part", F.col("me.name").alias("perspective"), F.col("me.speaker").alias("speaker"),
+        F.array_join("pieces", "").alias("text"), F.array_compact(spans).alias("mask"), F.size("turns").alias("n_turns"))
+
+
+def _running_total(sizes: Column) -> Column:
+    """Sums of the first 1, 2, ... elements."""
+    start = F.array().cast("array<int>")
+    return F.aggregate(sizes, start, lambda sums, n: F.array_append(sums, F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + n))

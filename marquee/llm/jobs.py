@@ -19,7 +19,7 @@ from marquee.llm.language_id import identify_languages, train
 from marquee.llm.line_dedup import remove_repeated_lines
 from marquee.llm.near_dedup import near_duplicates
 from marquee.llm.ngram_join import ngram_groups
-from marquee.llm.subword_sampling import sample_segmentations
+from marquee.llm.subword_sampling import decode_ids, sample_segmentations
 from marquee.llm.syncmers import compare_with_edits
 from marquee.llm.token_counts import count_tokens
 from marquee.llm.token_files import crc32_of_ids, read_token_files, write_token_files
@@ -85,10 +85,12 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct sampled subword segmentations of every document."""
-    return _documents(spark, folder).select(
-        "doc_id", F.explode(sample_segmentations(F.col("text"), F.col("doc_id"), tokenizer_file(PIECE_MODEL))).alias("sample")
-    ).select("doc_id", "sample.*")
+    """Distinct sampled subword segmentations of every document, and whether each decodes to its text."""
+    model = tokenizer_file(PIECE_MODEL)
+    samples = _documents(spark, folder).select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"),
+        F.explode(sample_segmentations(F.col("text"), F.col("doc_id"), model)).alias("sample"))
+    return samples.select("doc_id", "sample.*", (decode_ids(F.col("sample.ids"), model) == F.col("text")).alias("restores_text"))
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:

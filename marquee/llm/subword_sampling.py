@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -429,14 +430,33 @@ def _sample_batch(lattices: Lattices, rows: list[tuple[str, str | None]], k: int
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, samples)]).astype(np.int32)), structs)
 
 
+def _spellings(model_file: str) -> pa.Array:
+    """The bytes that each id of a vocabulary stands for; none for control ids."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=model_file)
+    return pa.array([
+        b"" if model.is_control(i) else bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
+        else model.id_to_piece(i).replace(_SPACE, " ").encode() for i in range(model.get_piece_size())], pa.binary())
+
+
 def decode_ids(ids: Column, model_file: str) -> Column:
-    """The text that ``ids`` spell; null for null."""
+    """The text that ``ids`` spell, without the space that encoding puts before it; null for null.
 
-    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from sentencepiece import SentencePieceProcessor
+    Bytes that are no UTF-8 become replacement characters.
+    """
 
-        model = once_per_worker(("decoder", model_file), lambda: SentencePieceProcessor(model_file=model_file))
+    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spellings = once_per_worker(("spellings", model_file), lambda: _spellings(model_file))
         for array in arrays:
-            yield pa.array([None if x is None else model.decode(x) for x in array.to_pylist()], pa.string())
+            sizes = pc.fill_null(pc.list_value_length(array), 0).to_numpy()
+            pieces = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), spellings.take(array.flatten()))
+            texts = pc.binary_join(pieces, b"")
+            try:
+                texts = texts.cast(pa.string())
+            except pa.ArrowInvalid:
+                texts = pa.array([x.decode(errors="replace") for x in texts.to_pylist()], pa.string())
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+            yield pc.if_else(array.is_valid(), texts, pa.scalar(None, pa.string()))
 
     return F.arrow_udf(decode, "string")(ids)
