@@ -382,37 +382,39 @@ def _weighted(search: Search) -> list[tuple[Path, float, float]]:
     return out
 
 
-SAMPLE_TYPE = "array<struct<ids:array<int>,log_prob:double,log_inclusion:double>>"
-_ARROW_SAMPLE = pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64())])
+SAMPLE_TYPE = "array<struct<ids:array<int>,log_prob:double,log_inclusion:double,restores_text:boolean>>"
+_ARROW_SAMPLE = pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64()),
+                           ("restores_text", pa.bool_())])
 
 
 def sample_segmentations(text: Column, key: Column, model_file: str, k: int = SAMPLES, seed: int = 0) -> Column:
     """Up to ``k`` distinct segmentations of a whole text, as an array of structs.
 
     Each has its ``ids``, ``log_prob`` and ``log_inclusion``, the log probabilities of the path and
-    of its being among the ``k``. As with the model's own encoder, a space goes before the text.
+    of its being among the ``k``; ``restores_text`` tells whether the ids decode to the text. As with the model's own encoder, a space goes before the text.
     Null counts as empty; an empty text has one sample, the space alone. Rows with equal keys and
     texts get equal samples, and a null key counts as a key of its own.
     """
 
     def sample(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         lattices = once_per_worker(("lattices", model_file), lambda: Lattices(Vocabulary(model_file)))
+        spellings = once_per_worker(("spellings", model_file), lambda: _spellings(model_file))
         for texts, keys in arrays:
             chunks, held, size = [], [], 0
             for value, name in zip(texts, keys):
                 held.append((" " + (value.as_py() or ""), name.as_py()))
                 size += len(held[-1][0])
                 if size >= BATCH_CHARS:
-                    chunks.append(_sample_batch(lattices, held, k, seed))
+                    chunks.append(_sample_batch(lattices, spellings, held, k, seed))
                     held, size = [], 0
             if held:
-                chunks.append(_sample_batch(lattices, held, k, seed))
+                chunks.append(_sample_batch(lattices, spellings, held, k, seed))
             yield pa.concat_arrays(chunks) if chunks else pa.array([], pa.list_(_ARROW_SAMPLE))
 
     return F.arrow_udf(sample, SAMPLE_TYPE)(text, key.cast("string"))
 
 
-def _sample_batch(lattices: Lattices, rows: list[tuple[str, str | None]], k: int, seed: int) -> pa.Array:
+def _sample_batch(lattices: Lattices, spellings: pa.Array, rows: list[tuple[str, str | None]], k: int, seed: int) -> pa.Array:
     vocabulary = lattices.vocabulary
     texts = lattices.places([
         [part for word in WORD.findall(text) for part in (vocabulary.parts(word) if len(word) > LONG_WORD else (word,))]
@@ -423,9 +425,12 @@ def _sample_batch(lattices: Lattices, rows: list[tuple[str, str | None]], k: int
     ids, per_piece = lattice.ids(np.concatenate([p.edges for p, _, _ in flat]))
     piece_bounds = np.cumsum([0, *(len(p.edges) for p, _, _ in flat)])
     bounds = np.concatenate([[0], np.cumsum(per_piece)])[piece_bounds].astype(np.int32)
+    paths = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.astype(np.int32)))
+    wanted = pa.array([text.encode() for text, _ in rows], pa.binary()).take(
+        pa.array(np.repeat(np.arange(len(rows)), [len(found) for found in samples])))
     structs = pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.astype(np.int32))),
-         pa.array([log_p for _, log_p, _ in flat]), pa.array([inclusion for _, _, inclusion in flat])],
+        [paths, pa.array([log_p for _, log_p, _ in flat]), pa.array([inclusion for _, _, inclusion in flat]),
+         pc.equal(_spell(paths, spellings), wanted)],
         fields=list(_ARROW_SAMPLE))
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, samples)]).astype(np.int32)), structs)
 
@@ -440,6 +445,13 @@ def _spellings(model_file: str) -> pa.Array:
         else model.id_to_piece(i).replace(_SPACE, " ").encode() for i in range(model.get_piece_size())], pa.binary())
 
 
+def _spell(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """The bytes that each list of ids spells."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    pieces = spellings.take(ids.flatten())
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pieces), b"")
+
+
 def decode_ids(ids: Column, model_file: str) -> Column:
     """The text that ``ids`` spell, without the space that encoding puts before it; null for null.
 
@@ -449,9 +461,7 @@ def decode_ids(ids: Column, model_file: str) -> Column:
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spellings = once_per_worker(("spellings", model_file), lambda: _spellings(model_file))
         for array in arrays:
-            sizes = pc.fill_null(pc.list_value_length(array), 0).to_numpy()
-            pieces = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), spellings.take(array.flatten()))
-            texts = pc.binary_join(pieces, b"")
+            texts = _spell(array, spellings)
             try:
                 texts = texts.cast(pa.string())
             except pa.ArrowInvalid:

@@ -68,7 +68,7 @@ def test_samples_spell_the_text_and_differ(docs):
     rows = (docs.withColumn("s", F.explode(sample_segmentations(F.col("text"), F.col("doc_id"), PIECES, 3)))
             .select("doc_id", "text", "s.*", decode_ids(F.col("s.ids"), PIECES).alias("back")).collect())
     assert {r["doc_id"] for r in rows} == set(range(len(TEXTS)))
-    assert all(r["back"] == (r["text"] or "") for r in rows)
+    assert all(r["back"] == (r["text"] or "") and r["restores_text"] for r in rows)
     assert len({(r["doc_id"], tuple(r["ids"])) for r in rows}) == len(rows)
 
 
