@@ -8,8 +8,9 @@ set follows one path to the end, which inherits the score; at each step the path
 there become sets of their own, with scores drawn below it.
 
 Pieces never cross the start of a new word, so the lattice is built once for each distinct word
-of a batch. Long words, as in scripts without spaces, are cut wherever no piece reaches across. Random numbers depend only on the row's key, the sample and the place in the text, so
-a row gets the same samples in every run and on every cluster.
+that a worker meets. Long words, as in scripts without spaces, are cut wherever no piece reaches
+across. Random numbers depend only on the row's key, the sample and the place in the text, so a row
+gets the same samples in every run and on every cluster.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import heapq
 import math
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,17 @@ def uniform(seed: np.ndarray, place: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
 
 
+def word_pattern(pieces: list[str]) -> re.Pattern:
+    """A pattern for the words of a text, which no piece crosses.
+
+    Most vocabularies never mix letters with other signs in a piece; there "end." is two words, so
+    that far fewer distinct words make up a text.
+    """
+    letters = re.escape("".join(sorted({c for piece in pieces for c in piece if c.isalpha()})))
+    finer = re.compile(f" *[{letters}]+| *[^ {letters}]+| +") if letters else WORD
+    return finer if all(finer.fullmatch(piece) for piece in pieces) else WORD
+
+
 class Vocabulary:
     """Pieces of a SentencePiece model with byte fallback, for looking up parts of texts."""
 
@@ -60,6 +73,7 @@ class Vocabulary:
         pieces = [model.id_to_piece(i).replace(_SPACE, " ") for i in ids]
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int64)
         self.longest = max(map(len, pieces))
+        self.word = word_pattern(pieces)
         hashes = np.array([self._hash(p) for p in pieces], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids, np.int64)[order]
@@ -77,6 +91,13 @@ class Vocabulary:
                 total = total * _ODD + np.uint64(ord(c) + 1)
         return total
 
+    def words(self, text: str) -> list[str]:
+        """``text`` in words that no piece crosses."""
+        found = self.word.findall(text)
+        if max(map(len, found)) <= LONG_WORD:
+            return found
+        return [part for word in found for part in (self.parts(word) if len(word) > LONG_WORD else (word,))]
+
     def parts(self, word: str) -> list[str]:
         """``word`` cut wherever no piece reaches across, which leaves its paths as they are."""
         chars = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
@@ -227,10 +248,10 @@ class Lattices:
 
     def places(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The places of each text's words in ``all``, which is made or extended to hold them."""
-        new = list(dict.fromkeys(w for text in texts for w in text if w not in self.known))
+        met = dict.fromkeys(chain.from_iterable(texts))
+        new = [word for word in met if word not in self.known]
         if self.all and len(self.all.chars) + sum(map(len, new)) > MAX_CHARS:
-            self.known, self.all = {}, None
-            new = list(dict.fromkeys(w for text in texts for w in text))
+            self.known, self.all, new = {}, None, list(met)
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             added = Lattice(self.vocabulary, new)
@@ -415,10 +436,7 @@ def sample_segmentations(text: Column, key: Column, model_file: str, k: int = SA
 
 
 def _sample_batch(lattices: Lattices, spellings: pa.Array, rows: list[tuple[str, str | None]], k: int, seed: int) -> pa.Array:
-    vocabulary = lattices.vocabulary
-    texts = lattices.places([
-        [part for word in WORD.findall(text) for part in (vocabulary.parts(word) if len(word) > LONG_WORD else (word,))]
-        for text, _ in rows])
+    texts = lattices.places([lattices.vocabulary.words(text) for text, _ in rows])
     lattice = lattices.all
     samples = sample_paths(lattice, texts, [xxhash.xxh3_64_intdigest(repr((seed, key)).encode()) for _, key in rows], k)
     flat = [sample for text in samples for sample in text]

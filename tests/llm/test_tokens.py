@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm import token_files as TF
-from marquee.llm.subword_sampling import Lattice, Vocabulary, decode_ids, sample_paths, sample_segmentations
+from marquee.llm.subword_sampling import WORD, Lattice, Lattices, Vocabulary, decode_ids, sample_paths, sample_segmentations, word_pattern
 from marquee.llm.token_counts import count_tokens
 from marquee.session import new_run_dir
 
@@ -72,6 +72,24 @@ def test_samples_spell_the_text_and_differ(docs):
     assert len({(r["doc_id"], tuple(r["ids"])) for r in rows}) == len(rows)
 
 
+def test_finer_words_leave_the_samples_as_they_are():
+    finer, coarser = Vocabulary(PIECES), Vocabulary(PIECES)
+    coarser.word = WORD
+    assert finer.word.findall(" an end.\nNext²") == [" an", " end", ".\n", "Next", "²"]
+    found = []
+    for vocabulary in (finer, coarser):
+        lattices = Lattices(vocabulary)
+        places = lattices.places([vocabulary.words(" " + (text or "")) for text in TEXTS])
+        samples = sample_paths(lattices.all, places, list(range(len(TEXTS))), 3)
+        found.append([[lattices.all.ids(path.edges)[0].tolist() for path, _, _ in text] for text in samples])
+    assert found[0] == found[1]
+
+
+def test_words_stay_whole_where_a_piece_mixes_letters_and_signs():
+    assert word_pattern([" a", "b", "."]) != WORD
+    assert word_pattern([" a", "b", ".", "b."]) == WORD == word_pattern(["."])
+
+
 def test_inclusion_follows_the_probabilities():
     lattice, seen, chance = Lattice(Vocabulary(PIECES), [" them"]), {}, {}
     for samples in sample_paths(lattice, [np.array([0])] * 4_000, list(range(4_000)), 2):
