@@ -18,9 +18,7 @@ from __future__ import annotations
 import copy
 import heapq
 import math
-import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +35,6 @@ MAX_CHARS = 1_000_000    # characters of words whose lattices a worker keeps fro
 
 LONG_WORD = 24          # characters from which a word is cut where no piece reaches across
 
-WORD = re.compile(r" *[^ ]+| +")
 _SPACE = "▁"
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -50,15 +47,18 @@ def uniform(seed: np.ndarray, place: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
 
 
-def word_pattern(pieces: list[str]) -> re.Pattern:
-    """A pattern for the words of a text, which no piece crosses.
+def kinds(pieces: list[str]) -> np.ndarray:
+    """The kind of each character: 0 for the space, and 1 or 2 for others. No piece mixes these two.
 
-    Most vocabularies never mix letters with other signs in a piece; there "end." is two words, so
-    that far fewer distinct words make up a text.
+    Most vocabularies keep letters apart from other signs; there "end." is two words, so that far
+    fewer distinct words make up a text.
     """
-    letters = re.escape("".join(sorted({c for piece in pieces for c in piece if c.isalpha()})))
-    finer = re.compile(f" *[{letters}]+| *[^ {letters}]+| +") if letters else WORD
-    return finer if all(finer.fullmatch(piece) for piece in pieces) else WORD
+    out = np.ones(0x110000, np.uint8)
+    out[ord(" ")] = 0
+    letters = {c for piece in pieces for c in piece if c.isalpha()}
+    if all(len({c in letters for c in piece.lstrip(" ")}) < 2 for piece in pieces):
+        out[[ord(c) for c in letters]] = 2
+    return out
 
 
 class Vocabulary:
@@ -73,7 +73,7 @@ class Vocabulary:
         pieces = [model.id_to_piece(i).replace(_SPACE, " ") for i in ids]
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int64)
         self.longest = max(map(len, pieces))
-        self.word = word_pattern(pieces)
+        self.kinds = kinds(pieces)
         hashes = np.array([self._hash(p) for p in pieces], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids, np.int64)[order]
@@ -91,25 +91,29 @@ class Vocabulary:
                 total = total * _ODD + np.uint64(ord(c) + 1)
         return total
 
-    def words(self, text: str) -> list[str]:
-        """``text`` in words that no piece crosses."""
-        found = self.word.findall(text)
-        if max(map(len, found)) <= LONG_WORD:
-            return found
-        return [part for word in found for part in (self.parts(word) if len(word) > LONG_WORD else (word,))]
-
-    def parts(self, word: str) -> list[str]:
-        """``word`` cut wherever no piece reaches across, which leaves its paths as they are."""
-        chars = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-        hashes, reach = np.zeros(len(chars), np.uint64), np.arange(1, len(chars) + 1)
-        for size in range(min(self.longest, len(chars))):
-            at = np.arange(len(chars) - size)
-            hashes[at] = hashes[at] * _ODD + chars[at + size] + np.uint64(1)
+    def words(self, chars: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Where words begin in the characters of texts, which begin at ``texts``. No piece crosses a word's start."""
+        kind = self.kinds[chars]
+        first = np.append(True, (kind[1:] != kind[:-1]) & (kind[:-1] != 0))
+        first[texts] = True
+        begins = np.flatnonzero(first)
+        ends = np.append(begins[1:], len(chars))
+        long = np.flatnonzero(ends - begins > LONG_WORD)
+        if not len(long):
+            return begins
+        inner = [a + self.cuts(chars[a:b]) for a, b in zip(begins[long].tolist(), ends[long].tolist())]
+        return np.sort(np.concatenate([begins, *inner]))
+
+    def cuts(self, word: np.ndarray) -> np.ndarray:
+        """The places inside ``word`` where no piece reaches across; cutting there leaves its paths as they are."""
+        hashes, reach = np.zeros(len(word), np.uint64), np.arange(1, len(word) + 1)
+        for size in range(min(self.longest, len(word))):
+            at = np.arange(len(word) - size)
+            hashes[at] = hashes[at] * _ODD + word[at + size] + np.uint64(1)
             known = at[self.find(hashes[at]) >= 0]
             reach[known] = known + size + 1
         furthest = np.maximum.accumulate(reach)
-        cuts = [0, *(np.flatnonzero(furthest == np.arange(1, len(chars) + 1)) + 1).tolist()]
-        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+        return np.flatnonzero(furthest[:-1] == np.arange(1, len(word))) + 1
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Position of each hash in ``ids``, or -1."""
@@ -131,47 +135,50 @@ class Lattice:
     that a random number picks the first edge that reaches it. ``first`` is each character's first edge.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words: list[str]):
+    def __init__(self, vocabulary: Vocabulary, chars: np.ndarray, lengths: np.ndarray):
         self.vocabulary = vocabulary
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
         self.ends = np.cumsum(lengths)
         self.starts = self.ends - lengths
-        self.chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
+        self.chars = chars
         n = len(self.chars)
         left = np.repeat(self.ends, lengths) - np.arange(n)
-        hashes, at = np.zeros(n, np.uint64), np.arange(n)
-        froms, sizes, pieces = [], [], []
+        # Characters are numbered from the ends of the words backwards.
+        at = np.argsort(left.astype(np.int16) if lengths.max() < 1 << 15 else left, kind="stable")
+        by_rank, distance = at, left[at]
+        self.rank = np.empty(n, np.int64)
+        self.rank[at] = np.arange(n)
+        hashes = np.zeros(n, np.uint64)
+        found_at = []
         for size in range(min(vocabulary.longest, int(lengths.max()))):
             at = at[left[at] > size]
             hashes[at] = hashes[at] * _ODD + self.chars[at + size] + np.uint64(1)
             found = vocabulary.find(hashes[at])
             # A character without a piece of its own is spelt in bytes.
-            known = found >= 0 if size else np.ones(n, bool)
-            froms.append(at[known])
-            sizes.append(np.full(len(froms[-1]), size))
-            pieces.append(found[known])
-        origin, size, piece = np.concatenate(froms), np.concatenate(sizes), np.concatenate(pieces)
-        # From the ends of the words backwards, edges of one character side by side.
-        order = np.argsort(left[origin] * n + origin, kind="stable")
-        origin, size, piece = origin[order], size[order], piece[order]
+            known = np.flatnonzero(found >= 0) if size else np.arange(n)
+            found_at.append((at[known], found[known]))
+        # Edges of one character stand side by side, the shortest first.
+        counts = np.bincount(np.concatenate([self.rank[here] for here, _ in found_at]), minlength=n)
+        firsts = np.cumsum(counts) - counts
+        free = firsts.copy()
+        origin, size, piece = np.empty((3, int(counts.sum())), np.int64)
+        for length, (here, found) in enumerate(found_at):
+            rank = self.rank[here]
+            slot = free[rank]
+            free[rank] += 1
+            origin[slot], size[slot], piece[slot] = here, length, found
         width = 1 + (self.chars[origin] > 0x7F) + (self.chars[origin] > 0x7FF) + (self.chars[origin] > 0xFFFF)
         weight = np.where(piece < 0, vocabulary.byte_weight * width, vocabulary.weights[piece])
-        firsts = np.flatnonzero(np.diff(origin, prepend=-1))
-        counts = np.diff(np.append(firsts, len(origin)))
         # Weight of all paths from each character to the end of its word.
         total = np.zeros(n + 1)
-        distance = left[origin[firsts]]
         bounds = np.flatnonzero(np.diff(distance, prepend=0, append=0))
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             e = slice(int(firsts[a]), int(firsts[b]) if b < len(firsts) else len(origin))
             weight[e] += np.where(size[e] + 1 < distance[a], total[origin[e] + size[e] + 1], 0)
             here = firsts[a:b] - firsts[a]
             best = np.maximum.reduceat(weight[e], here)
-            total[origin[firsts[a:b]]] = best + np.log(np.add.reduceat(np.exp(weight[e] - np.repeat(best, counts[a:b])), here))
+            total[by_rank[a:b]] = best + np.log(np.add.reduceat(np.exp(weight[e] - np.repeat(best, counts[a:b])), here))
         self.log_chance = weight - total[origin]
         self.origin, self.size, self.piece = origin.astype(np.int32), size.astype(np.int8), piece.astype(np.int32)
-        self.rank = np.empty(n, np.int64)
-        self.rank[origin[firsts]] = np.arange(n)
         so_far = np.cumsum(np.exp(self.log_chance))
         within = so_far - np.repeat(so_far[firsts] - np.exp(self.log_chance[firsts]), counts)
         self.upto = np.repeat(np.arange(n), counts) + np.minimum(within, 1)
@@ -243,20 +250,29 @@ class Lattices:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.binary())      # words, as UTF-32
         self.all: Lattice | None = None
 
-    def places(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """The places of each text's words in ``all``, which is made or extended to hold them."""
-        met = dict.fromkeys(chain.from_iterable(texts))
-        new = [word for word in met if word not in self.known]
-        if self.all and len(self.all.chars) + sum(map(len, new)) > MAX_CHARS:
-            self.known, self.all, new = {}, None, list(met)
-        if new:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            added = Lattice(self.vocabulary, new)
+    def places(self, texts: list[str]) -> list[np.ndarray]:
+        """The places of each text's words in ``all``, which is made or extended to hold them. No text may be empty."""
+        chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
+        starts = np.cumsum([0, *map(len, texts)])[:-1]
+        begins = self.vocabulary.words(chars, starts)
+        bounds = (np.append(begins, len(chars)) * 4).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(chars)]).dictionary_encode()
+        met = words.dictionary
+        places = pc.index_in(met, value_set=self.known)      # null for new words
+        if self.all and len(self.all.chars) + (pc.sum(pc.binary_length(met.filter(places.is_null()))).as_py() or 0) // 4 > MAX_CHARS:
+            self.known, self.all = self.known[:0], None
+            places = pa.nulls(len(met), pa.int32())
+        new = met.filter(places.is_null())
+        if len(new):
+            added = Lattice(self.vocabulary, np.frombuffer(b"".join(new.to_pylist()), "<u4"),
+                            pc.binary_length(new).to_numpy().astype(np.int64) // 4)
             self.all = self.all.joined(added) if self.all else added
-        return [np.fromiter(map(self.known.__getitem__, text), np.int64, len(text)) for text in texts]
+            places = pc.replace_with_mask(places, places.is_null(), pa.array(np.arange(len(new), dtype=np.int32) + len(self.known)))
+            self.known = pa.concat_arrays([self.known, new])
+        return np.split(places.to_numpy().astype(np.int64)[words.indices.to_numpy()], np.searchsorted(begins, starts[1:]))
 
 
 class Path:
@@ -436,7 +452,7 @@ def sample_segmentations(text: Column, key: Column, model_file: str, k: int = SA
 
 
 def _sample_batch(lattices: Lattices, spellings: pa.Array, rows: list[tuple[str, str | None]], k: int, seed: int) -> pa.Array:
-    texts = lattices.places([lattices.vocabulary.words(text) for text, _ in rows])
+    texts = lattices.places([text for text, _ in rows])
     lattice = lattices.all
     samples = sample_paths(lattice, texts, [xxhash.xxh3_64_intdigest(repr((seed, key)).encode()) for _, key in rows], k)
     flat = [sample for text in samples for sample in text]

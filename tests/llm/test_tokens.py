@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm import token_files as TF
-from marquee.llm.subword_sampling import WORD, Lattice, Lattices, Vocabulary, decode_ids, sample_paths, sample_segmentations, word_pattern
+from marquee.llm.subword_sampling import Lattices, Vocabulary, decode_ids, kinds, sample_paths, sample_segmentations
 from marquee.llm.token_counts import count_tokens
 from marquee.session import new_run_dir
 
@@ -74,25 +74,29 @@ def test_samples_spell_the_text_and_differ(docs):
 
 def test_finer_words_leave_the_samples_as_they_are():
     finer, coarser = Vocabulary(PIECES), Vocabulary(PIECES)
-    coarser.word = WORD
-    assert finer.word.findall(" an end.\nNext²") == [" an", " end", ".\n", "Next", "²"]
+    coarser.kinds = kinds([" "])
+    text = np.frombuffer(" an  end.\nNext²".encode("utf-32-le"), "<u4")
+    assert finer.words(text, np.array([0])).tolist() == [0, 3, 8, 10, 14]
+    assert coarser.words(text, np.array([0, 6])).tolist() == [0, 3, 6]
     found = []
     for vocabulary in (finer, coarser):
         lattices = Lattices(vocabulary)
-        places = lattices.places([vocabulary.words(" " + (text or "")) for text in TEXTS])
+        places = lattices.places([" " + (text or "") for text in TEXTS])
         samples = sample_paths(lattices.all, places, list(range(len(TEXTS))), 3)
         found.append([[lattices.all.ids(path.edges)[0].tolist() for path, _, _ in text] for text in samples])
     assert found[0] == found[1]
 
 
-def test_words_stay_whole_where_a_piece_mixes_letters_and_signs():
-    assert word_pattern([" a", "b", "."]) != WORD
-    assert word_pattern([" a", "b", ".", "b."]) == WORD == word_pattern(["."])
+def test_letters_and_signs_are_one_kind_where_a_piece_mixes_them():
+    assert kinds([" a", "b", "."])[[ord(c) for c in " ab."]].tolist() == [0, 2, 2, 1]
+    assert kinds([" a", "b", ".", "b."])[[ord(c) for c in " ab."]].tolist() == [0, 1, 1, 1]
 
 
 def test_inclusion_follows_the_probabilities():
-    lattice, seen, chance = Lattice(Vocabulary(PIECES), [" them"]), {}, {}
-    for samples in sample_paths(lattice, [np.array([0])] * 4_000, list(range(4_000)), 2):
+    lattices, seen, chance = Lattices(Vocabulary(PIECES)), {}, {}
+    words = lattices.places([" them"] * 4_000)
+    lattice = lattices.all
+    for samples in sample_paths(lattice, words, list(range(4_000)), 2):
         for path, log_prob, _ in samples:
             ids = tuple(lattice.ids(path.edges)[0])
             seen[ids] = seen.get(ids, 0) + 1
