@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.documents import DOCUMENT_ROLES
 from marquee.operators.joins import lookup_join, semi_join
+from marquee.operators.ranking import global_rank
 from marquee.sources.catalog import Catalog
 
 # Change entities whose change fans out through a link table.
@@ -142,19 +143,43 @@ def late_changes(change_feed: DataFrame, commits: DataFrame, pipeline: str = "mo
 
     A change is late when a confirmed commit of ``pipeline`` was made before the change
     arrived and its cursor is at or after the change's time; ``passed_by`` is the smallest
-    such batch, also if commit times are out of order. The log has one row for each run of one
-    pipeline; it goes to every task as a single array.
+    such batch, also if commit times are out of order.
     """
-    confirmed = commits.where((F.col("pipeline") == F.lit(pipeline)) & F.col("cursor_ts").isNotNull())
-    # A replayed batch was first committed when it first appears.
-    first = confirmed.groupBy("batch_id", "cursor_ts").agg(F.min("committed_at").alias("committed_at"))
-    log = first.groupBy().agg(F.array_sort(F.collect_list(F.struct("batch_id", "cursor_ts", "committed_at"))).alias("log"))
+    log = commits.where((F.col("pipeline") == F.lit(pipeline)) & F.col("cursor_ts").isNotNull() & F.col("batch_id").isNotNull())
     changes = change_feed.where(F.col("updated_at").isNotNull()).dropDuplicates(["lsn"]).select(
         "lsn", "entity", "id", "updated_at", "received_at")
-    passing = F.filter("log", lambda c: (c["committed_at"] < F.col("received_at")) & (c["cursor_ts"] >= F.col("updated_at")))
-    # A single row joined to every change: the pipeline's commit log in order of batches.
-    return (changes.join(F.broadcast(log), how="cross").withColumn("passed_by", F.get(passing, F.lit(0))["batch_id"])
-            .where(F.col("passed_by").isNotNull()).drop("log"))
+    late = late_events(changes.withColumn("event_time", F.col("updated_at")), log, pipeline).drop("event_time")
+    passed = _first_to_pass(late.select("received_at", "updated_at").distinct(), log)
+    return late.join(passed, ["received_at", "updated_at"]).select(*changes.columns, "passed_by")
+
+
+def _first_to_pass(moments: DataFrame, log: DataFrame) -> DataFrame:
+    """``passed_by`` for each ``received_at`` and ``updated_at``: the smallest batch committed before the one
+    whose cursor is at or after the other.
+
+    Moments and commits are ranked by time. The commits before a rank fill one block of ranks for each
+    1 among its binary digits, so a moment meets few blocks however long the log is. Within a block,
+    the smallest batch so far is carried from late cursors to early ones, hour by hour.
+    """
+    both = (moments.select(F.col("received_at").alias("at"), F.col("updated_at").alias("time"), F.lit(None).cast("long").alias("batch"))
+            # A replayed batch was first committed when it first appears.
+            .unionByName(log.groupBy(F.col("batch_id").alias("batch"), F.col("cursor_ts").alias("time"))
+                         .agg(F.min("committed_at").alias("at"))))
+    ranked = global_rank(both, [F.col("at"), F.col("batch").isNotNull(), F.col("time"), F.col("batch")])
+    digits = ranked.count().bit_length()
+    is_moment, odd = F.col("batch").isNull(), F.col("block") % 2 == 1
+    # The block before an odd one is even, so commits are needed in even blocks only.
+    placed = (ranked.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(digits))))
+              .withColumn("block", F.expr("shiftright(rank, level)")).where(odd == is_moment)
+              .withColumn("block", F.col("block") - is_moment.cast("long"))
+              .withColumn("hour", F.floor(F.unix_micros("time") / F.lit(3_600_000_000))))
+    block = ["level", "block"]
+    later = placed.groupBy(*block, "hour").agg(F.min("batch").alias("batch")).select(*block, "hour", F.min("batch").over(
+        Window.partitionBy(*block).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)).alias("later"))
+    within = F.min("batch").over(Window.partitionBy(*block, "hour").orderBy(F.desc("time")))
+    return (placed.withColumn("within", within).where(is_moment).join(later, [*block, "hour"])
+            .groupBy(F.col("at").alias("received_at"), F.col("time").alias("updated_at"))
+            .agg(F.min(F.least("within", "later")).alias("passed_by")).where(F.col("passed_by").isNotNull()))
 
 
 def late_events(events: DataFrame, commits: DataFrame, pipeline: str = "movies") -> DataFrame:

@@ -1,8 +1,13 @@
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.operators.joins import fits_broadcast, hot_keys, lookup_join
+from marquee.operators.quality import late_changes
 from marquee.operators.ranking import global_rank
+from marquee.sources.commits import instant
 
 from tests.compare import assert_same, spark_rows
 
@@ -40,17 +45,21 @@ def test_global_rank_over_many_partitions(spark):
     assert sorted((r["v"], r["rank"]) for r in ranked) == [(i, i + 1) for i in range(5000)]
 
 
-def test_late_changes_with_commit_times_out_of_order(spark):
-    from marquee.operators.quality import late_changes
-    from marquee.sources.commits import instant
-
+@pytest.mark.parametrize("size", [4, 300])
+def test_late_changes_with_commit_times_out_of_order(spark, size):
     # Made-up minutes: (batch, cursor, committed); batch 2 was committed after batch 3.
     log = [(1, 10, 20), (2, 30, 60), (3, 40, 45), (1, 10, 70)]
-    feed = [(n, updated, received) for n, (updated, received) in
-            enumerate([(5, 15), (5, 25), (25, 50), (25, 65), (41, 99), (10, 20), (10, 21)])]
+    feed = [(5, 15), (5, 25), (25, 50), (25, 65), (41, 99), (10, 20), (10, 21)]
+    if size > len(log):
+        rng = random.Random(size)
+        log = [(rng.randrange(size), rng.randrange(900), rng.randrange(900)) for _ in range(size)]
+        feed = [(rng.randrange(900), rng.randrange(900)) for _ in range(size)]
     commits = spark.createDataFrame([("movies", b, instant(c * 60_000_000), "f", instant(m * 60_000_000)) for b, c, m in log],
                                     "pipeline string, batch_id long, cursor_ts timestamp, cursor_id string, committed_at timestamp")
-    changes = spark.createDataFrame([(n, "film_work", "f", instant(u * 60_000_000), instant(r * 60_000_000)) for n, u, r in feed],
+    changes = spark.createDataFrame([(n, "film_work", "f", instant(u * 60_000_000), instant(r * 60_000_000))
+                                     for n, (u, r) in enumerate(feed)],
                                     "lsn long, entity string, id string, updated_at timestamp, received_at timestamp")
-    wanted = {n: min(b for b, c, m in log if m < r and c >= u) for n, u, r in feed if any(m < r and c >= u for b, c, m in log)}
-    assert {r["lsn"]: r["passed_by"] for r in late_changes(changes, commits).collect()} == wanted == {1: 1, 2: 3, 3: 2, 6: 1}
+    passed = {n: [b for b, c, m in log if m < r and c >= u] for n, (u, r) in enumerate(feed)}
+    wanted = {n: min(batches) for n, batches in passed.items() if batches}
+    assert {r["lsn"]: r["passed_by"] for r in late_changes(changes, commits).collect()} == wanted
+    assert size > 4 or wanted == {1: 1, 2: 3, 3: 2, 6: 1}
