@@ -2,11 +2,10 @@
 
 Documents that share a passage are found by the hashes of runs of neighbouring lines with just
 enough text: each repeated run leads from every document that holds it to the first that does.
-Such a pair is aligned line by line with patience diff: lines that stand once in either document
-are matched, the longest run of matches in the same order holds, and equal lines next to it join
-it. Lines that repeat within a document can't be aligned so; of them, the runs that both documents
-hold count. Blocks of enough text are deleted from the later document, so that every passage stays
-where it came first.
+Such a pair is aligned with patience diff: passages that stand once in either document are matched,
+the longest run of matches in the same order holds, and equal lines next to a match join it. What is
+left is aligned again, so passages that moved are found too. The aligned blocks are deleted from the
+later document, so that every passage stays where it came first.
 """
 
 from __future__ import annotations
@@ -47,63 +46,56 @@ def runs(hashes: list[int], sizes: list[int], min_chars: int) -> tuple[np.ndarra
     return first, end, ((total[end] - total[first]) * back[first]).view(np.int64)
 
 
-def patience_match(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
-    """Positions of equal lines in two documents, as patience diff aligns them.
+def in_order(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest part of ``matches`` in which both places rise; the first places must rise already."""
+    tails: list[int] = []
+    ends: list[int] = []
+    back: list[int] = []
+    for k, (_, j) in enumerate(matches):
+        at = bisect_left(tails, j)
+        back.append(ends[at - 1] if at else -1)
+        tails[at:at + 1], ends[at:at + 1] = [j], [k]
+    out, k = [], ends[-1] if ends else -1
+    while k >= 0:
+        out.append(matches[k])
+        k = back[k]
+    return out[::-1]
 
-    After the longest run in order, the lines left over are aligned again, so a passage that
-    moved is found as well.
+
+def common_blocks(later: list[int], sizes: list[int], earlier: list[int], min_chars: int) -> list[tuple[int, int, int]]:
+    """Blocks of ``min_chars`` characters or more that patience diff aligns in two documents.
+
+    Each is its first line in the later document, that in the earlier one, and how many lines it has.
+    Every line of the later document that is part of such a common block is in one of them.
     """
-    matched: list[tuple[int, int]] = []
-    free_a, free_b = set(range(len(later))), set(range(len(earlier)))
-    while True:
-        count_a, count_b = Counter(later[i] for i in free_a), Counter(earlier[j] for j in free_b)
-        where = {earlier[j]: j for j in free_b if count_b[earlier[j]] == 1}
-        once = [(i, where[later[i]]) for i in sorted(free_a) if count_a[later[i]] == 1 and later[i] in where]
-        if not once:
-            return matched
-        # Longest increasing run of positions in the earlier document.
-        tails: list[int] = []
-        ends: list[int] = []
-        back = [-1] * len(once)
-        for k, (_, j) in enumerate(once):
-            at = bisect_left(tails, j)
-            back[k] = ends[at - 1] if at else -1
-            tails[at:at + 1], ends[at:at + 1] = [j], [k]
-        k = ends[-1]
-        while k >= 0:
-            i, j = once[k]
-            k = back[k]
-            if i not in free_a or j not in free_b:
-                continue
-            free_a.discard(i)
-            free_b.discard(j)
-            matched.append((i, j))
-            for step in (1, -1):
-                x, y = i + step, j + step
-                while x in free_a and y in free_b and later[x] == earlier[y]:
-                    free_a.discard(x)
-                    free_b.discard(y)
-                    matched.append((x, y))
-                    x, y = x + step, y + step
-
-
-def common_blocks(later: list[int], sizes: list[int], earlier: list[int], min_chars: int) -> list[int]:
-    """Positions of the later document's lines in common blocks of ``min_chars`` characters or more."""
-    found: list[int] = []
-    block: list[int] = []
-    before = (-2, -2)
-    for i, j in [*sorted(patience_match(later, earlier)), (-9, -9)]:
-        if (i, j) != (before[0] + 1, before[1] + 1):
-            if sum(sizes[x] for x in block) >= min_chars:
-                found += block
-            block = []
-        block.append(i)
-        before = (i, j)
     # Lines that only the earlier document has are in no common run, so their size is of no account.
     size = dict(zip(later, sizes))
-    first, end, names = runs(later, sizes, min_chars)
-    common = np.isin(names, runs(earlier, [size.get(x, 0) for x in earlier], min_chars)[2])
-    return sorted({*found, *(x for a, b in zip(first[common].tolist(), end[common].tolist()) for x in range(a, b))})
+    places: dict[int, set[int]] = {}
+    for j, name in zip(*(x.tolist() for x in runs(earlier, [size.get(x, 0) for x in earlier], min_chars)[::2])):
+        places.setdefault(name, set()).add(j)
+    left = sorted({run for run in zip(*(x.tolist() for x in runs(later, sizes, min_chars))) if run[2] in places})
+    blocks: list[tuple[int, int, int]] = []
+    aligned = np.zeros(len(later), bool)
+    while left:
+        count = Counter(name for _, _, name in left)
+        once = [(i, min(places[name])) for i, _, name in left if count[name] == 1 and len(places[name]) == 1]
+        if not once:
+            # Only passages that repeat within a document are left; each goes with the first of its like.
+            return blocks + [(i, min(places[name]), end - i) for i, end, name in left]
+        i = j = n = 0
+        for a, b in in_order(once):
+            if a < i + n and a - i == b - j:
+                continue            # part of the block before
+            i, j, n = a, b, 0
+            while i and j and later[i - 1] == earlier[j - 1]:
+                i, j = i - 1, j - 1
+            while i + n < len(later) and j + n < len(earlier) and later[i + n] == earlier[j + n]:
+                n += 1
+            blocks.append((i, j, n))
+            aligned[i:i + n] = True
+        open_lines = np.concatenate([[0], np.cumsum(~aligned)]).tolist()
+        left = [run for run in left if open_lines[run[1]] > open_lines[run[0]]]
+    return blocks
 
 
 def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -140,7 +132,8 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         for batch in batches:
             keys, found = [], []
             for doc, hashes, sizes, earlier in zip(*(batch.column(i) for i in range(4))):
-                positions = common_blocks(hashes.as_py(), sizes.as_py(), earlier.as_py(), min_chars)
+                blocks = common_blocks(hashes.as_py(), sizes.as_py(), earlier.as_py(), min_chars)
+                positions = sorted({line for first, _, n in blocks for line in range(first, first + n)})
                 if positions:
                     keys.append(doc.as_py())
                     found.append(positions)

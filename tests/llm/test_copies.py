@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_copies
 from marquee.llm.decontamination import contamination
-from marquee.llm.line_dedup import patience_match, remove_repeated_lines
+from marquee.llm.line_dedup import common_blocks, remove_repeated_lines
 from marquee.llm.near_dedup import near_duplicates
 from marquee.llm.syncmers import compare_with_edits
 
@@ -132,6 +132,26 @@ def test_passages_of_frequent_or_repeated_lines(spark):
     assert {r["doc_id"]: r["text"] for r in got} == dict(rows) | {4: "z", 6: "w"}
 
 
-def test_patience_match_aligns_moved_blocks():
-    assert sorted(patience_match([1, 2, 3, 9, 4, 5], [4, 5, 7, 1, 2, 3])) == [(0, 3), (1, 4), (2, 5), (4, 0), (5, 1)]
-    assert patience_match([1, 1], [1, 1]) == []
+def test_alignment_finds_moved_and_repeated_blocks():
+    # Lines of one character each; two make a block.
+    assert sorted(common_blocks([1, 2, 3, 9, 4, 5], [1] * 6, [4, 5, 7, 1, 2, 3], 2)) == [(0, 3, 3), (4, 0, 2)]
+    assert {i for first, _, n in common_blocks([1, 1, 1], [1] * 3, [1, 1], 2) for i in range(first, first + n)} == {0, 1, 2}
+
+
+def test_aligned_lines_equal_brute_force():
+    rng = random.Random(8)
+    for _ in range(3_000):
+        kinds = rng.choice([2, 4, 12])
+        later, earlier = ([rng.randint(1, kinds) for _ in range(rng.randint(0, 14))] for _ in range(2))
+        size = [rng.randint(0, 4) for _ in range(kinds + 1)]
+        wanted = set()
+        for i in range(len(later)):
+            for j in range(len(earlier)):
+                n = 0
+                while i + n < len(later) and j + n < len(earlier) and later[i + n] == earlier[j + n]:
+                    n += 1
+                    if sum(size[x] for x in later[i:i + n]) >= 5:
+                        wanted.update(range(i, i + n))
+        blocks = common_blocks(later, [size[x] for x in later], earlier, 5)
+        assert all(later[i:i + n] == earlier[j:j + n] for i, j, n in blocks)
+        assert {line for i, _, n in blocks for line in range(i, i + n)} == wanted
