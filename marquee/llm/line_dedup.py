@@ -70,18 +70,20 @@ def common_blocks(later: list[int], sizes: list[int], earlier: list[int], min_ch
     """
     # Lines that only the earlier document has are in no common run, so their size is of no account.
     size = dict(zip(later, sizes))
-    places: dict[int, set[int]] = {}
-    for j, name in zip(*(x.tolist() for x in runs(earlier, [size.get(x, 0) for x in earlier], min_chars)[::2])):
-        places.setdefault(name, set()).add(j)
-    left = sorted({run for run in zip(*(x.tolist() for x in runs(later, sizes, min_chars))) if run[2] in places})
+    place: dict[int, int] = {}
+    times: Counter[int] = Counter()
+    for j, name in sorted(set(zip(*(x.tolist() for x in runs(earlier, [size.get(x, 0) for x in earlier], min_chars)[::2])))):
+        place.setdefault(name, j)
+        times[name] += 1
+    left = sorted({run for run in zip(*(x.tolist() for x in runs(later, sizes, min_chars))) if run[2] in place})
     blocks: list[tuple[int, int, int]] = []
     aligned = np.zeros(len(later), bool)
     while left:
         count = Counter(name for _, _, name in left)
-        once = [(i, min(places[name])) for i, _, name in left if count[name] == 1 and len(places[name]) == 1]
+        once = [(i, place[name]) for i, _, name in left if count[name] == 1 and times[name] == 1]
         if not once:
             # Only passages that repeat within a document are left; each goes with the first of its like.
-            return blocks + [(i, min(places[name]), end - i) for i, end, name in left]
+            return blocks + [(i, place[name], end - i) for i, end, name in left]
         i = j = n = 0
         for a, b in in_order(once):
             if a < i + n and a - i == b - j:
