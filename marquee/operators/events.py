@@ -48,17 +48,24 @@ def linked_films(links: DataFrame, key: str, refs: DataFrame) -> DataFrame:
 
 
 def touched_films(events: DataFrame, catalog: Catalog) -> DataFrame:
-    """``film_id`` and the event's other columns for every film that an event touches.
+    """Each film that an event touches: ``film_id``, the number of its ``events`` and their earliest time, ``oldest``.
 
     A film is touched by its own events, whether it (still) exists or not, and by those of every
-    genre and person that its links name, in any role. A film may be touched by one event over several links.
+    genre and person that its links name, in any role. ``events`` holds each event once, and an event
+    counts once for a film, however many links lead to it. Events are counted for each genre and person
+    before these meet their links, so the work grows with the links and not with links times events.
     """
-    def of(entity: str) -> DataFrame:
-        return events.where(F.col("entity") == entity).drop("entity")
+    changed = events.groupBy("entity", "id").agg(F.count(F.lit(1)).alias("events"), F.min("event_time").alias("oldest"))
 
-    return (of("film_work").withColumnRenamed("id", "film_id")
-            .unionByName(linked_films(catalog.genre_film_work, "genre_id", of("genre")))
-            .unionByName(linked_films(catalog.person_film_work, "person_id", of("person"))))
+    def of(entity: str) -> DataFrame:
+        return changed.where(F.col("entity") == entity).withColumn("ref", F.col("id"))
+
+    touches = (of("film_work").withColumnRenamed("id", "film_id")
+               .unionByName(linked_films(catalog.genre_film_work, "genre_id", of("genre")))
+               .unionByName(linked_films(catalog.person_film_work, "person_id", of("person"))))
+    # Partitioned by film, both the removal of repeated links and the sums need no other shuffle.
+    return (touches.repartition("film_id").distinct().groupBy("film_id")
+            .agg(F.sum("events").alias("events"), F.min("oldest").alias("oldest")))
 
 
 def documents_or_deletions(films: DataFrame, catalog: Catalog) -> DataFrame:

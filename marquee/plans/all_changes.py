@@ -105,10 +105,8 @@ def repair_late_changes(catalog: Catalog | Callable[[], Catalog], changes: DataF
     late = late_events(events, log.read(), pipeline).join(repaired.read(), ["feed", "lsn"], "left_anti").checkpoint()
     write = target.begin(f"repair {uuid.uuid4().hex}")
     source = read_source(catalog, write)
-    touches = touched_films(late.select("feed", "lsn", "entity", "id", "event_time"), source)
-    films = (touches.groupBy("film_id", "feed", "lsn").agg(F.min("event_time").alias("at"))
-             .groupBy(F.col("film_id").alias("id")).agg(F.count(F.lit(1)).alias("late_events"), F.min("at").alias("oldest_change"))
-             .checkpoint())
+    films = touched_films(late, source).select(
+        F.col("film_id").alias("id"), F.col("events").alias("late_events"), F.col("oldest").alias("oldest_change")).checkpoint()
     stored = write.store(as_target_rows(documents_or_deletions(films, source)))
     if not films.isEmpty():
         write.publish()

@@ -45,13 +45,12 @@ def stream_all_changes(spark: SparkSession, changes_path: str, links_path: str,
     touches = VersionedTable(spark, touches_path, TOUCH_SCHEMA, "epoch")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        new = batch.select("feed", "lsn", "entity", "id").checkpoint()
+        new = batch.select("entity", "id", "event_time").checkpoint()
         if new.isEmpty():
             return
         write = target.begin(f"all changes {checkpoint}", epoch_id + 1)
         source = write.reading(load_catalog)
-        films = (touched_films(new, source).distinct().groupBy(F.col("film_id").alias("id"))
-                 .agg(F.count(F.lit(1)).alias("events")).checkpoint())
+        films = touched_films(new, source).select(F.col("film_id").alias("id"), "events").checkpoint()
         write.store(as_target_rows(documents_or_deletions(films.select("id"), source)))
         touches.write(films, epoch_id)
         write.publish()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.operators.documents import film_documents
+from marquee.operators.events import touched_films
 from marquee.plans import all_changes as A
 from marquee.schema import DOCUMENT_FIELDS
 from marquee.session import new_run_dir
@@ -14,6 +15,7 @@ from marquee.sqlfiles import load_sql
 from marquee.streaming.all_changes import stream_all_changes, touched
 from tests.compare import assert_same, duck_rows, spark_rows
 from tests.conftest import data_root, duck
+from tests.fixtures import day, edge_catalog
 
 TABLES = ("film_work", "genre", "person", "genre_film_work", "person_film_work", "change_feed", "link_feed", "deletion_feed", "sync_commits")
 
@@ -45,6 +47,14 @@ def test_second_run_returns_nothing(spark, sf001):
     assert again().count() == 0 and log.read().count() == 1
 
 
+def test_one_row_for_a_film_whatever_its_events(spark):
+    # Made-up events: three of a genre that f1 is linked to twice, one of a person in two roles, one of a missing film.
+    events = spark.createDataFrame([("genre", "g1", day(3)), ("genre", "g1", day(2)), ("genre", "g1", None), ("person", "p3", day(1)),
+                                    ("film_work", "f4", day(1)), ("film_work", "gone", None)], "entity string, id string, event_time timestamp")
+    got = touched_films(events, edge_catalog(spark)).selectExpr("film_id", "events", "day(oldest)").collect()
+    assert sorted(map(tuple, got)) == [("f1", 4, 1), ("f3", 4, 1), ("f4", 4, 1), ("gone", 1, None)]
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_repair_late_changes(spark, name):
     folder = f"{data_root()}/{name}"
