@@ -45,6 +45,16 @@ NUMBER_VALUE = (r'\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)'
                 r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)')
 
 
+def _once(rows: DataFrame, **values: Column) -> DataFrame:
+    """``rows`` with ``values`` as new columns, each computed once for a row.
+
+    Filters and projections on a plain derived column repeat its whole expression for each
+    mention, which would parse a line hundreds of times. They cannot reach into an exploded one.
+    """
+    exploded = F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
+    return rows.select("*", exploded)
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     """Lines plus ``_doc``: the top-level object as ``map<string,variant>``, null if not one object.
 
@@ -55,7 +65,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     exact = F.regexp_replace(F.col("value"), NUMBER_VALUE, '$1"$2"')
     outer = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"line":'), exact, F.lit(',"line_end":true}'))),
                               "$", "map<string,variant>")
-    return (lines.withColumn("_outer", outer)
+    return (_once(lines, _outer=outer)
             .withColumn(_DOC, F.when(F.col("_outer")["line_end"].isNotNull() & F.col("value").rlike(r"^\s*\{"),
                                      F.try_variant_get(F.col("_outer")["line"], "$", "map<string,variant>")))
             .drop("_outer"))
@@ -211,7 +221,7 @@ def classify_bulk_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("status") == "unknown_field", F.lit("unknown_field"))
               .when(~F.col("ok"), F.lit("type"))
               .when(F.col("c_id").isNull(), F.lit("missing_id")))
-    return conv.withColumn("reason", reason)
+    return _once(conv, reason=reason)
 
 
 def output_columns(classified: DataFrame) -> DataFrame:

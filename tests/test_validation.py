@@ -93,3 +93,8 @@ def test_one_whole_object_and_numbers_as_written(spark):
     docs = {r["line_no"]: r for r in V.validate_bulk_file(df).collect()}
     assert docs[0]["id"] == "1.50" and docs[0]["title"] == 'a 2.50 " 3'
     assert docs[5]["id"] == "1e3" and docs[5]["genre"] == ["12.50"]
+
+
+def test_a_line_is_parsed_once(spark, sf001):
+    plan = jobs.latest_bulk_documents(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
