@@ -11,7 +11,10 @@ import re
 import sys
 import types
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -126,6 +129,33 @@ def _analyze_tail(values: pd.Series) -> pd.Series:
 analyze_tail_udf = _analyze_tail.asNondeterministic()
 
 
+_POSTINGS = T.ArrayType(T.StructType([T.StructField("term", T.StringType()), T.StructField("positions", T.ArrayType(T.IntegerType()))]))
+
+
+@F.arrow_udf(_POSTINGS)
+def postings_udf(forms: pa.Array, positions: pa.Array) -> pa.Array:
+    """Terms of each row's tokens, with their ascending positions.
+
+    ``forms`` holds lower-cased tokens without English stop words, ``positions`` where each stands.
+    """
+    sizes = pc.fill_null(pc.list_value_length(forms), 0).to_numpy(zero_copy_only=False)
+    tokens_, at = forms.flatten().dictionary_encode(), positions.flatten().to_numpy(zero_copy_only=False)
+    stems = _per_distinct(pd.Series(tokens_.dictionary.to_pylist(), dtype=object), analyze_after_english_stop)
+    # Numbers for the terms; -1 marks a token removed as a Russian stop word.
+    numbers, terms = pd.factorize(stems)
+    term = numbers[tokens_.indices.to_numpy(zero_copy_only=False)] if len(numbers) else np.zeros(0, np.int64)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((at, term, row))
+    order = order[term[order] >= 0]
+    row, term, at = row[order], term[order], at[order]
+    starts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(term, prepend=-1) != 0))
+    found = pa.StructArray.from_arrays(
+        [pa.array(terms, pa.string()).take(pa.array(term[starts])),
+         pa.ListArray.from_arrays(pa.array(np.append(starts, len(at)), pa.int32()), pa.array(at, pa.int32()))], ["term", "positions"])
+    ends = np.cumsum(np.bincount(row[starts], minlength=len(sizes)))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), found)
+
+
 # Ship the analyzer's Python code with the UDFs themselves, so executors need no installed
 # copy of this package.
 for _name in ("marquee.functions.porter", "marquee.functions.russian",

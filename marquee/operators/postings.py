@@ -1,16 +1,16 @@
 """Index tables built from film documents: analysed text postings, keyword and nested postings.
 
-Postings are grouped by ``(field, id, element, term)``. The token rows of one document are
-generated from that document's row, so when the documents arrive hash-partitioned by ``id``
-(as the document build leaves them) the grouping needs no further shuffle.
+Postings are grouped by ``(field, id, element, term)``. Those of one value are made within its row,
+so when the documents arrive hash-partitioned by ``id`` (as the document build leaves them) the
+grouping needs no further shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.text import analyze_tail_udf
+from marquee.functions.text import analyze_tail_udf, is_english_stop, postings_udf, tokens
 from marquee.operators.analysis import lowercase, stop_english, tokenize
 from marquee.schema import NESTED_FIELDS
 
@@ -43,20 +43,21 @@ def document_text_values(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 def postings_from_values(values: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Analyse ``(id, field, element, value)`` rows into posting rows (grouped with ``keep``).
 
-    Tokens are first grouped by their lower-cased form within each value. That grouping
-    reuses the documents' partitioning by ``id`` (no shuffle) and means each distinct
-    token of a value is stemmed once. Stemming can merge several forms into one term
-    ("cuts", "cut"), so a second grouping by term, after the one shuffle, merges their
-    positions.
+    All postings of a value are made from its own row, so tokens are neither sorted nor shuffled:
+    only values are, to bring those with equal keys together, and that reuses the documents'
+    partitioning by ``id``.
     """
     keys = ("field", "id", "element", *keep)
-    tokens_df = stop_english(lowercase(tokenize(values, keys=("id", "field", "element", *keep))))
-    forms = tokens_df.groupBy(*keys, "token").agg(F.collect_list("pos").alias("_pos"))
-    terms = (forms.withColumn("term", analyze_tail_udf("token"))
-             .where(F.col("term").isNotNull()))
-    merged = terms.groupBy(*keys, "term").agg(F.sort_array(F.flatten(F.collect_list("_pos"))).alias("positions"))
-    return merged.select("field", "id", "element", "term", F.size("positions").cast("long").alias("freq"),
-                         "positions", *keep)
+    same = Window.partitionBy("id", *[k for k in keys if k != "id"])
+    whole = (values.withColumn("_values", F.collect_list("value").over(same))
+             .withColumn("_nth", F.row_number().over(same.orderBy("id"))).where("_nth = 1"))
+    found = F.flatten(F.transform("_values", lambda value: F.transform(
+        tokens(value), lambda token, pos: F.struct(F.lower(token).alias("token"), pos.alias("pos")))))
+    # Exploded, the tokens are found once, not once for each column that is taken from them.
+    kept = whole.select(*keys, F.explode(F.array(found)).alias("_found")).select(
+        *keys, F.filter("_found", lambda x: ~is_english_stop(x["token"])).alias("_found"))
+    return (kept.select(*keys, F.explode(postings_udf(F.col("_found.token"), F.col("_found.pos"))).alias("p"))
+            .select("field", "id", "element", "p.term", F.size("p.positions").cast("long").alias("freq"), "p.positions", *keep))
 
 
 def text_postings(docs: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def approx_distinct_terms(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
     No postings are built: each field's distinct tokens are stemmed once and go straight into
     the estimate.
     """
-    tokens = stop_english(lowercase(tokenize(document_text_values(docs), keys=("id", "field", "element"))))
-    terms = tokens.select("field", "token").distinct().withColumn("term", analyze_tail_udf("token"))
+    words = stop_english(lowercase(tokenize(document_text_values(docs), keys=("id", "field", "element"))))
+    terms = words.select("field", "token").distinct().withColumn("term", analyze_tail_udf("token"))
     return (terms.where(F.col("term").isNotNull()).groupBy("field")
             .agg(F.approx_count_distinct("term", rsd).cast("double").alias("approx_terms")))

@@ -114,3 +114,14 @@ def test_signs_of_numbers_are_no_digits(spark):
     from marquee.functions.text import tokens
     df = spark.createDataFrame([("2½ x² Ⅷ ٣.٤",)], "value string")
     assert df.select(tokens(F.col("value"))).first()[0] == ["2", "x", "٣.٤"]
+
+
+def test_postings_of_repeated_rows_without_another_shuffle(spark):
+    # Made-up documents: one comes twice, with different texts.
+    rows = [("a", "Cuts and cut", None), ("a", "the cut", "Dog"), ("b", "и", "")]
+    docs = spark.createDataFrame(rows, "id string, title string, description string").selectExpr(
+        "*", *[f"cast(null as array<string>) as {f}" for f in ("director", "actors_names", "writers_names")]).repartition("id")
+    found = P.text_postings(docs)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r["field"], r["id"], r["term"], r["freq"], r["positions"]) for r in found.collect()) == [
+        ("description", "a", "dog", 1, [0]), ("title", "a", "cut", 3, [0, 1, 2])]
