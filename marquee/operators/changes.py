@@ -15,6 +15,7 @@ skipped when a page ends inside the tie.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,15 +61,21 @@ def affected_roots(catalog: Catalog, cursor_ts, inclusive: bool = True) -> DataF
 
 
 def change_times(catalog: Catalog, cursor_ts) -> DataFrame:
-    """``(id, last_update_at)`` of every film whose sync time is at or after ``cursor_ts``."""
-    affected = affected_roots(catalog, cursor_ts)
-    return greatest_update(catalog.restricted_to(affected))
+    """``(id, last_update_at)`` of every film whose sync time is at or after ``cursor_ts``.
+
+    The newest of a film's times is at or after the cursor only if it is among those that are, so
+    links are looked up among the changed genres and people alone.
+    """
+    def newer(table: DataFrame) -> DataFrame:
+        return table.where(F.col("updated_at") >= F.lit(cursor_ts))
+
+    changed = replace(catalog, genre=newer(catalog.genre), person=newer(catalog.person))
+    return greatest_update(changed).where(F.col("last_update_at") >= F.lit(cursor_ts))
 
 
 def changed_since(catalog: Catalog, cursor_ts=DEFAULT_CURSOR_TS) -> DataFrame:
     """Films whose sync time is strictly newer than ``cursor_ts``: ``id, last_update_at``."""
-    times = greatest_update(catalog.restricted_to(affected_roots(catalog, cursor_ts, inclusive=False)))
-    return times.where(F.col("last_update_at") > F.lit(cursor_ts))
+    return change_times(catalog, cursor_ts).where(F.col("last_update_at") > F.lit(cursor_ts))
 
 
 def order_by_update(catalog: Catalog) -> DataFrame:

@@ -159,11 +159,11 @@ def agg_last_update(catalog: Catalog) -> DataFrame:
     genre_times = (lookup_join(catalog.genre_film_work,
                                catalog.genre.select(F.col("id").alias("g_id"), F.col("updated_at").alias("t")),
                                "genre_id", "g_id")
-                   .groupBy("film_work_id").agg(F.max("t").alias("genre_updated_at")))
+                   .where("t is not null").groupBy("film_work_id").agg(F.max("t").alias("genre_updated_at")))
     person_times = (lookup_join(catalog.person_film_work,
                                 catalog.person.select(F.col("id").alias("p_id"), F.col("updated_at").alias("t")),
                                 "person_id", "p_id")
-                    .groupBy("film_work_id").agg(F.max("t").alias("person_updated_at")))
+                    .where("t is not null").groupBy("film_work_id").agg(F.max("t").alias("person_updated_at")))
     film = catalog.film_work.select("id", F.col("updated_at").alias("film_updated_at"))
     return (_attach(_attach(film, person_times), genre_times)
             .select("id", "film_updated_at", "person_updated_at", "genre_updated_at"))

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.operators.joins import fits_broadcast, hot_keys, lookup_join
-from marquee.operators.quality import late_changes
+from marquee.operators.changes import change_times
+from marquee.operators.documents import film_documents
+from marquee.operators.quality import approx_change_fanout, change_fanout, late_changes
 from marquee.operators.ranking import global_rank
+from marquee.plans.sync import page_groups
+from marquee.sources import catalog as catalogs
 from marquee.sources.commits import instant
 
 from tests.compare import assert_same, spark_rows
@@ -63,3 +67,8 @@ def test_late_changes_with_commit_times_out_of_order(spark, size):
     wanted = {n: min(batches) for n, batches in passed.items() if batches}
     assert {r["lsn"]: r["passed_by"] for r in late_changes(changes, commits).collect()} == wanted
     assert size > 4 or wanted == {1: 1, 2: 3, 3: 2, 6: 1}
+
+
+def test_change_times_read_each_table_once(spark, sf001):
+    plan = change_times(jobs._catalog(spark, sf001), instant(0))._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan and plan.count("FileScan") == 5
