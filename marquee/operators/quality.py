@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,10 +128,16 @@ def change_fanout(change_feed: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def approx_change_fanout(change_feed: DataFrame, catalog: Catalog, rsd: float = 0.01) -> DataFrame:
-    """Like ``change_fanout`` with a HyperLogLog++ estimate; sketches merge map-side, so no hot key."""
+    """Like ``change_fanout`` with a HyperLogLog estimate; sketches merge map-side, so no hot key.
+
+    Most people have few films. Their sketches hold just these, and only those of many films take up
+    the full size that ``rsd``, the relative standard deviation, asks for.
+    """
+    # An estimate from 2^k registers deviates by 1.04 / sqrt(2^k).
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
     refs = _changed_refs(change_feed)
     counts = _fanout_links(catalog, refs).groupBy("entity", "ref_id").agg(
-        F.approx_count_distinct("film_work_id", rsd).cast("double").alias("approx_films"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("film_work_id", registers)).cast("double").alias("approx_films"))
     return _attach_counts(refs, counts, "approx_films", "double")
 
 

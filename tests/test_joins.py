@@ -72,3 +72,10 @@ def test_late_changes_with_commit_times_out_of_order(spark, size):
 def test_change_times_read_each_table_once(spark, sf001):
     plan = change_times(jobs._catalog(spark, sf001), instant(0))._jdf.queryExecution().executedPlan().toString()
     assert "ExistingRDD" not in plan and plan.count("FileScan") == 5
+
+
+def test_small_fanouts_are_estimated_exactly(spark, sf01):
+    feed, catalog = jobs._changes(spark, sf01), jobs._catalog(spark, sf01)
+    both = change_fanout(feed, catalog).join(approx_change_fanout(feed, catalog), ["entity", "id"])
+    assert both.where("films between 20 and 100").count() > 0
+    assert both.where("films <= 100 and films <> approx_films").count() == 0
