@@ -28,8 +28,10 @@ from marquee.sinks.documents import DocumentTarget, DocumentWrite
 from marquee.sources.catalog import Catalog, require_rows
 from marquee.sources.commits import CommitLog, cursor_for, instant
 
-# Most pages that a paged load stores together: a million films of the usual page size.
+# Most pages that a paged load stores together: a million films of the usual page size, or a quarter of a
+# larger load. Each group reads the link tables, so their number must not grow with the load.
 PAGES_PER_WRITE = 10_000
+MOST_OF_LOAD = 4
 # How much larger each group of pages is than the one before.
 PAGE_GROWTH = 8
 
@@ -102,8 +104,9 @@ def replay_after_stop(catalog: Catalog, log: CommitLog, target: DocumentTarget,
     return target.latest().select(*SYNC_COLUMNS)
 
 
-def page_groups(most: int = PAGES_PER_WRITE) -> Iterator[int]:
-    """How many pages to store together, group by group: one at first, then ever more up to ``most``."""
+def page_groups(load: int) -> Iterator[int]:
+    """How many pages of a ``load`` of so many to store together: one at first, then ever more up to a bound."""
+    most = max(PAGES_PER_WRITE, -(-load // MOST_OF_LOAD))
     pages = 1
     while True:
         yield min(pages, most)
@@ -116,7 +119,7 @@ def paged_sync(catalog: Catalog, log: CommitLog, target: DocumentTarget, pipelin
     """Emit pending films in pages of ``page_size``, oldest first, with one commit for each page.
 
     ``groups`` says how many pages to build and store together before they are committed (by
-    default ``page_groups()``). A run after a stop starts behind the last committed page, and its
+    default ``page_groups``). A run after a stop starts behind the last committed page, and its
     pages replace those that were stored without a commit. Returns ``id, last_update_at,
     page_no, batch_id`` of every film that this run emitted.
     """
@@ -128,7 +131,7 @@ def paged_sync(catalog: Catalog, log: CommitLog, target: DocumentTarget, pipelin
         F.col("id").alias("_pid"),
         (F.floor((F.col("rank") - 1) / F.lit(page_size)) + F.lit(first_batch)).cast("long").alias("batch_id")).checkpoint()
     last_batch = pages.agg(F.max("batch_id")).first()[0] or 0
-    writes, start, sizes = [], first_batch, iter(groups or page_groups())
+    writes, start, sizes = [], first_batch, iter(groups or page_groups(last_batch - first_batch + 1))
     while start <= last_batch:
         stop = start + next(sizes)
         group = pages.where((F.col("batch_id") >= start) & (F.col("batch_id") < stop))

@@ -74,6 +74,16 @@ def test_change_times_read_each_table_once(spark, sf001):
     assert "ExistingRDD" not in plan and plan.count("FileScan") == 5
 
 
+def test_large_loads_have_few_groups_of_pages():
+    def groups(pages: int) -> int:
+        sizes, done, n = page_groups(pages), 0, 0
+        while done < pages:
+            done, n = done + next(sizes), n + 1
+        return n
+
+    assert groups(100) == 4 and groups(10_000_000) <= 12
+
+
 def test_small_fanouts_are_estimated_exactly(spark, sf01):
     feed, catalog = jobs._changes(spark, sf01), jobs._catalog(spark, sf01)
     both = change_fanout(feed, catalog).join(approx_change_fanout(feed, catalog), ["entity", "id"])
