@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.joins import semi_join
+from marquee.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, semi_join
 
 FILM_WORK = T.StructType([
     T.StructField("id", T.StringType()),
@@ -107,12 +107,16 @@ class Catalog:
         ``film_ids`` has one column ``id``. Links are semi-joined, never filtered by time,
         so an unchanged actor of a changed film stays in its rebuilt document. The id set is
         checkpointed to the shared folder once, so the three semi-joins read it instead of
-        each recomputing how it was derived.
+        each recomputing how it was derived. Where most films are given, links of the others stay in:
+        documents are joined to their films anyway, and all links would be shuffled once more to drop a few.
         """
         ids = film_ids.select(F.col("id").alias("_fid")).distinct().checkpoint(eager=True)
+        films = semi_join(self.film_work, "id", ids, "_fid")
+        if not fits_broadcast(ids, DEFAULT_BROADCAST_ROWS) and 2 * ids.count() >= self.film_work.count():
+            return replace(self, film_work=films)
         return replace(
             self,
-            film_work=semi_join(self.film_work, "id", ids, "_fid"),
+            film_work=films,
             genre_film_work=semi_join(self.genre_film_work, "film_work_id", ids, "_fid"),
             person_film_work=semi_join(self.person_film_work, "film_work_id", ids, "_fid"),
         )

@@ -74,6 +74,16 @@ def test_change_times_read_each_table_once(spark, sf001):
     assert "ExistingRDD" not in plan and plan.count("FileScan") == 5
 
 
+def test_links_stay_when_most_films_are_rebuilt(spark, sf001, monkeypatch):
+    monkeypatch.setattr(catalogs, "DEFAULT_BROADCAST_ROWS", 0)
+    whole = jobs._catalog(spark, sf001)
+    films = whole.film_work.where("id > '2'").select("id")
+    some = whole.restricted_to(films)
+    assert some.person_film_work is whole.person_film_work
+    assert whole.restricted_to(films.limit(5)).person_film_work is not whole.person_film_work
+    assert_same(spark_rows(film_documents(some)), spark_rows(film_documents(whole).where("id > '2'")))
+
+
 def test_large_loads_have_few_groups_of_pages():
     def groups(pages: int) -> int:
         sizes, done, n = page_groups(pages), 0, 0
