@@ -482,7 +482,7 @@ def nested_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def term_document_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.term_document_frequency(P.text_postings(_docs(spark, source_dir)))
+    return P.term_document_frequency(P.text_postings(_docs(spark, source_dir), by_element=False))
 
 
 def approx_distinct_terms(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -510,7 +510,7 @@ def build_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
     target = DocumentTarget(spark, f"{run}/documents")
     index = IndexStore(spark, f"{run}/index")
     rebuild_target(lambda: _catalog(spark, source_dir), target, index)
-    return index.current(target.versions()).drop("version")
+    return index.current_of(target).drop("version")
 
 
 # -- streaming -----------------------------------------------------------------------------
@@ -543,7 +543,7 @@ def stream_postings_update(spark: SparkSession, source_dir: str) -> DataFrame:
     query = SS.sync_stream(spark, _stream_path(source_dir, "change_feed"), lambda: _catalog(spark, source_dir),
                            target, f"{run}/checkpoint", index=index)
     query.awaitTermination()
-    return index.current(target.versions()).select(*P.POSTING_COLUMNS)
+    return index.current_of(target).select(*P.POSTING_COLUMNS)
 
 
 def stream_validate_bulk(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import validation as V
 from marquee.operators.events import as_target_rows, documents_or_deletions, operations
-from marquee.operators.postings import document_text_values, postings_from_values
+from marquee.operators.postings import text_postings
 from marquee.schema import DOCUMENT_FIELDS
 from marquee.sinks.documents import DocumentTarget
 from marquee.sources.catalog import Catalog
@@ -89,4 +89,4 @@ def current_bulk_postings(valid: DataFrame, latest: DataFrame) -> DataFrame:
     """
     versions = ["id", "source_file", "line_no"]
     current = valid.join(latest.select(*versions), versions, "left_semi")
-    return postings_from_values(document_text_values(current)).select("field", "id", "element", "term", "freq", "positions")
+    return text_postings(current)

@@ -15,14 +15,16 @@ from marquee.sources.catalog import Catalog
 
 
 def store_with_index(write: DocumentWrite, docs: DataFrame, index: IndexStore, origin: str | None = "catalogue",
-                     postings: Callable[[DataFrame], DataFrame] = search_index) -> DataFrame:
+                     postings: Callable[[DataFrame, bool], DataFrame] = search_index) -> DataFrame:
     """Store the documents of a write and their postings, all unseen until it is published.
 
-    The stored documents are read back for the index, so they are built only once; partitioned by
-    film, the grouping of tokens needs no shuffle.
+    The stored documents are read back for the index, so they are built only once. ``postings`` gets
+    them and whether their ids are unique; then no document needs to be moved.
     """
     stored = write.store(docs, origin)
-    index.write(postings(stored.where(~F.coalesce("deleted", F.lit(False))).repartition("id")), write.version)
+    kept = stored.where(~F.coalesce("deleted", F.lit(False)))
+    unique = kept.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty()
+    index.write(postings(kept if unique else kept.repartition("id"), unique), write.version)
     return stored
 
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from marquee.operators.joins import fits_broadcast
+from marquee.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from marquee.schema import BUILT_DOCUMENT_SCHEMA
 from marquee.sinks.files import Folder
 
@@ -248,19 +248,57 @@ class DocumentTarget:
         return self._rows([n.removeprefix("write_id=") for n in Folder(self.spark, self.path).names() if n.startswith("write_id=")])
 
     def newest(self) -> DataFrame:
-        """One row per id that was ever written since the last rebuild: its newest version, be it a deletion."""
-        payload = [f.name for f in STORED_SCHEMA.fields if f.name != "id"]
-        best = self.read().groupBy("id").agg(F.max_by(F.struct(*payload), "version").alias("v"))
+        """One row per id that was ever written since the last rebuild: its newest version, be it a deletion.
+
+        Ids and versions alone tell which documents were written more than once. Only those are
+        compared; if they are few, all others stay where they are.
+        """
+        return self._newest_rows()[0]
+
+    def _newest_rows(self) -> tuple[DataFrame, bool]:
+        """``newest``, and whether all documents were shuffled for it."""
+        rows = self.read().select(*STORED_SCHEMA.names)
+        several = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col("id").alias("_id"))
+        same = F.col("id").eqNullSafe(F.col("_id"))
+        if fits_broadcast(several, DEFAULT_BROADCAST_ROWS):
+            several = F.broadcast(several)
+            return rows.join(several, same, "left_anti").unionByName(self._best(rows.join(several, same, "left_semi"))), False
+        # Hashing the short side spares the documents a sort.
+        newest = rows.groupBy(F.col("id").alias("_id")).agg(F.max("version").alias("_version")).hint("shuffle_hash")
+        best = rows.join(newest, same & (F.col("version") == F.col("_version")), "left_semi")
+        twice = rows.groupBy("id", "version").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        return (best if twice.isEmpty() else self._best(best)), True
+
+    @staticmethod
+    def _best(rows: DataFrame) -> DataFrame:
+        payload = [c for c in rows.columns if c != "id"]
+        best = rows.groupBy("id").agg(F.max_by(F.struct(*payload), "version").alias("v"))
         return best.select("id", *[F.col(f"v.{c}").alias(c) for c in payload])
 
     def latest(self) -> DataFrame:
         """One row per document: its newest version, unless that says it is deleted."""
         return self.newest().where(~F.coalesce("deleted", F.lit(False))).drop("deleted")
 
+    def _states(self) -> DataFrame:
+        """``id``, newest ``version``, whether that is a deletion, and the ``oldest`` version that readers see."""
+        # As one number, the newest state needs no sorted aggregation.
+        state = F.max(F.col("version") * 2 + F.coalesce("deleted", F.lit(False)).cast("long"))
+        return (self.read().groupBy("id").agg(state.alias("s"), F.min("version").alias("oldest"))
+                .select("id", F.shiftright("s", 1).alias("version"), (F.col("s") % 2 == 1).alias("deleted"), "oldest"))
+
     def versions(self) -> DataFrame:
         """``id`` and newest ``version`` of every document; nothing else is read."""
-        newest = F.max(F.struct("version", F.coalesce("deleted", F.lit(False)).alias("deleted"))).alias("v")
-        return self.read().groupBy("id").agg(newest).where("not v.deleted").select("id", "v.version")
+        return self._states().where("not deleted").select("id", "version")
+
+    def rewritten(self) -> DataFrame | None:
+        """``id`` and newest ``version`` (null if deleted) of documents that were written again or deleted.
+
+        None if there has been only one write, so that nothing can have been replaced.
+        """
+        if [w["merged"] for w in self.writes().collect()] == [None]:
+            return None
+        return (self._states().where("deleted or oldest < version")
+                .select("id", F.when(~F.col("deleted"), F.col("version")).alias("version")))
 
     # -- upkeep ---------------------------------------------------------------------------
     def compact(self) -> str | None:
@@ -274,8 +312,9 @@ class DocumentTarget:
         merged = self.writes().collect()
         if not merged or len(merged) == 1 and merged[0]["merged"] is not None:
             return None
-        # Evenly sized files, as few as adaptive execution finds right.
-        write._save(self.newest().hint("rebalance"), {})
+        # Evenly sized files, as few as adaptive execution finds right; shuffled documents are even already.
+        newest, shuffled = self._newest_rows()
+        write._save(newest if shuffled else newest.hint("rebalance"), {})
         return write.publish([w["write_id"] for w in merged])
 
     def replaced(self) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from marquee.sinks.documents import DocumentTarget
 from marquee.sinks.versioned import VersionedTable
 
 INDEX_SCHEMA = T.StructType([
@@ -46,3 +48,22 @@ class IndexStore:
         rows = self.read()
         return (rows.join(newest, (rows["id"] == newest["_id"]) & (rows["version"] == newest["_version"]), "left_semi")
                 .drop("write_id"))
+
+    def current_of(self, target: DocumentTarget) -> DataFrame:
+        """The same for all documents of ``target``, without a lookup of every posting's document.
+
+        Postings of writes that readers see are current unless their film was written again or deleted,
+        so only such films are looked up.
+        """
+        seen = target.read().select(F.col("version").alias("_seen")).distinct()
+        rows = self.read().drop("write_id").where("id is not null")
+        # One row for each write.
+        rows = rows.join(F.broadcast(seen), F.col("version") == F.col("_seen"), "left_semi")
+        rewritten = target.rewritten()
+        if rewritten is None:
+            return rows
+        rewritten = rewritten.select(F.col("id").alias("_id"), F.col("version").alias("_version"))
+        if fits_broadcast(rewritten, DEFAULT_BROADCAST_ROWS):
+            rewritten = F.broadcast(rewritten)
+        return (rows.join(rewritten, F.col("id") == F.col("_id"), "left")
+                .where("_id is null or version = _version").drop("_id", "_version"))

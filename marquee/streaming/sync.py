@@ -79,7 +79,7 @@ def rebuild_batch(changes: DataFrame, catalog: Catalog | Callable[[], Catalog],
         write.store(docs)
     else:
         store_with_index(write, docs, index, postings=search_index if index_kind != "text" else
-                         lambda stored: text_postings(stored).withColumn("kind", F.lit("text")))
+                         lambda stored, unique: text_postings(stored, unique).withColumn("kind", F.lit("text")))
     write.publish()
 
 

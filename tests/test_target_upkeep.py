@@ -149,3 +149,33 @@ def test_row_changes(spark):
     more = spark.createDataFrame([("f", "g"), ("k", None)], "film string, ref string")
     assert {tuple(r) for r in row_changes(links, more).collect()} == {
         ("f", "g", "removed"), ("f", "h", "removed"), ("k", None, "added")}
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_newest_compares_rewritten_documents_only(spark, target, monkeypatch, few):
+    """The same documents are found whether few or many were written again."""
+    if not few:
+        monkeypatch.setattr("marquee.sinks.documents.DEFAULT_BROADCAST_ROWS", 0)
+    docs = film_documents(edge_catalog(spark))
+    target.replace_all(docs)
+    target.write_batch(one(docs, "f1", "Recut").unionByName(one(docs, "f1", "Recut")), 1)     # twice in one write
+    wanted = {r["id"]: r["title"] for r in docs.collect()} | {"f1": "Recut"}
+    assert titles(target) == wanted and target.latest().count() == len(wanted)
+    target.compact()
+    assert titles(target) == wanted and target.latest().count() == len(wanted)
+
+
+def test_index_of_a_single_write_is_read_without_a_lookup_of_films(spark, target):
+    index = IndexStore(spark, target.path + "-index")
+    docs = film_documents(edge_catalog(spark))
+    rebuild_target(lambda: edge_catalog(spark), target, index)
+    found = index.current_of(target)
+    assert "LeftOuter" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert_same(spark_rows(found.drop("version")), spark_rows(search_index(docs)))
+    write = target.begin("sync", 1)
+    gone = one(docs, "f2", "Gone").withColumn("deleted", F.lit(True))
+    store_with_index(write, one(docs, "f1", "Recut").withColumn("deleted", F.lit(False)).unionByName(gone), index)
+    write.publish()
+    current = target.latest().select(*docs.columns)
+    assert_same(spark_rows(index.current_of(target).drop("version")), spark_rows(search_index(current)))
+    assert_same(spark_rows(index.current_of(target)), spark_rows(index.current(target.versions())))
