@@ -61,7 +61,11 @@ def _parsed(lines: DataFrame) -> DataFrame:
     Numbers are read as strings, since a parsed number no longer tells ``1.50`` from ``1.5``. The
     line is parsed inside another object whose last field must still be found, because the parser
     ignores whatever follows a complete value. An object that repeats a key is none.
+
+    Lines take far longer to parse than to read, and a file of a few MB holds thousands, so they are
+    dealt out to all cores first, however few files or row groups they come from.
     """
+    lines = lines.repartition("source_file", "line_no")
     exact = F.regexp_replace(F.col("value"), NUMBER_VALUE, '$1"$2"')
     outer = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"line":'), exact, F.lit(',"line_end":true}'))),
                               "$", "map<string,variant>")

@@ -2,6 +2,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.operators import validation as V
@@ -98,3 +99,13 @@ def test_one_whole_object_and_numbers_as_written(spark):
 def test_a_line_is_parsed_once(spark, sf001):
     plan = jobs.latest_bulk_documents(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_lines_of_one_file_are_parsed_by_many_tasks(spark):
+    lines = spark.createDataFrame([("f", n, f'{{"id": "{n}"}}') for n in range(100)], "source_file string, line_no long, value string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = V.validate_bulk_file(lines.coalesce(1)).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 100
