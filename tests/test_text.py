@@ -125,3 +125,14 @@ def test_postings_of_repeated_rows_without_another_shuffle(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted((r["field"], r["id"], r["term"], r["freq"], r["positions"]) for r in found.collect()) == [
         ("description", "a", "dog", 1, [0]), ("title", "a", "cut", 3, [0, 1, 2])]
+
+
+def test_films_of_a_term_are_counted_before_the_shuffle(spark):
+    # Made-up documents: a name stands twice in one film.
+    docs = spark.createDataFrame([("a", "Cut", ["Ann Cut", "Ann Lee"]), ("b", "cuts cut", ["Ann"])],
+                                 "id string, title string, director array<string>").selectExpr(
+        "*", "cast(null as string) as description", *[f"cast(null as array<string>) as {f}" for f in ("actors_names", "writers_names")])
+    found = P.term_document_frequency(P.text_postings(docs, by_element=False))
+    assert_same(spark_rows(found), spark_rows(P.term_document_frequency(P.text_postings(docs))))
+    assert ("director", "ann", 2, 3) in [tuple(r) for r in found.collect()]
+    assert "count(distinct" not in found._jdf.queryExecution().analyzed().toString()
