@@ -29,6 +29,19 @@ RUN_START = re.compile(r"(?<=[^\s\u180e])[\t-\r ]")
 MAX_PIECES = 800_000
 
 
+class _Codes(dict):
+    """Numbers pieces in the order in which they first come; ``new`` lists those that have no ids yet."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self.new.append(piece)
+        self[piece] = number = len(self)
+        return number
+
+
 class PieceEncoder:
     """Encodes texts with one tokenizer file and remembers the pieces it has seen."""
 
@@ -45,12 +58,12 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.code: dict[str, int] = {}
+        self.code = _Codes()
         self.lengths = np.zeros(1024, np.int64)
         self.starts = np.zeros(1024, np.int64)
         self.ids = np.zeros(4096, np.uint32)
         self.used = 0
-        self.open: set[int] = set()
+        self.open = np.zeros(1024, bool)
 
     def _split(self, text: str) -> list[str]:
         if self.bound and self.bound.search(text):
@@ -62,40 +75,40 @@ class PieceEncoder:
             pieces += [part] if i % 2 else PIECE.findall(part)
         return pieces
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self) -> None:
+        pieces = self.code.new
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        first, n = len(self.code), len(pieces)
+        last, n = len(self.code), len(pieces)
+        first = last - n
         ids = [e.ids for e in encoded]
         lengths = np.fromiter(map(len, ids), np.int64, n)
         total = int(lengths.sum())
-        self.lengths = _room(self.lengths, first + n)
-        self.starts = _room(self.starts, first + n)
+        self.lengths = _room(self.lengths, last)
+        self.starts = _room(self.starts, last)
+        self.open = _room(self.open, last)
         self.ids = _room(self.ids, self.used + total)
-        self.lengths[first:first + n] = lengths
-        self.starts[first:first + n] = self.used + np.cumsum(lengths) - lengths
+        self.lengths[first:last] = lengths
+        self.starts[first:last] = self.used + np.cumsum(lengths) - lengths
         self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(ids), np.uint32, total)
-        self.used += total
-        self.code.update(zip(pieces, range(first, first + n)))
         # A piece that ends in a rarer kind of white space has no safe boundary after it.
-        self.open.update(first + i for i, p in enumerate(pieces) if p[-1].isspace() or p[-1] == "\u180e")
+        self.open[first:last] = [p[-1:].isspace() or p[-1:] == "\u180e" for p in pieces]
+        self.used += total
+        self.code.new = []
 
     def codes(self, texts: list[str]) -> list[np.ndarray]:
         """For each text its pieces, as positions in ``lengths`` and ``starts``."""
         if len(self.code) > MAX_PIECES:
             self._forget()
-        split = [self._split(t) for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.code)
-        if new:
-            self._learn(list(new))
-        out = []
-        for text, pieces in zip(texts, split):
-            found = np.fromiter(map(self.code.__getitem__, pieces), np.int64, len(pieces))
-            if self.open and len(pieces) > 1 and not self.open.isdisjoint(found[:-1].tolist()):
-                if text not in self.code:
-                    self._learn([text])
-                found = np.array([self.code[text]], np.int64)
-            out.append(found)
-        return out
+        number = self.code.__getitem__
+        found = [np.fromiter(map(number, pieces), np.int64, len(pieces)) for pieces in map(self._split, texts)]
+        if self.code.new:
+            self._learn()
+        for i, codes in enumerate(found):
+            if self.open[codes[:-1]].any():
+                found[i] = np.array([number(texts[i])], np.int64)
+        if self.code.new:
+            self._learn()
+        return found
 
     def count(self, texts: list[str]) -> np.ndarray:
         return np.array([self.lengths[c].sum() for c in self.codes(texts)], np.int64)

@@ -48,11 +48,7 @@ def compress(ids: np.ndarray, first_rule: int, min_pair: int = MIN_PAIR) -> tupl
         if len(symbols) < 2 * min_pair:
             break
         pairs = (symbols[:-1] << 32) | symbols[1:]
-        # Only pairs whose hash occurs often enough can be frequent themselves.
-        slots = _slot(pairs, 20).view(np.int64)
-        ordered = np.sort(pairs[np.bincount(slots, minlength=1 << 20)[slots] >= min_pair])
-        if not len(ordered):
-            break
+        ordered = np.sort(pairs)
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         counts = np.diff(np.append(starts, len(ordered)))
         frequent = np.flatnonzero(counts >= min_pair)
@@ -64,7 +60,7 @@ def compress(ids: np.ndarray, first_rule: int, min_pair: int = MIN_PAIR) -> tupl
         # Find the chosen pairs by a table of hashes; of pairs with one hash, the last is replaced.
         table = np.full(1 << 16, -1, np.int32)
         table[_slot(chosen, 16).view(np.int64)] = np.arange(len(chosen))
-        rule = table[slots >> 4]
+        rule = table[_slot(pairs, 16).view(np.int64)]
         at = np.flatnonzero(rule >= 0)
         at = at[chosen[rule[at]] == pairs[at]]
         # Of neighbouring occurrences, which overlap, keep every other one.

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm import token_files as TF
+from marquee.llm.pieces import PieceEncoder
 from marquee.llm.subword_sampling import Lattices, Vocabulary, decode_ids, kinds, sample_paths, sample_segmentations
 from marquee.llm.token_counts import count_tokens
 from marquee.session import new_run_dir
@@ -41,6 +42,20 @@ def test_counts_equal_the_library(docs, tokenizer):
     assert count_tokens(docs.limit(0), BPE).count() == 0
 
 
+def test_pieces_are_numbered_once_and_learned_after_a_failure(tokenizer, monkeypatch):
+    encoder = PieceEncoder(BPE)
+    library, texts = encoder.tokenizer, [text or "" for text in TEXTS]
+    encoder.tokenizer = None
+    with pytest.raises(AttributeError):
+        encoder.encode(texts)
+    encoder.tokenizer = library
+    wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == wanted
+    assert sorted(encoder.code.values()) == list(range(len(encoder.code))) and not encoder.code.new
+    monkeypatch.setattr("marquee.llm.pieces.MAX_PIECES", 1)
+    assert [ids.tolist() for ids in encoder.encode(texts)] == wanted
+
+
 def test_token_files_round_trip(spark, docs, tokenizer):
     path = new_run_dir(spark, "token-files")
     TF.write_token_files(docs, path, BPE, 2, block_ids=50)
