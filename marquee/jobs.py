@@ -290,15 +290,19 @@ def resume_paged_sync(spark: SparkSession, source_dir: str, pipeline: str = "fir
     """
     _, log, target = _sync_state(spark, source_dir, "resume")
     catalog = _catalog(spark, source_dir)
-    pages = -(-D.greatest_update(catalog).where("last_update_at is not null").count() // C.PAGE_SIZE)
-    half = pages // 2
+    half = 0
+
+    def halfway(pages: int) -> list[int]:
+        nonlocal half
+        half = pages // 2
+        return [half, 1] if half else [1]
 
     def stop(first_page: int) -> None:
         if first_page > half:
             raise S.InterruptedRun(f"stopped before page {first_page} was committed")
 
     with contextlib.suppress(S.InterruptedRun):
-        S.paged_sync(catalog, log, target, pipeline, groups=[half, 1] if half else [1], before_commit=stop)
+        S.paged_sync(catalog, log, target, pipeline, groups=halfway, before_commit=stop)
     S.paged_sync(catalog, log, target, pipeline)
     return target.latest().select("id", "last_update_at", "batch_id", F.when(F.col("batch_id") <= half, 1).otherwise(2).alias("run"))
 

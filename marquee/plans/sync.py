@@ -114,12 +114,12 @@ def page_groups(load: int) -> Iterator[int]:
 
 
 def paged_sync(catalog: Catalog, log: CommitLog, target: DocumentTarget, pipeline: str = "movies",
-               page_size: int = PAGE_SIZE, groups: Iterable[int] | None = None,
+               page_size: int = PAGE_SIZE, groups: Iterable[int] | Callable[[int], Iterable[int]] = page_groups,
                before_commit: Callable[[int], None] | None = None) -> DataFrame:
     """Emit pending films in pages of ``page_size``, oldest first, with one commit for each page.
 
-    ``groups`` says how many pages to build and store together before they are committed (by
-    default ``page_groups``). A run after a stop starts behind the last committed page, and its
+    ``groups`` says how many pages to build and store together before they are committed; a function
+    gets the number of pages that are due. A run after a stop starts behind the last committed page, and its
     pages replace those that were stored without a commit. Returns ``id, last_update_at,
     page_no, batch_id`` of every film that this run emitted.
     """
@@ -131,7 +131,8 @@ def paged_sync(catalog: Catalog, log: CommitLog, target: DocumentTarget, pipelin
         F.col("id").alias("_pid"),
         (F.floor((F.col("rank") - 1) / F.lit(page_size)) + F.lit(first_batch)).cast("long").alias("batch_id")).checkpoint()
     last_batch = pages.agg(F.max("batch_id")).first()[0] or 0
-    writes, start, sizes = [], first_batch, iter(groups or page_groups(last_batch - first_batch + 1))
+    sizes = iter(groups(max(last_batch - first_batch + 1, 0)) if callable(groups) else groups)
+    writes, start = [], first_batch
     while start <= last_batch:
         stop = start + next(sizes)
         group = pages.where((F.col("batch_id") >= start) & (F.col("batch_id") < stop))

@@ -109,18 +109,29 @@ class Catalog:
         checkpointed to the shared folder once, so the three semi-joins read it instead of
         each recomputing how it was derived. Where most films are given, links of the others stay in:
         documents are joined to their films anyway, and all links would be shuffled once more to drop a few.
+        Where few credits are left, so are only the people that they name: a small rebuild can then
+        broadcast them, instead of shuffling everybody.
         """
         ids = film_ids.select(F.col("id").alias("_fid")).distinct().checkpoint(eager=True)
         films = semi_join(self.film_work, "id", ids, "_fid")
         if not fits_broadcast(ids, DEFAULT_BROADCAST_ROWS) and 2 * ids.count() >= self.film_work.count():
             return replace(self, film_work=films)
+        credits = semi_join(self.person_film_work, "film_work_id", ids, "_fid")
         return replace(
             self,
             film_work=films,
             genre_film_work=semi_join(self.genre_film_work, "film_work_id", ids, "_fid"),
-            person_film_work=semi_join(self.person_film_work, "film_work_id", ids, "_fid"),
+            person_film_work=credits,
+            person=self._people_of(credits) if fits_broadcast(ids, DEFAULT_BROADCAST_ROWS) else self.person,
         )
 
+    def _people_of(self, credits: DataFrame) -> DataFrame:
+        """The people that ``credits`` name; all of them if they are few anyway or the credits are many."""
+        named = credits.select(F.col("person_id").alias("_pid"))
+        if fits_broadcast(self.person, DEFAULT_BROADCAST_ROWS) or not fits_broadcast(named, DEFAULT_BROADCAST_ROWS):
+            return self.person
+        return semi_join(self.person, "id", named, "_pid")
+
 
 def read_catalog(spark: SparkSession, source_dir: str) -> Catalog:
     """Read the five catalogue tables from ``source_dir`` with declared columns and types."""

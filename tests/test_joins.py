@@ -84,6 +84,16 @@ def test_links_stay_when_most_films_are_rebuilt(spark, sf001, monkeypatch):
     assert_same(spark_rows(film_documents(some)), spark_rows(film_documents(whole).where("id > '2'")))
 
 
+def test_small_rebuilds_keep_only_the_people_they_name(spark, sf001, monkeypatch):
+    whole = jobs._catalog(spark, sf001)
+    films = whole.film_work.orderBy("id").limit(5).select("id")
+    named = whole.person_film_work.join(films, F.col("film_work_id") == F.col("id")).select("person_id").distinct().count()
+    monkeypatch.setattr(catalogs, "DEFAULT_BROADCAST_ROWS", whole.person.count() - 1)
+    some = whole.restricted_to(films)
+    assert 0 < some.person.count() <= named
+    assert_same(spark_rows(film_documents(some)), spark_rows(film_documents(whole).join(films, "id", "left_semi")))
+
+
 def test_large_loads_have_few_groups_of_pages():
     def groups(pages: int) -> int:
         sizes, done, n = page_groups(pages), 0, 0

@@ -96,6 +96,18 @@ def test_paged_sync_resumes_after_a_stop(spark, place):
     assert titles(target).keys() == wanted
 
 
+def test_groups_of_pages_may_depend_on_the_load(spark, place):
+    log, target = place
+    loads = []
+
+    def all_at_once(pages):
+        loads.append(pages)
+        return [pages]
+
+    done = S.paged_sync(edge_catalog(spark), log, target, page_size=1, groups=all_at_once)
+    assert loads == [done.count()] and target.writes().count() == 1
+
+
 def test_cursor_survives_the_end_of_summer_time(spark, place, monkeypatch):
     log, target = place
     monkeypatch.setenv("TZ", "Europe/Berlin")
